@@ -1,0 +1,85 @@
+"""What each repository is called now, and what it was called before."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hourmill.functions.events import all_present, latest
+from hourmill.operators.ordering import in_sequence
+from hourmill.sources.scratch import materialize
+from hourmill.sources.tables import Table, sharded_layout
+from hourmill.sources.warehouse import Warehouse
+
+# A name or address is stored with the time it was seen, so that a late row cannot replace it.
+DIRECTORY_LAYOUT = sharded_layout(
+    "repo_id string, name struct<seen_at: timestamp, value: string>,"
+    " url struct<seen_at: timestamp, value: string>,"
+    " first_seen_at timestamp, last_seen_at timestamp",
+    key=("repo_id",),
+)
+
+
+def _directory(warehouse: Warehouse) -> Table:
+    return warehouse.table("repo_directory", DIRECTORY_LAYOUT)
+
+
+def _combine_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("repo_id").agg(
+        F.max("name").alias("name"),
+        F.max("url").alias("url"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+    )
+
+
+def merge_into_directory(warehouse: Warehouse, events: DataFrame) -> None:
+    """Merge a batch of events into the directory; neither order nor repeats of batches matter."""
+    entries = (
+        events.where(all_present("repo_id", "event_created_at"))
+        .groupBy(F.col("repo_id").cast("string").alias("repo_id"))
+        .agg(
+            latest("repo_name").alias("name"),
+            latest("repo_url").alias("url"),
+            F.min("event_created_at").alias("first_seen_at"),
+            F.max("event_created_at").alias("last_seen_at"),
+        )
+    )
+    _directory(warehouse).upsert(entries, combine=_combine_entries)
+
+
+def read_directory(warehouse: Warehouse) -> DataFrame:
+    """One row per repository: its newest name and address, and when it was first and last seen."""
+    return (
+        _directory(warehouse)
+        .read()
+        .select(
+            "repo_id",
+            F.col("name.value").alias("repo_name"),
+            F.col("url.value").alias("repo_url"),
+            "first_seen_at",
+            "last_seen_at",
+        )
+    )
+
+
+def name_history(events: DataFrame) -> DataFrame:
+    """Each unbroken run of one name as a ``version``, valid until the next begins.
+
+    Where events at the same instant disagree, the greatest name counts.
+    """
+    sightings = (
+        events.where(all_present("repo_id", "repo_name", "event_created_at"))
+        .groupBy("repo_id", F.col("event_created_at").alias("valid_from"))
+        .agg(F.max("repo_name").alias("repo_name"))
+    )
+    changes = materialize(
+        in_sequence(sightings, ["repo_id"], ["valid_from"])
+        .where(~F.col("repo_name").eqNullSafe(F.col("previous.repo_name")))
+        .select(sightings.columns)
+    )
+    return in_sequence(changes, ["repo_id"], ["valid_from"]).select(
+        "repo_id",
+        F.col("position").cast("int").alias("version"),
+        "repo_name",
+        "valid_from",
+        F.col("next.valid_from").alias("valid_to"),
+    )

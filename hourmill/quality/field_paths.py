@@ -1,0 +1,59 @@
+"""Task-side walk over the fields of JSON lines."""
+
+import json
+import sys
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Executors receive these functions with each task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    bool: "boolean",
+    type(None): "null",
+    int: "integer",
+    float: "float",
+}
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def typed_paths(event: dict) -> set[tuple[str, type]]:
+    """The path and type of every value inside an event; array elements share the path ``name[]``."""
+    found = set()
+    pending = list(event.items())
+    while pending:
+        path, value = pending.pop()
+        found.add((path, type(value)))
+        if isinstance(value, dict):
+            pending += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif isinstance(value, list):
+            pending += [(f"{path}[]", element) for element in value]
+    return found
+
+
+def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch of lines, count the events that have each path and type."""
+    decode = json.JSONDecoder(parse_constant=_refuse_constant).decode
+    for batch in batches:
+        counts = Counter()
+        for line in batch["line_text"].to_pylist():
+            try:
+                event = decode(line)
+            except (ValueError, RecursionError):
+                continue
+            if isinstance(event, dict):
+                counts.update(typed_paths(event))
+        if counts:
+            # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
+            paths = [path.encode(errors="replace").decode() for path, _ in counts]
+            types = [JSON_TYPES[kind] for _, kind in counts]
+            yield pa.record_batch({"path": paths, "json_type": types, "n_events": [*counts.values()]})
