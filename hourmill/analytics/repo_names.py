@@ -22,15 +22,6 @@ def _directory(warehouse: Warehouse) -> Table:
     return warehouse.table("repo_directory", DIRECTORY_LAYOUT)
 
 
-def _combine_entries(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("repo_id").agg(
-        F.max("name").alias("name"),
-        F.max("url").alias("url"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-    )
-
-
 def merge_into_directory(warehouse: Warehouse, events: DataFrame) -> None:
     """Merge a batch of events into the directory; neither order nor repeats of batches matter."""
     entries = (
@@ -43,7 +34,8 @@ def merge_into_directory(warehouse: Warehouse, events: DataFrame) -> None:
             F.max("event_created_at").alias("last_seen_at"),
         )
     )
-    _directory(warehouse).upsert(entries, combine=_combine_entries)
+    keep_newest = dict.fromkeys(("name", "url", "last_seen_at"), F.greatest)
+    _directory(warehouse).upsert(entries, combine={**keep_newest, "first_seen_at": F.least})
 
 
 def read_directory(warehouse: Warehouse) -> DataFrame:

@@ -1,8 +1,8 @@
 """The limits of the stored tables, which Parquet does not enforce by itself."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -18,7 +18,9 @@ class ConstraintError(ValueError):
 
 def is_too_long(column: str) -> Column:
     """Whether a text has more code points than the fact table takes; false for null."""
-    return F.coalesce(F.char_length(column) > MAX_TEXT_LENGTH, F.lit(False))
+    # Bytes are known at once, while code points have to be counted.
+    tests = (f"{measure}({column}) > {MAX_TEXT_LENGTH}" for measure in ("octet_length", "length"))
+    return F.expr(f"coalesce({' AND '.join(tests)}, false)")
 
 
 def is_refused(fields: Sequence[EventField] = EVENT_FIELDS) -> Column:
@@ -26,28 +28,18 @@ def is_refused(fields: Sequence[EventField] = EVENT_FIELDS) -> Column:
     return any_of(is_too_long(field.column) for field in fields if field.clean_type == "string")
 
 
-def check_storable(
-    rows: DataFrame, key: Sequence[str], schema: StructType, partition_by: Sequence[str] = ()
-) -> set[tuple]:
-    """Raise ``ConstraintError`` unless keys are non-null and unique and ``int`` columns fit.
-
-    The same pass finds the partitions that the rows fall in, which are returned as text values.
-    """
+def find_fault(key: Sequence[str], schema: StructType) -> Column:
+    """What keeps a row out of a table with this primary ``key`` and ``schema``; null if nothing."""
     narrow = [column.name for column in schema if column.dataType == IntegerType()]
-    overflows = any_of(~F.col(name).between(*INT_RANGE) for name in narrow if name in rows.columns)
-    per_key = rows.groupBy(*dict.fromkeys([*key, *partition_by])).agg(
-        F.count("*").alias("copies"), F.bool_or(overflows).alias("overflows")
+    overflows = any_of(~F.col(name).between(*INT_RANGE) for name in narrow)
+    return (
+        F.when(~all_present(*key), "a null key")
+        .when(F.row_number().over(Window.partitionBy(*key).orderBy(*key)) > 1, "a repeated key")
+        .when(overflows, "a number beyond 32 bits")
     )
-    rules = {
-        "null keys": ~all_present(*key),
-        "repeated keys": F.col("copies") > 1,
-        "keys with a number beyond 32 bits": F.col("overflows"),
-    }
-    partitions = [F.col(column).cast("string").alias(column) for column in partition_by]
-    counts = [F.count_if(is_broken).alias(rule) for rule, is_broken in rules.items()]
-    findings = per_key.groupBy(partitions).agg(*counts).collect()
-    totals = {rule: sum(row[rule] for row in findings) for rule in rules}
-    if any(totals.values()):
-        broken = ", ".join(f"{rule}: {total}" for rule, total in totals.items() if total)
-        raise ConstraintError(f"rows keyed by ({', '.join(key)}) cannot be stored; {broken}")
-    return {tuple(row[column] for column in partition_by) for row in findings}
+
+
+def raise_for_faults(faults: Collection[str], table: str) -> None:
+    """Raise ``ConstraintError`` if any faults were found."""
+    if faults:
+        raise ConstraintError(f"{table} refuses rows with {' and '.join(sorted(faults))}")

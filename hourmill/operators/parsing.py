@@ -1,6 +1,7 @@
 """From raw lines to events. A bad line is set aside and never fails its hour."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ def documents_of_type(lines: DataFrame, event_type: str) -> DataFrame:
     return candidates.where(json_fields.text_at(F.col("document"), "type") == event_type)
 
 
+@cache
 def read_field(field: EventField) -> Column:
     """The typed value of a field of ``document``; null if it is absent or unusable."""
     if field.clean_type == "string":

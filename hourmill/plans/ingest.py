@@ -103,11 +103,9 @@ def replay_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
     If the lines carry a ``revision``, only the highest of each hour counts.
     """
-    hours = list_hours(lines)
     if "revision" in lines.columns:
         lines = newest_revisions(lines)
-    archives.land_lines(lines, warehouse.raw_root)
-    load_landed_hours(warehouse, hours)
+    load_landed_hours(warehouse, archives.land_lines(lines, warehouse.raw_root))
     refresh_stale_days(warehouse)
 
 

@@ -4,43 +4,35 @@ Every load first notes the event days it is about to change in the warehouse's `
 that a stop between the load and the refresh of the summaries loses none of them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions.events import event_day
 from hourmill.functions.times import is_among_hours
 from hourmill.operators import parsing
 from hourmill.operators.constraints import is_refused
-from hourmill.operators.hours import list_days, list_hours
+from hourmill.operators.hours import list_hours
 from hourmill.schemas import EVENT_FIELDS, EventField
 from hourmill.session import persisted, run_together
-from hourmill.sources.tables import Table
+from hourmill.sources.tables import Partition
 from hourmill.sources.warehouse import Warehouse
 
 
 def _load(
-    warehouse: Warehouse, clean: DataFrame, replaced: Column | None, fields: Sequence[EventField]
+    warehouse: Warehouse, clean: DataFrame, replaced: Column, fields: Sequence[EventField]
 ) -> None:
-    events = parsing.to_fact_types(clean)
-    accepted, refused = events.where(~is_refused(fields)), events.where(is_refused(fields))
-
-    warehouse.fact.recover()
-    changed = accepted.select(event_day().alias("event_date"))
-    if replaced is not None:
-        changed = changed.union(warehouse.fact.read().where(replaced).select("event_date"))
-    warehouse.stale_days.announce({"days": list_days(changed, F.col("event_date"))})
-
-    def writer(table: Table) -> Callable[[DataFrame], None]:
-        return table.append if replaced is None else partial(table.replace_rows, replaced)
+    def note_stale_days(partitions: set[Partition]) -> None:
+        days = {event_date for event_date, _ in partitions if event_date}
+        warehouse.stale_days.announce({"days": sorted(days)})
 
+    events, too_long = parsing.to_fact_types(clean), is_refused(fields)
     run_together(
         warehouse.spark,
-        partial(writer(warehouse.fact), accepted),
-        partial(writer(warehouse.refused_events), refused),
+        partial(warehouse.fact.replace_rows, replaced, events.where(~too_long), note_stale_days),
+        partial(warehouse.refused_events.replace_rows, replaced, events.where(too_long)),
     )
 
 
@@ -66,7 +58,7 @@ def append_events(
     Give the load a ``load_id`` to make it safe to retry: the same rows under the same id are
     stored once.
     """
-    earlier_attempt = None
+    earlier_attempt = F.lit(False)
     if load_id is not None:
         earlier_attempt = is_among_hours(list_hours(clean)) & (F.col("load_id") == load_id)
     _load(warehouse, clean.withColumn("load_id", F.lit(load_id)), earlier_attempt, fields)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hourmill.operators.constraints import check_storable
+from hourmill.operators.constraints import find_fault, raise_for_faults
 from hourmill.schemas import MAX_TEXT_LENGTH
 from hourmill.session import is_local, persisted
 from hourmill.sources.scratch import materialize, scratch_folder
@@ -27,12 +27,12 @@ class Dialect:
     """How a database declares text, and whether it ignores trailing spaces when comparing it."""
 
     text_type: str
-    staged_text_type: str
+    staged_nullable_text_type: str
     pads_text: bool
 
 
 STANDARD = Dialect(f"VARCHAR({MAX_TEXT_LENGTH})", f"VARCHAR({MAX_TEXT_LENGTH})", pads_text=False)
-# Derby measures text in UTF-16 units, up to two per character, and Spark sends it text as CLOB.
+# Derby measures text in UTF-16 units, up to two per character, and gets null text from Spark as CLOB.
 DERBY = Dialect(f"VARCHAR({2 * MAX_TEXT_LENGTH})", "CLOB", pads_text=True)
 
 
@@ -124,7 +124,7 @@ class DatabaseTable:
     def create_if_absent(self) -> "DatabaseTable":
         """Create the table unless it exists."""
         if not self.database.has_table(self.name):
-            parts = [self._declare(c, self.database.dialect.text_type) for c in self.schema]
+            parts = [f"{_quote(column.name)} {self._sql_type(column)}" for column in self.schema]
             parts += [f"{_quote(name)} INT" for name in self._lengths]
             if self.key:
                 parts.append(f"PRIMARY KEY ({', '.join(map(_quote, self._stored_key))})")
@@ -144,14 +144,15 @@ class DatabaseTable:
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace matching ones; every other stored row stays."""
         with persisted(rows):
-            check_storable(rows, self.key, self.schema)
+            faults = rows.select(find_fault(self.key, self.schema).alias("fault"))
+            raise_for_faults(faults.agg(F.collect_set("fault")).first()[0], self.name)
             incoming = self._conform(rows)
             with self._staged(incoming) as staging:
-                target = _quote(self.name)
-                matches = " AND ".join(
-                    f"{target}.{_quote(name)} = {self._typed(incoming.schema[name], 's.')}"
-                    for name in self._stored_key
-                )
+                target, key = _quote(self.name), [_quote(name) for name in self._stored_key]
+                # Without an index, a database may scan the staged rows once per stored row.
+                index = _quote(f"staged_key_{uuid.uuid4().hex}")
+                self.database.transact(f"CREATE INDEX {index} ON {staging} ({', '.join(key)})")
+                matches = " AND ".join(f"s.{column} = {target}.{column}" for column in key)
                 self.database.transact(
                     f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {matches})",
                     self._insert_from(staging, incoming.schema),
@@ -180,19 +181,18 @@ class DatabaseTable:
             *(F.length(column).alias(name) for name, column in self._lengths.items()),
         )
 
-    @staticmethod
-    def _declare(column: StructField, text_type: str) -> str:
-        sql_type = text_type if column.dataType == StringType() else column.dataType.simpleString()
-        return f"{_quote(column.name)} {sql_type.upper()}"
-
-    def _typed(self, column: StructField, prefix: str = "") -> str:
-        value = prefix + _quote(column.name)
-        is_text = column.dataType == StringType()
-        return f"CAST({value} AS {self.database.dialect.text_type})" if is_text else value
+    def _sql_type(self, column: StructField, staged: bool = False) -> str:
+        if column.dataType != StringType():
+            return column.dataType.simpleString().upper()
+        dialect = self.database.dialect
+        is_staged_nullable = staged and column.name not in self.key
+        return dialect.staged_nullable_text_type if is_staged_nullable else dialect.text_type
 
     def _insert_from(self, staging: str, staged: StructType) -> str:
         names = ", ".join(map(_quote, [*self.schema.names, *self._lengths]))
-        values = ", ".join(f"{self._typed(column)} AS {_quote(column.name)}" for column in staged)
+        values = ", ".join(
+            f"CAST({_quote(c.name)} AS {self._sql_type(c)}) AS {_quote(c.name)}" for c in staged
+        )
         return (
             f"INSERT INTO {_quote(self.name)} ({names})"
             f" SELECT {names} FROM (SELECT DISTINCT {values} FROM {staging}) s"
@@ -201,9 +201,8 @@ class DatabaseTable:
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         staging = _quote(f"staging_{uuid.uuid4().hex}")
-        text_type = self.database.dialect.staged_text_type
-        columns = ", ".join(self._declare(column, text_type) for column in rows.schema)
-        self.database.transact(f"CREATE TABLE {staging} ({columns})")
+        columns = [f"{_quote(c.name)} {self._sql_type(c, staged=True)}" for c in rows.schema]
+        self.database.transact(f"CREATE TABLE {staging} ({', '.join(columns)})")
         try:
             self.database.write(rows, staging)
             yield staging

@@ -27,18 +27,19 @@ class Journal:
     spark: SparkSession
     path: str
 
-    def announce(self, note: dict, rows: DataFrame | None = None) -> Entry:
-        """Save ``rows``, if any, and then the note: an entry with a note is always complete."""
+    def announce(self, note: dict) -> Entry:
+        """Leave a note."""
+        return self._add_note(WorkFolder(self.spark, self.path, "entry"), note)
+
+    def save(self, rows: DataFrame, approve: Callable[[], dict]) -> Entry:
+        """Save ``rows``, then the note that ``approve`` gives; an entry with a note is complete."""
         folder = WorkFolder(self.spark, self.path, "entry")
-        entry = Entry(note, f"{folder.path}/rows", folder.remove)
         try:
-            if rows is not None:
-                rows.write.parquet(entry.rows_path)
-            filesystem.create_text(self.spark, f"{folder.path}/note.json", json.dumps(note))
+            rows.write.parquet(f"{folder.path}/rows")
+            return self._add_note(folder, approve())
         except Exception:
             folder.remove()
             raise
-        return entry
 
     def open_entries(self) -> list[Entry]:
         """The entries that were announced and never closed."""
@@ -51,6 +52,10 @@ class Journal:
             for folder in sorted(self._folders_with("note.json") - self._folders_with("closed"))
         ]
 
+    def _add_note(self, folder: WorkFolder, note: dict) -> Entry:
+        filesystem.create_text(self.spark, f"{folder.path}/note.json", json.dumps(note))
+        return Entry(note, f"{folder.path}/rows", folder.remove)
+
     def _folders_with(self, file_name: str) -> set[str]:
         files = filesystem.file_sizes(self.spark, f"{self.path}/*/{file_name}")
         return {path.rpartition("/")[0] for path in files}

@@ -6,19 +6,19 @@ held rows that were merely carried over. Such writes save their result in the ta
 first, and the next write finishes whatever a stopped one left. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hourmill.operators.constraints import check_storable
-from hourmill.session import persisted
+from hourmill.operators.constraints import find_fault, raise_for_faults
 from hourmill.sources import filesystem
 from hourmill.sources.journal import Entry, Journal
 
-Partition = tuple[str | None, ...]
+# The values of the partition columns, as text.
+Partition = Sequence[str | None]
 
 
 @dataclass(frozen=True)
@@ -95,98 +95,129 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, with the columns in their declared order."""
-        return self.spark.table(self.name).select(*self.schema.names)
+        return self.spark.table(self.name).selectExpr(*map(quote_name, self.schema.names))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name; columns that they lack become null."""
         self.recover()
-        entry = self._journal.announce({})
-        self._insert(rows, overwrite=False)
-        entry.close()
+        self._append(self._conform(rows))
 
     def replace_partitions(self, scope: Column, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that ``scope`` selects."""
         self.recover()
-        held = self._partitions_of(self.read().where(scope))
-        emptied = held - self._partitions_of(self._conform(rows)) if held else set()
         entry = self._journal.announce({})
-        self._overwrite(rows, emptied)
+        self._overwrite(scope, self._conform(rows))
         entry.close()
 
-    def replace_rows(self, scope: Column, rows: DataFrame) -> None:
+    def replace_rows(
+        self,
+        scope: Column,
+        rows: DataFrame,
+        before_write: Callable[[set[Partition]], None] | None = None,
+    ) -> None:
         """Remove the stored rows that match ``scope`` and add ``rows``.
 
         Only the partitions involved are rewritten, and none if no stored row matches.
+        ``before_write`` is told which partitions are about to lose or gain rows.
         """
         self.recover()
-        held = self._partitions_of(self.read().where(scope))
-        if not held:
-            self.append(rows)
-            return
         rows = self._conform(rows)
-        touched = held | self._partitions_of(rows)
-        kept = self._read_partitions(touched).where(~scope.eqNullSafe(True))
-        note = {"saved": True, "may_empty": list(held)}
-        self._publish(self._journal.announce(note, kept.unionByName(rows)))
+        leaving = self.read().where(scope).withColumn("_leaves", F.lit(True))
+        involved = self._partitions_of(leaving.union(rows.select("*", F.lit(False))), "_leaves")
+        touched = {partition[:-1] for partition in involved}
+        if before_write:
+            before_write(touched)
+        if any(partition[-1] for partition in involved):
+            kept = self.read().where(self._is_in(touched) & ~scope.eqNullSafe(True))
+            note = {"partitions": list(touched)}
+            self._publish(self._journal.save(kept.union(rows), lambda: note))
+        elif touched:
+            self._append(rows)
 
     def upsert(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        within: Column | None = None,
+        combine: Mapping[str, Callable[[Column, Column], Column]] | None = None,
     ) -> None:
         """Insert new keys and replace matching ones; every other stored row stays.
 
-        With ``combine``, stored and new rows are instead reduced together to one row per key.
+        ``within`` promises that the rows lie in the partitions it selects, so that no others are
+        read. ``combine`` names columns whose stored and new value are merged instead of replaced.
 
-        Raises ``ConstraintError``, before anything is written, if a key is null or repeated or a
+        Raises ``ConstraintError``, with the table unchanged, if a key is null or repeated or a
         number does not fit its column.
         """
         self.recover()
-        key = list(self.layout.key)
-        with persisted(self._derive(rows)) as incoming:
-            touched = check_storable(incoming, key, self.schema, self.layout.partition_by)
-            if not touched:
-                return
-            stored, fresh = self._read_partitions(touched), self._conform(incoming)
-            if combine:
-                merged = self._conform(combine(stored.unionByName(fresh)))
-            else:
-                merged = stored.join(fresh, key, "left_anti").unionByName(fresh)
-            entry = self._journal.announce({"saved": True}, merged)
-        self._publish(entry)
+        within = F.lit(True) if within is None else within
+        key = list(dict.fromkeys([*self.layout.key, *self.layout.partition_by]))
+        values = [name for name in self.schema.names if name not in key]
+        derived = {name: F.expr(sql) for name, sql in self.layout.derived.items()}
+        fault = F.coalesce(find_fault(key, self.schema), F.when(~within, "an unexpected partition"))
+        fresh = rows.withColumns(derived).select(*key, F.struct(*values, fault.alias("_fault")))
+        stored = self.read().where(within).select(*key, F.struct(*values))
+
+        def value(name: str) -> Column:
+            old, new = F.col("_old")[name], F.col("_new")[name].try_cast(self.schema[name].dataType)
+            updated = combine[name](old, new) if name in (combine or {}) else new
+            return F.when(F.col("_new").isNull(), old).otherwise(updated).alias(name)
+
+        seen = Observation()
+        joined = stored.toDF(*key, "_old").join(fresh.toDF(*key, "_new"), key, "full")
+        joined = joined.observe(
+            seen,
+            F.collect_set("_new._fault").alias("faults"),
+            F.collect_set(F.when(F.col("_new").isNotNull(), self._partition())).alias("partitions"),
+        )
+
+        def approve() -> dict:
+            raise_for_faults(seen.get["faults"], self.name)
+            return {"partitions": seen.get["partitions"]}
+
+        merged = self._conform(joined.select(*key, *map(value, values)))
+        self._publish(self._journal.save(merged, approve))
 
     def recover(self) -> None:
         """Finish the write of a run that stopped, if there is one."""
         for entry in self._journal.open_entries():
+            # The stop may have come between moving the files in and telling the catalog.
             self.spark.catalog.recoverPartitions(self.name)
-            if entry.note.get("saved"):
-                self._publish(entry)
-            else:
-                entry.close()
+            self._publish(entry)
 
     def _publish(self, entry: Entry) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(entry.rows_path)
-        at_risk = {tuple(partition) for partition in entry.note.get("may_empty", [])}
-        self._overwrite(rows, at_risk - self._partitions_of(rows) if at_risk else set())
+        if entry.note.get("partitions"):
+            scope = self._is_in(entry.note["partitions"])
+            saved = self.spark.read.schema(self.schema).parquet(entry.rows_path)
+            self._overwrite(scope, saved.where(scope))
         entry.close()
 
-    def _overwrite(self, rows: DataFrame, emptied: Collection[Partition]) -> None:
-        self._insert(rows, overwrite=True)
+    def _append(self, rows: DataFrame) -> None:
+        entry = self._journal.announce({})
+        self._insert(rows, overwrite=False)
+        entry.close()
+
+    def _overwrite(self, scope: Column, rows: DataFrame) -> None:
+        written = self._insert(rows, overwrite=True)
         # A dynamic overwrite never visits a partition that gets no rows.
         nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.layout.partition_by)))
-        for partition in emptied:
+        for partition in self._partitions_of(self.read().where(scope & ~self._is_in(written))):
             values = zip(self.layout.partition_by, partition, strict=True)
             spec = ", ".join(f"{column} = {quote_text(value)}" for column, value in values)
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false"
             )
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(self, rows: DataFrame, overwrite: bool) -> list[Partition]:
+        seen = Observation()
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = self._conform(rows).hint("rebalance", *self.layout.partition_by)
-        ordered = balanced.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
-        ordered.select(self.spark.table(self.name).columns).write.insertInto(self.name, overwrite)
-
-    def _derive(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.expr(sql) for name, sql in self.layout.derived.items()})
+        (
+            rows.hint("rebalance", *self.layout.partition_by)
+            .observe(seen, F.collect_set(self._partition()).alias("partitions"))
+            .sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
+            .selectExpr(*map(quote_name, self.spark.table(self.name).columns))
+            .write.insertInto(self.name, overwrite)
+        )
+        return seen.get["partitions"]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = {name: quote_name(name) for name in rows.columns} | dict(self.layout.derived)
@@ -198,13 +229,15 @@ class Table:
             )
         )
 
-    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
-        values = [F.col(column).cast("string") for column in self.layout.partition_by]
-        partitions = rows.select(*self.layout.partition_by).distinct().select(values)
-        return {tuple(row) for row in partitions.collect()}
+    def _partition(self) -> Column:
+        return F.expr(f"array({', '.join(f'string({c})' for c in self.layout.partition_by)})")
+
+    def _partitions_of(self, rows: DataFrame, *more: str) -> set[tuple]:
+        distinct = rows.select(*self.layout.partition_by, *more).distinct()
+        return {(*row[0], *row[1:]) for row in distinct.select(self._partition(), *more).collect()}
 
-    def _read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        parts = [f"coalesce(string({column}), '')" for column in self.layout.partition_by]
-        labels = ["/".join(value or "" for value in partition) for partition in partitions]
-        listed = ", ".join(map(quote_text, sorted(labels)))
-        return self.read().where(f"concat_ws('/', {', '.join(parts)}) IN ({listed})")
+    def _is_in(self, partitions: Collection[Partition]) -> Column:
+        labels = sorted("/".join(value or "" for value in partition) for partition in partitions)
+        parts = ", ".join(f"coalesce(string({c}), '')" for c in self.layout.partition_by)
+        listed = ", ".join(map(quote_text, labels))
+        return F.expr(f"concat_ws('/', {parts}) IN ({listed})") if labels else F.lit(False)

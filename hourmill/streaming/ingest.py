@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hourmill.operators.hours import list_hours, newest_revisions
 from hourmill.operators.parsing import parse_lines

@@ -38,7 +38,8 @@ def burst_alerts(warehouse: Warehouse) -> Table:
 
 
 def _upsert_alerts(warehouse: Warehouse, alerts: DataFrame, batch_id: int) -> None:
-    burst_alerts(warehouse).upsert(alerts)
+    days = list_days(alerts, F.to_date("window_start"))
+    burst_alerts(warehouse).upsert(alerts, is_among_days("window_date", days))
 
 
 def flag_bursts(

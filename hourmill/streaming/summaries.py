@@ -53,10 +53,11 @@ def _add_batch_counts(warehouse: Warehouse, batch: DataFrame, batch_id: int) ->
         partial(append_batch, batch_counts, counts, batch_id),
         partial(append_batch, uncounted_events(warehouse), uncounted, batch_id),
     )
-    touched = batch_counts.read().where(is_among_days("aggregation_date", days))
+    is_touched = is_among_days("aggregation_date", days)
 
     def upsert(summary: Summary) -> None:
-        warehouse.summary(summary).upsert(add_up(unstack_summary(touched, summary), summary))
+        parts = unstack_summary(batch_counts.read().where(is_touched), summary)
+        warehouse.summary(summary).upsert(add_up(parts, summary), is_touched)
 
     run_together(warehouse.spark, *(partial(upsert, summary) for summary in warehouse.summaries))
 
