@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import FORK, PULL_REQUEST, PUSH, all_present
-from hourmill.functions.json_fields import boolean_at, elements_at, integer_at, text_at, time_at
+from hourmill.functions.json_fields import text_at
 from hourmill.functions.times import is_among_hours
 from hourmill.operators.hours import list_hours
-from hourmill.operators.parsing import documents_of_type
+from hourmill.operators.parsing import events_of_type
 from hourmill.operators.skew import salted_join
+from hourmill.schemas import EventField
 from hourmill.sources.scratch import materialize
 from hourmill.sources.tables import Layout, Table
 from hourmill.sources.warehouse import BY_ARCHIVE_DATE, Warehouse
 
+REPO_ID = EventField("repo_id", "repo.id", "bigint")
+
 COMMITS_LAYOUT = Layout(
     "line_id bigint, commit_no int, repo_id bigint, sha string, author_name string,"
     " message string, archive_hour timestamp, archive_date date",
@@ -24,12 +27,11 @@ COMMITS_LAYOUT = Layout(
 
 def pushed_commits(lines: DataFrame) -> DataFrame:
     """One row per commit listed in a push, with ``commit_no``, its position from 1."""
-    document, commit = F.col("document"), F.col("commit")
+    commit = F.col("commit")
     kept = [column for column in lines.columns if column != "line_text"]
-    listed = documents_of_type(lines, PUSH).select(
-        *kept,
-        integer_at(document, "repo.id").alias("repo_id"),
-        F.posexplode(elements_at(document, "payload.commits")).alias("index", "commit"),
+    commits = EventField("commits", "payload.commits", "array<variant>")
+    listed = events_of_type(lines, PUSH, REPO_ID, commits).select(
+        *kept, "repo_id", F.posexplode("commits").alias("index", "commit")
     )
     return listed.select(
         *kept,
@@ -50,21 +52,22 @@ def store_commits(warehouse: Warehouse, lines: DataFrame) -> Table:
 
 def pull_request_outcomes(lines: DataFrame) -> DataFrame:
     """Each pull request from its opening to the first closing after it: open, merged or closed."""
-    document, moment = F.col("document"), F.col("happened_at")
+    moment = F.col("happened_at")
     request = ["repo_id", "pr_number"]
     actions = materialize(
-        documents_of_type(lines, PULL_REQUEST)
-        .select(
-            integer_at(document, "repo.id").alias("repo_id"),
-            integer_at(document, "payload.number").alias("pr_number"),
-            text_at(document, "payload.action").alias("action"),
-            time_at(document, "created_at").alias("happened_at"),
-            boolean_at(document, "payload.pull_request.merged").alias("merged"),
+        events_of_type(
+            lines,
+            PULL_REQUEST,
+            REPO_ID,
+            EventField("pr_number", "payload.number", "bigint"),
+            EventField("action", "payload.action"),
+            EventField("happened_at", "created_at", "timestamp"),
+            EventField("merged", "payload.pull_request.merged", "boolean"),
         )
-        .where(F.col("action").isin("opened", "closed"))
+        .where(F.col("action").isin("opened", "closed") & all_present(*request, "happened_at"))
         .groupBy(*request, "action", "happened_at")
         .agg(F.bool_or("merged").alias("merged"))
-    ).where(all_present(*request, "happened_at"))
+    )
 
     opened = actions.where("action = 'opened'").groupBy(request).agg(F.min(moment).alias("opened_at"))
     closed = (
@@ -86,10 +89,11 @@ def pull_request_outcomes(lines: DataFrame) -> DataFrame:
 
 def fork_parents(lines: DataFrame) -> DataFrame:
     """Each fork's ``repo_id`` and ``parent_id``, the smallest if its events disagree."""
-    document = F.col("document")
+    fork_id = EventField("fork_id", "payload.forkee.id", "bigint")
     return (
-        documents_of_type(lines, FORK)
-        .groupBy(integer_at(document, "payload.forkee.id").alias("repo_id"))
-        .agg(F.min(integer_at(document, "repo.id")).alias("parent_id"))
-        .where(all_present("repo_id", "parent_id"))
+        events_of_type(lines, FORK, REPO_ID, fork_id)
+        .where(all_present("fork_id", "repo_id"))
+        .groupBy("fork_id")
+        .agg(F.min("repo_id"))
+        .toDF("repo_id", "parent_id")
     )

@@ -1,15 +1,21 @@
-"""Strict, typed access to JSON text through Spark's variant type.
+"""Strict reading of JSON lines with Spark's own parsers.
 
-A variant keeps the kind of each value, so ``"12"`` and ``12.0`` are not mistaken for the integer
-12, and a mistyped field spoils nothing but itself. Paths are member names joined by dots.
+Those parsers stop after the first value and ignore whatever follows it. A line is therefore parsed
+as the first element of an array, and counts as an object only if the next element is the mark that
+was put after it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hourmill.functions.times import iso_timestamp
-
-_END_MARK = "end-of-line-5f0c2b7e"
+_MARK = "end_5f0c2b7e"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "trouble",
+}
 
 
 def is_blank(line: Column) -> Column:
@@ -17,66 +23,50 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^[ \t]*+\z")
 
 
-def json_object(line: Column) -> Column:
-    """An array that holds the line's value if the line is exactly one JSON object, else null.
+def _opens_object(line: Column) -> Column:
+    return line.startswith("{") | line.rlike(r"^[ \t\r]++\{")
 
-    Spark's parsers stop after the first value and ignore what follows it. The line is therefore
-    parsed as the first element of an array, and counts only if the next element is the mark.
-    """
-    framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
-    candidate = F.when(F.ltrim(line, F.lit(" \t\r")).startswith("{"), framed)
+
+def json_object(line: Column) -> Column:
+    """The whole line as a variant if it is exactly one JSON object, else null."""
+    framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_MARK}"]')))
     return F.transform(
-        F.array(candidate),
+        F.array(F.when(_opens_object(line), framed)),
         lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
+            F.try_variant_get(parsed, "$[1]", "string") == _MARK,
             F.try_variant_get(parsed, "$[0]", "variant"),
         ),
-    )
-
+    )[0]
 
-def value_at(document: Column, path: str) -> Column:
-    """The variant at ``path``; null if it is missing or its parent is no object."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
 
+def _struct_type(types_by_path: Mapping[str, str]) -> str:
+    members: dict[str, dict[str, str]] = {}
+    for path, sql_type in types_by_path.items():
+        name, _, rest = path.partition(".")
+        members.setdefault(name, {})[rest] = sql_type
+    declared = (f"`{name}`: {inner.get('') or _struct_type(inner)}" for name, inner in members.items())
+    return f"struct<{', '.join(declared)}>"
 
-def is_absent(document: Column, path: str) -> Column:
-    """Whether the field is missing or JSON null, or its parent is no object."""
-    return text_at(document, path).isNull()
 
+def json_record(line: Column, types_by_path: Mapping[str, str]) -> Column:
+    """The fields at the given dotted paths as a nested struct; null unless the line is an object.
 
-def text_at(document: Column, path: str, source: Column | None = None) -> Column:
-    """The string at ``path``, or the JSON text of a value of another kind.
-
-    A variant sorts members and drops trailing zeros. Given the document's ``source`` text, such
-    values are taken from there instead.
+    Other fields are checked but not decoded. A ``string`` field that holds another kind of value
+    gives that value's JSON text, and any other mistyped field gives null. The parser reports the
+    latter just like bad syntax, so those few lines get a second opinion from ``json_object``.
     """
-    text = F.try_variant_get(document, f"$.{path}", "string")
-    if source is None:
-        return text
-    is_exact = F.schema_of_variant(value_at(document, path)).isin("STRING", "VOID")
-    return F.when(~is_exact, F.get_json_object(source, f"$.{path}")).otherwise(text)
-
-
-def _value_of_type(document: Column, path: str, sql_type: str) -> Column:
-    has_type = F.schema_of_variant(value_at(document, path)) == sql_type
-    return F.when(has_type, F.try_variant_get(document, f"$.{path}", sql_type))
-
-
-def integer_at(document: Column, path: str) -> Column:
-    """The 64-bit integer at ``path``; any other value gives null."""
-    return _value_of_type(document, path, "BIGINT")
-
-
-def boolean_at(document: Column, path: str) -> Column:
-    """The boolean at ``path``; any other value gives null."""
-    return _value_of_type(document, path, "BOOLEAN")
+    record = _struct_type({**types_by_path, _MARK: "boolean"})
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), line, F.lit(f',{{"{_MARK}":true}}]}}'))
+    parsed = F.from_json(framed, f"{_MARK} array<{record}>, trouble string", _STANDARD_JSON)
 
+    def unframe(frame: Column) -> Column:
+        ends_at_mark = F.get(frame[_MARK], 1)[_MARK]
+        is_sound = frame["trouble"].isNull() | json_object(line).isNotNull()
+        return F.when(ends_at_mark & is_sound, F.get(frame[_MARK], 0))
 
-def time_at(document: Column, path: str) -> Column:
-    """The ISO-8601 time at ``path``; any other value gives null."""
-    return iso_timestamp(text_at(document, path))
+    return F.transform(F.array(F.when(_opens_object(line), parsed)), unframe)[0]
 
 
-def elements_at(document: Column, path: str) -> Column:
-    """The elements of the array at ``path``, as variants; any other value gives null."""
-    return F.try_variant_get(document, f"$.{path}", "array<variant>")
+def text_at(value: Column, path: str) -> Column:
+    """The string at ``path`` of a variant, or the JSON text of a value of another kind."""
+    return F.try_variant_get(value, f"$.{path}", "string")

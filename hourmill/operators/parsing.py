@@ -1,66 +1,60 @@
 """From raw lines to events. A bad line is set aside and never fails its hour."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions import json_fields
+from hourmill.functions.events import is_type
+from hourmill.functions.json_fields import is_blank, json_object, json_record
+from hourmill.functions.times import iso_timestamp
 from hourmill.schemas import EVENT_FIELDS, EventField
 
 BLANK, REJECTED, EVENT = "blank", "rejected", "event"
 
-_TYPED_READERS = {
-    "bigint": json_fields.integer_at,
-    "boolean": json_fields.boolean_at,
-    "timestamp": json_fields.time_at,
-}
 
+def _computed_once(value: Column) -> Column:
+    """``value`` out of a generator, so that later filters reuse it and do not repeat its work."""
+    return F.explode(F.array(value))
 
-def with_document(lines: DataFrame) -> DataFrame:
-    """Add ``document``: the variant of ``line_text`` if that is a JSON object, else null.
 
-    It comes out of a generator, so later filters reuse it instead of parsing the line again.
-    """
-    return lines.withColumn("document", F.explode(json_fields.json_object(F.col("line_text"))))
+def with_document(lines: DataFrame) -> DataFrame:
+    """Add ``document``: all of ``line_text`` as a variant if it is a JSON object, else null."""
+    return lines.withColumn("document", _computed_once(json_object(F.col("line_text"))))
 
 
-def documents_of_type(lines: DataFrame, event_type: str) -> DataFrame:
-    """The lines that are events of one type, with their ``document``.
+def parse_lines(lines: DataFrame, fields: Sequence[EventField] = EVENT_FIELDS) -> DataFrame:
+    """Give each line a ``verdict`` (blank, rejected or event) and one column per field.
 
-    Lines that spell the type neither plainly nor, possibly, with escapes are not even parsed.
+    An absent or unusable field is null. ``line_text`` is kept for rejected lines only, which makes
+    the result cheap to cache.
     """
     text = F.col("line_text")
-    candidates = with_document(lines.where(text.contains(event_type) | text.contains("\\u00")))
-    return candidates.where(json_fields.text_at(F.col("document"), "type") == event_type)
+    types = {f.path: "string" if f.clean_type == "timestamp" else f.clean_type for f in fields}
+    verdict = F.when(F.col("record").isNotNull(), EVENT).when(is_blank(text), BLANK)
+    verdict = verdict.otherwise(REJECTED)
 
+    def value(field: EventField) -> Column:
+        found = F.col(f"record.{field.path}")
+        return iso_timestamp(found) if field.clean_type == "timestamp" else found
 
-@cache
-def read_field(field: EventField) -> Column:
-    """The typed value of a field of ``document``; null if it is absent or unusable."""
-    if field.clean_type == "string":
-        return json_fields.text_at(F.col("document"), field.path, F.col("line_text"))
-    return _TYPED_READERS[field.clean_type](F.col("document"), field.path)
+    return lines.withColumn("record", _computed_once(json_record(text, types))).select(
+        *(column for column in lines.columns if column != "line_text"),
+        verdict.alias("verdict"),
+        F.when(verdict == REJECTED, text).alias("line_text"),
+        *(value(field).alias(field.column) for field in fields),
+    )
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[EventField] = EVENT_FIELDS) -> DataFrame:
-    """Give each line a ``verdict`` (blank, rejected or event) and one column per field.
+def events_of_type(lines: DataFrame, event_type: str, *fields: EventField) -> DataFrame:
+    """The events of one type among raw lines, with one column per field.
 
-    ``line_text`` is kept for rejected lines only, which makes the result cheap to cache.
+    Lines that spell the type neither plainly nor, possibly, with escapes are not even parsed.
     """
     text = F.col("line_text")
-    verdict = (
-        F.when(F.col("document").isNotNull(), EVENT)
-        .when(json_fields.is_blank(text), BLANK)
-        .otherwise(REJECTED)
-    )
-    return with_document(lines).select(
-        *(column for column in lines.columns if column != "line_text"),
-        verdict.alias("verdict"),
-        F.when(verdict == REJECTED, text).alias("line_text"),
-        *(read_field(field).alias(field.column) for field in fields),
-    )
+    candidates = lines.where(text.contains(event_type) | text.contains("\\u00"))
+    parsed = parse_lines(candidates, (EventField("event_type", "type"), *fields))
+    return events_of(parsed).where(is_type(event_type)).drop("event_type")
 
 
 def events_of(parsed: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Checks of the raw archives: are the files whole, what is in them, and where did each line go?"""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions import json_fields
 from hourmill.functions.events import any_of
+from hourmill.functions.times import iso_timestamp
 from hourmill.operators import parsing
 from hourmill.operators.constraints import is_refused
 from hourmill.operators.summaries import has_null_key
@@ -45,23 +47,28 @@ def field_census(lines: DataFrame) -> DataFrame:
 
 def field_drift(lines: DataFrame) -> DataFrame:
     """Per hour and needed field, the events in which it is absent or has an unusable value."""
-    document = F.col("document")
-    tallies = []
+    as_found, tallies = [], []
     for field in EVENT_FIELDS:
-        is_absent = json_fields.is_absent(document, field.path)
-        is_typed = field.clean_type != "string"
-        is_unusable = ~is_absent & parsing.read_field(field).isNull() if is_typed else F.lit(False)
+        value = F.col(field.column)
+        if field.clean_type in ("string", "timestamp"):
+            as_found.append(replace(field, clean_type="string"))
+            is_absent = value.isNull()
+            is_text = field.clean_type == "string"
+            is_usable = F.lit(True) if is_text else iso_timestamp(value).isNotNull()
+        else:
+            as_found.append(replace(field, clean_type="variant"))
+            is_absent = value.isNull() | F.is_variant_null(value)
+            is_usable = F.schema_of_variant(value) == field.clean_type.upper()
         tallies.append(
             F.struct(
                 F.lit(field.path).alias("field"),
                 F.count("*").alias("n_events"),
                 F.count_if(is_absent).alias("n_absent"),
-                F.count_if(is_unusable).alias("n_unusable"),
+                F.count_if(~is_absent & ~is_usable).alias("n_unusable"),
             )
         )
     return (
-        parsing.with_document(lines)
-        .where(document.isNotNull())
+        parsing.events_of(parsing.parse_lines(lines, as_found))
         .groupBy("archive_hour")
         .agg(F.array(*tallies).alias("tallies"))
         .select("archive_hour", F.inline("tallies"))

@@ -8,11 +8,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results depend on these: days are UTC days, time filters need Parquet statistics (which INT96
-# timestamps lack), and a JSON object that repeats a member name is still an object.
+# The jobs depend on these: days are UTC days, time filters need Parquet statistics (which INT96
+# timestamps lack), and neither a mistyped field nor a repeated name spoils a JSON object.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.json.enablePartialResults": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 

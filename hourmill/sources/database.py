@@ -47,7 +47,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
+    max_connections: int = 4
     batch_size: int = 10_000
 
     @classmethod
@@ -93,7 +93,8 @@ class Database:
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches, over at most ``max_connections`` connections."""
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
+        spread = rows.repartition(self.max_connections, *rows.columns)
+        writer = spread.write.option("batchsize", self.batch_size)
         writer.jdbc(self.url, table, "append", dict(self.properties))
 
     @contextmanager
