@@ -51,7 +51,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "hourmill") -> SparkSession:
     """Get a configured session; the master and resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    builder = SparkSession.builder.appName(app_name)
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -177,6 +177,13 @@ class Table:
         merged = self._conform(joined.select(*key, *map(value, values)))
         self._publish(self._journal.save(merged, approve))
 
+    def compact(self, scope: Column) -> None:
+        """Rewrite the partitions that ``scope`` selects, so that many appends end up as few files."""
+        self.recover()
+        rows = self.read().where(scope)
+        note = {"partitions": list(self._partitions_of(rows))}
+        self._publish(self._journal.save(rows, lambda: note))
+
     def recover(self) -> None:
         """Finish the write of a run that stopped, if there is one."""
         for entry in self._journal.open_entries():
