@@ -29,24 +29,29 @@ def event_mix(events: DataFrame) -> DataFrame:
     return events.where(all_present("user_id", "event_type")).groupBy("user_id").agg(*shares)
 
 
-def segment_users(events: DataFrame, n_segments: int = 5, n_starts: int = 4) -> DataFrame:
-    """Each user's shares and ``segment``, from the best of ``n_starts`` runs of k-means.
+def learn_centres(users: DataFrame, n_segments: int, n_starts: int = 4) -> list[list[float]]:
+    """The centres of the best of ``n_starts`` runs of k-means, from most pushes to fewest.
 
     Most users have few events and so share their mix with many others. Clustering the distinct
     mixes, weighted by their users, has the same optimum at a fraction of the cost.
     """
-    users = materialize(event_mix(events))
     mixes = users.groupBy(*SHARES).agg(F.count("*").alias("n_users"))
     with persisted(mixes.select(as_vector(SHARES), "n_users")) as points:
-        if points.isEmpty():
-            return users.withColumn("segment", F.lit(0))
-        starts = [KMeans(k=n_segments, weightCol="n_users", seed=seed) for seed in range(n_starts)]
-        models = run_together(events.sparkSession, *(partial(start.fit, points) for start in starts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
-
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
-    distances = F.array(
-        *(sum((F.col(s) - x) ** 2 for s, x in zip(SHARES, centre, strict=True)) for centre in centres)
-    )
+        centres = [row.features for row in points.take(n_segments + 1)]
+        if len(centres) > n_segments:
+            runs = (KMeans(k=n_segments, weightCol="n_users", seed=n) for n in range(n_starts))
+            models = run_together(users.sparkSession, *(partial(run.fit, points) for run in runs))
+            centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    return sorted((list(map(float, centre)) for centre in centres), reverse=True)
+
+
+def segment_users(events: DataFrame, n_segments: int = 5) -> DataFrame:
+    """Each user's shares and ``segment``: the number of the nearest centre."""
+    users = materialize(event_mix(events))
+    distances = [
+        sum((F.col(share) - value) ** 2 for share, value in zip(SHARES, centre, strict=True))
+        for centre in learn_centres(users, n_segments)
+    ]
+    distances = F.array(*distances).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return users.withColumn("segment", nearest.cast("int"))

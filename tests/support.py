@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import importlib
 import json
 import math
 import os
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hourmill.named_queries import named_queries
 from hourmill.schemas import CLEAN_DDL, FACT_COLUMNS, FACT_DDL, LINES_DDL
 from hourmill.sources.snapshot import TABLE_SCHEMAS
 
@@ -112,12 +114,19 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """Require the same columns, types and rows as a DuckDB statement gives."""
+    """Require the same columns, types and rows, at least one, as a DuckDB statement gives."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert _types(actual) == _types(expected)
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows > 0
     for got, wanted in zip(_tuples(actual), _tuples(expected), strict=True):
         assert got == wanted or all(
             math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) else a == b
             for a, b in zip(got, wanted, strict=True)
         ), (got, wanted)
+
+
+def check_named_query(spark: SparkSession, name: str, folder: str) -> None:
+    """Compare a named query with the statement of the same name in its package."""
+    query = named_queries()[name]
+    statements = importlib.import_module(query.__module__.replace("queries", "equivalent_sql"))
+    assert_matches_sql(query(spark, folder), getattr(statements, name.upper()), folder)

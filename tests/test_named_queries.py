@@ -1,11 +1,9 @@
 """Every named query that has an equivalent SQL statement, compared with it on the sample tables."""
 
-import importlib
-
 import pytest
 
 from hourmill.named_queries import named_queries
-from tests.support import assert_matches_sql, data_dir
+from tests.support import check_named_query, data_dir
 
 # These estimate, search or learn; their own tests check them against bounds and held-out data.
 WITHOUT_SQL = {
@@ -19,6 +17,4 @@ WITHOUT_SQL = {
 
 @pytest.mark.parametrize("name", [name for name in named_queries() if name not in WITHOUT_SQL])
 def test_query_matches_its_sql(spark, name):
-    query, folder = named_queries()[name], data_dir("sf0.01")
-    statements = importlib.import_module(query.__module__.replace("queries", "equivalent_sql"))
-    assert_matches_sql(query(spark, folder), getattr(statements, name.upper()), folder)
+    check_named_query(spark, name, data_dir("sf0.01"))
