@@ -4,17 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.graph.nodes import REPO, USER, as_edges, both_ways, node_id, node_type
-from hourmill.operators.skew import salted_join
+from hourmill.operators.skew import salted_join, splittable
 from hourmill.sources.scratch import materialize, materialize_counting, scratch_folder
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, whichever of itself and its neighbours has the lowest hash."""
-    ranks = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("node", "neighbour")
-    ]
-    return both_ways(edges).groupBy("node").agg(F.min(F.least(*ranks))["node"].alias("component"))
+    """Each ``node`` picks the neighbour with the lowest hash, or that one's pick if it is lower.
+
+    The second step lets a hub and all its leaves agree on one leader in a single pass.
+    """
+    ranked = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
+    picks = both_ways(edges).groupBy("node").agg(F.min(ranked).alias("pick"))
+    onward = splittable(picks.toDF("picked", "onward_pick"))
+    return picks.join(onward, F.col("pick.neighbour") == F.col("picked"), "left").select(
+        "node", F.least("pick", "onward_pick")["neighbour"].alias("component")
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

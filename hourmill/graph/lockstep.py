@@ -46,6 +46,7 @@ def lockstep_groups(
     stars: DataFrame,
     slot_length: timedelta = timedelta(hours=6),
     min_accounts: int = 3,
+    min_repos: int = 3,
     min_overlap: float = 0.5,
 ) -> DataFrame:
     """One row per account in a group of at least ``min_accounts`` that star in lockstep.
@@ -54,29 +55,29 @@ def lockstep_groups(
     between. ``n_lockstep_stars`` of the account's ``n_stars`` were given in step with others.
 
     Two repositories in the news also draw some of the same people. So a group ``is_suspicious`` only
-    if those who take each step make up ``min_overlap`` of its smaller wave. Suspicious groups are
-    formed first and apart, so that looser coincidences cannot dilute them.
+    if it spans ``min_repos`` and those who take each step make up ``min_overlap`` of its smaller
+    wave. Accounts with such tight steps are grouped apart, so that coincidences cannot dilute them.
     """
     stars = materialize(stars.where(all_present("starred_at")))
     steps = _shared_steps(stars, slot_length, min_accounts).withColumn(
         "is_tight", F.col("overlap") >= min_overlap
     )
-    tiers = steps.groupBy("user_id").agg(F.bool_or("is_tight").alias("is_suspicious"))
+    tiers = steps.groupBy("user_id").agg(F.bool_or("is_tight").alias("has_tight_step"))
     ties = materialize(
         salted_join(steps, tiers, ["user_id"], ["step"])
-        .where("is_tight = is_suspicious")
+        .where("is_tight = has_tight_step")
         .withColumn("node", node(USER, "user_id"))
     )
     components = connected_components(ties.select("node", "step").toDF("a", "b"))
     group_stars = ties.join(components, "node").select(
-        "component", "user_id", "is_suspicious", F.explode("repo_ids").alias("repo_id")
+        "component", "user_id", "is_tight", F.explode("repo_ids").alias("repo_id")
     )
     groups = group_stars.groupBy("component").agg(
         F.min("user_id").alias("group_id"),
         F.count_distinct("user_id").alias("n_accounts"),
         F.count_distinct("repo_id").alias("n_repos"),
     )
-    accounts = group_stars.groupBy("component", "user_id", "is_suspicious").agg(
+    accounts = group_stars.groupBy("component", "user_id", "is_tight").agg(
         F.count_distinct("repo_id").alias("n_lockstep_stars")
     )
     return (
@@ -90,6 +91,6 @@ def lockstep_groups(
             "n_repos",
             "n_lockstep_stars",
             "n_stars",
-            "is_suspicious",
+            (F.col("is_tight") & (F.col("n_repos") >= min_repos)).alias("is_suspicious"),
         )
     )

@@ -212,9 +212,11 @@ def fact_clustered_lookup(
 ) -> DataFrame:
     """Store the events in the fact layout and look them up by time, by type and by user.
 
-    The first lookup prunes partitions; the others skip row groups and pages by their statistics.
+    The first lookup prunes partitions; the others skip files and pages by their statistics.
     """
-    fact = restore_warehouse(Snapshot(spark, data_dir), with_fact=True).fact.read()
+    table = Warehouse.temporary(spark).fact
+    table.append(Snapshot(spark, data_dir).fact, clustered=True)
+    fact = table.read()
     lookups = {
         "time": events_within(fact, days),
         "type": fact.where(is_type(event_type)),

@@ -97,10 +97,16 @@ class Table:
         """All rows, with the columns in their declared order."""
         return self.spark.table(self.name).selectExpr(*map(quote_name, self.schema.names))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, matching columns by name; columns that they lack become null."""
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add ``rows``, matching columns by name; columns that they lack become null.
+
+        Every file is sorted. If ``clustered``, the files of a large partition also cover separate
+        ranges, so that lookups skip most of them; finding the ranges costs a pass over ``rows``.
+        """
         self.recover()
-        self._append(self._conform(rows))
+        entry = self._journal.announce({})
+        self._insert(self._conform(rows), overwrite=False, clustered=clustered)
+        entry.close()
 
     def replace_partitions(self, scope: Column, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that ``scope`` selects."""
@@ -132,7 +138,7 @@ class Table:
             note = {"partitions": list(touched)}
             self._publish(self._journal.save(kept.union(rows), lambda: note))
         elif touched:
-            self._append(rows)
+            self.append(rows)
 
     def upsert(
         self,
@@ -178,10 +184,10 @@ class Table:
         self._publish(self._journal.save(merged, approve))
 
     def compact(self, scope: Column) -> None:
-        """Rewrite the partitions that ``scope`` selects, so that many appends end up as few files."""
+        """Rewrite the partitions that ``scope`` selects as few, clustered files."""
         self.recover()
         rows = self.read().where(scope)
-        note = {"partitions": list(self._partitions_of(rows))}
+        note = {"partitions": list(self._partitions_of(rows)), "clustered": True}
         self._publish(self._journal.save(rows, lambda: note))
 
     def recover(self) -> None:
@@ -195,16 +201,11 @@ class Table:
         if entry.note.get("partitions"):
             scope = self._is_in(entry.note["partitions"])
             saved = self.spark.read.schema(self.schema).parquet(entry.rows_path)
-            self._overwrite(scope, saved.where(scope))
-        entry.close()
-
-    def _append(self, rows: DataFrame) -> None:
-        entry = self._journal.announce({})
-        self._insert(rows, overwrite=False)
+            self._overwrite(scope, saved.where(scope), entry.note.get("clustered", False))
         entry.close()
 
-    def _overwrite(self, scope: Column, rows: DataFrame) -> None:
-        written = self._insert(rows, overwrite=True)
+    def _overwrite(self, scope: Column, rows: DataFrame, clustered: bool = False) -> None:
+        written = self._insert(rows, overwrite=True, clustered=clustered)
         # A dynamic overwrite never visits a partition that gets no rows.
         nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.layout.partition_by)))
         for partition in self._partitions_of(self.read().where(scope & ~self._is_in(written))):
@@ -214,13 +215,17 @@ class Table:
                 f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false"
             )
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> list[Partition]:
+    def _insert(self, rows: DataFrame, overwrite: bool, clustered: bool) -> list[Partition]:
+        order = [*self.layout.partition_by, *self.layout.sort_by]
+        # Either way a small partition becomes one file, and a large one is split over many tasks.
+        if clustered:
+            spread = rows.repartitionByRange(*order)
+        else:
+            spread = rows.hint("rebalance", *self.layout.partition_by)
         seen = Observation()
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
         (
-            rows.hint("rebalance", *self.layout.partition_by)
-            .observe(seen, F.collect_set(self._partition()).alias("partitions"))
-            .sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
+            spread.observe(seen, F.collect_set(self._partition()).alias("partitions"))
+            .sortWithinPartitions(order)
             .selectExpr(*map(quote_name, self.spark.table(self.name).columns))
             .write.insertInto(self.name, overwrite)
         )

@@ -23,13 +23,17 @@ CLEAN_LAYOUT = Layout(
 )
 
 # Summaries read by the day of the event and reloads by the day of the file, so both are
-# partitions. Sorting lets Parquet's statistics serve lookups by event type and by user.
+# partitions. Sorting and a Bloom filter let lookups by event type and by user skip data.
 # load_id names the append that brought a row, if it had a name.
 FACT_LAYOUT = Layout(
     f"{FACT_DDL}, load_id string, event_date date, archive_date date",
     partition_by=("event_date", "archive_date"),
     derived={"event_date": "to_date(event_created_at)", **BY_ARCHIVE_DATE},
-    sort_by=("event_type", "user_id"),
+    sort_by=("event_type", "user_id", "event_id"),
+    options={
+        "parquet.bloom.filter.enabled#user_id": "true",
+        "parquet.bloom.filter.expected.ndv#user_id": "100000",
+    },
 )
 
 REJECTED_LINES_LAYOUT = Layout(
