@@ -112,18 +112,29 @@ SELECT repo_id, any_value(repo_name ORDER BY event_created_at DESC, repo_name DE
 FROM (FROM facts UNION ALL FROM waiting)
 WHERE repo_id IS NOT NULL AND event_created_at IS NOT NULL GROUP BY ALL"""
 
-REPO_NAME_HISTORY = f"""
-WITH {sql.FACTS},
+_NAME_HISTORY = """
+WITH {facts},
 sightings AS (
-    SELECT repo_id, event_created_at AS valid_from, max(repo_name) AS repo_name FROM facts
-    WHERE (repo_id || repo_name) IS NOT NULL AND event_created_at IS NOT NULL GROUP BY ALL),
+    SELECT {id}, event_created_at AS valid_from, max({name}) AS {name} FROM facts
+    WHERE ({id} || {name}) IS NOT NULL AND event_created_at IS NOT NULL GROUP BY ALL),
 changes AS (
     FROM sightings
-    QUALIFY repo_name IS DISTINCT FROM
-        lag(repo_name) OVER (PARTITION BY repo_id ORDER BY valid_from))
-SELECT repo_id, (row_number() OVER ordered)::INT AS version, repo_name, valid_from,
+    QUALIFY {name} IS DISTINCT FROM lag({name}) OVER (PARTITION BY {id} ORDER BY valid_from))
+SELECT {id}, (row_number() OVER ordered)::INT AS version, {name}, valid_from,
     lead(valid_from) OVER ordered AS valid_to
-FROM changes WINDOW ordered AS (PARTITION BY repo_id ORDER BY valid_from)"""
+FROM changes WINDOW ordered AS (PARTITION BY {id} ORDER BY valid_from)"""
+REPO_NAME_HISTORY = _NAME_HISTORY.format(facts=sql.FACTS, id="repo_id", name="repo_name")
+USER_LOGIN_HISTORY = _NAME_HISTORY.format(facts=sql.FACTS, id="user_id", name="user_login")
+
+REPO_NAME_REUSE = f"""
+WITH {sql.FACTS}
+SELECT repo_name, repo_id, min(event_created_at) AS first_seen_at,
+    lag(repo_id) OVER ordered AS previous_repo_id,
+    lag(max(event_created_at)) OVER ordered AS previous_last_seen_at
+FROM facts WHERE (repo_id || repo_name) IS NOT NULL AND event_created_at IS NOT NULL
+GROUP BY repo_name, repo_id
+WINDOW ordered AS (PARTITION BY repo_name ORDER BY min(event_created_at), repo_id)
+QUALIFY previous_repo_id IS NOT NULL"""
 
 USER_PROFILES = f"""
 WITH {sql.FACTS}
@@ -181,7 +192,8 @@ USER_SESSIONS = f"""
 WITH {sql.FACTS},
 gaps AS (
     SELECT *, coalesce(event_created_at > INTERVAL 30 MINUTE
-        + lag(event_created_at) OVER (PARTITION BY user_id ORDER BY event_created_at), true) AS opens
+        + lag(event_created_at) OVER (PARTITION BY user_id ORDER BY event_created_at), true)
+        AS opens
     FROM facts WHERE user_id IS NOT NULL AND event_created_at IS NOT NULL),
 numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY event_created_at) AS session_no

@@ -1,4 +1,4 @@
-"""What each repository is called now, and what it was called before."""
+"""What repositories and users are called now, and what they were called before."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,25 +53,51 @@ def read_directory(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def name_history(events: DataFrame) -> DataFrame:
-    """Each unbroken run of one name as a ``version``, valid until the next begins.
+def name_history(events: DataFrame, id_column: str, name: str) -> DataFrame:
+    """Each unbroken run of one ``name`` for an id as a ``version``, valid until the next begins.
 
     Where events at the same instant disagree, the greatest name counts.
     """
     sightings = (
-        events.where(all_present("repo_id", "repo_name", "event_created_at"))
-        .groupBy("repo_id", F.col("event_created_at").alias("valid_from"))
-        .agg(F.max("repo_name").alias("repo_name"))
+        events.where(all_present(id_column, name, "event_created_at"))
+        .groupBy(id_column, F.col("event_created_at").alias("valid_from"))
+        .agg(F.max(name).alias(name))
     )
     changes = materialize(
-        in_sequence(sightings, ["repo_id"], ["valid_from"])
-        .where(~F.col("repo_name").eqNullSafe(F.col("previous.repo_name")))
+        in_sequence(sightings, [id_column], ["valid_from"])
+        .where(~F.col(name).eqNullSafe(F.col("previous")[name]))
         .select(sightings.columns)
     )
-    return in_sequence(changes, ["repo_id"], ["valid_from"]).select(
-        "repo_id",
+    return in_sequence(changes, [id_column], ["valid_from"]).select(
+        id_column,
         F.col("position").cast("int").alias("version"),
-        "repo_name",
+        name,
         "valid_from",
         F.col("next.valid_from").alias("valid_to"),
     )
+
+
+def reused_names(events: DataFrame) -> DataFrame:
+    """Each repository that took up a name first seen on another, with the holder before it.
+
+    Links and dependencies that use the name may since lead somewhere else.
+    """
+    holders = materialize(
+        events.where(all_present("repo_id", "repo_name", "event_created_at"))
+        .groupBy("repo_name", "repo_id")
+        .agg(
+            F.min("event_created_at").alias("first_seen_at"),
+            F.max("event_created_at").alias("last_seen_at"),
+        )
+    )
+    return (
+        in_sequence(holders, ["repo_name"], ["first_seen_at", "repo_id"])
+        .where(all_present("previous"))
+        .select(
+            "repo_name",
+            "repo_id",
+            "first_seen_at",
+            F.col("previous.repo_id").alias("previous_repo_id"),
+            F.col("previous.last_seen_at").alias("previous_last_seen_at"),
+        )
+    )

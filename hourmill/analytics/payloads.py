@@ -69,9 +69,10 @@ def pull_request_outcomes(lines: DataFrame) -> DataFrame:
         .agg(F.bool_or("merged").alias("merged"))
     )
 
-    opened = actions.where("action = 'opened'").groupBy(request).agg(F.min(moment).alias("opened_at"))
+    openings, closings = actions.where("action = 'opened'"), actions.where("action = 'closed'")
+    opened = openings.groupBy(request).agg(F.min(moment).alias("opened_at"))
     closed = (
-        salted_join(actions.where("action = 'closed'"), opened, request, ["happened_at"])
+        salted_join(closings, opened, request, ["happened_at"])
         .where(moment >= F.col("opened_at"))
         .groupBy(request)
         .agg(F.min(moment).alias("closed_at"), F.min_by("merged", moment).alias("merged"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourmill.analytics import payloads, repo_names, repos, sketches, users
+from hourmill.analytics import names, payloads, repos, sketches, users
 from hourmill.functions.times import DAY, DayRange
 from hourmill.operators import set_joins
 from hourmill.operators.activity import stars, user_repo_links, without_service_accounts
@@ -62,14 +62,24 @@ def repo_directory_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repository directory, built from the fact table and merged with the waiting hours."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
-    repo_names.merge_into_directory(warehouse, snapshot.fact)
-    repo_names.merge_into_directory(warehouse, snapshot.clean)
-    return repo_names.read_directory(warehouse)
+    names.merge_into_directory(warehouse, snapshot.fact)
+    names.merge_into_directory(warehouse, snapshot.clean)
+    return names.read_directory(warehouse)
 
 
 def repo_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that each repository has had, with the period of each."""
-    return repo_names.name_history(Snapshot(spark, data_dir).fact)
+    return names.name_history(Snapshot(spark, data_dir).fact, "repo_id", "repo_name")
+
+
+def repo_name_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repositories that took up a name which another repository had first."""
+    return names.reused_names(Snapshot(spark, data_dir).fact)
+
+
+def user_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logins that each user has had, with the period of each."""
+    return names.name_history(Snapshot(spark, data_dir).fact, "user_id", "user_login")
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

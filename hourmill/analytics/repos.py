@@ -73,7 +73,7 @@ def trending_repos(
 
 
 def owner_activity(events: DataFrame) -> DataFrame:
-    """Weekly activity per owner: the part of the name before the slash, with A to Z in lower case."""
+    """Weekly activity per owner: the name up to its slash, with A to Z in lower case."""
     before_slash = F.substring_index("repo_name", "/", 1)
     owner = F.translate(before_slash, string.ascii_uppercase, string.ascii_lowercase)
     return (

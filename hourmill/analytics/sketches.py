@@ -60,7 +60,7 @@ def distinct_actives(digests: DataFrame) -> DataFrame:
 
 
 def activity_quantiles(events: DataFrame) -> DataFrame:
-    """Per day, the estimated median, 90th and 99th percentile and the maximum of events per user."""
+    """Per day, three estimated quantiles and the exact maximum of the events per user."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("n_events", list(levels.values()), QUANTILE_ACCURACY)
     return (

@@ -176,7 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        added = commands.add_parser(name, help=run.__doc__, parents=parents)
         added.set_defaults(run=run)
         return added
 

@@ -106,3 +106,6 @@ def stacked(tables: dict[Summary, str]) -> str:
             {name[0] if name else "''"} AS key_name, {", ".join(summary.counts)}
         FROM ({tables[summary]})""")
     return " UNION ALL BY NAME ".join(parts)
+
+
+STORED_SUMMARIES = stacked({s: f"FROM stored_{s.name}_summary" for s in SUMMARIES})

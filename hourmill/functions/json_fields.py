@@ -44,8 +44,8 @@ def _struct_type(types_by_path: Mapping[str, str]) -> str:
     for path, sql_type in types_by_path.items():
         name, _, rest = path.partition(".")
         members.setdefault(name, {})[rest] = sql_type
-    declared = (f"`{name}`: {inner.get('') or _struct_type(inner)}" for name, inner in members.items())
-    return f"struct<{', '.join(declared)}>"
+    types = {name: inner.get("") or _struct_type(inner) for name, inner in members.items()}
+    return "struct<" + ", ".join(f"`{name}`: {types[name]}" for name in types) + ">"
 
 
 def json_record(line: Column, types_by_path: Mapping[str, str]) -> Column:

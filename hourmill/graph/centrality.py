@@ -18,8 +18,10 @@ def influence_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85
     """
     with scratch_folder(links.sparkSession, "rank") as folder:
         edges = materialize(as_edges(links), folder)
-        hubs, n_hubs = materialize_counting(hot_keys(both_ways(edges), ["node"], ["neighbour"]), folder)
-        arcs = scatter(both_ways(edges), hubs, ["neighbour"]) if n_hubs else both_ways(edges)
+        arcs = both_ways(edges)
+        hubs, n_hubs = materialize_counting(hot_keys(arcs, ["node"], ["neighbour"]), folder)
+        if n_hubs:
+            arcs = scatter(arcs, hubs, ["neighbour"])
 
         # Scores are kept multiplied by the number of nodes until the end.
         nodes, n_nodes = materialize_counting(degrees(edges), folder)

@@ -26,7 +26,7 @@ class _Search:
         self.store = partial(materialize, folder=folder)
         self.links, n_links = materialize_counting(links, folder)
         self.n_links = max(n_links, 1)
-        counts = [self.links.groupBy(side).agg(F.count("*").alias("degree")) for side in _OTHER_SIDE]
+        counts = [self.links.groupBy(side).count().toDF(side, "degree") for side in _OTHER_SIDE]
         stored = run_together(links.sparkSession, *(partial(self.store, rows) for rows in counts))
         self.degrees = dict(zip(_OTHER_SIDE, stored, strict=True))
 
@@ -59,7 +59,7 @@ class _Search:
         return (moved.agg(F.sum("gain")).first()[0] or 0.0) / self.n_links
 
     def merge(self, users: DataFrame, repos: DataFrame) -> DataFrame:
-        """The repositories' assignment after communities join their best partner, if it is larger."""
+        """The repositories' assignment after communities join their best partner, if larger."""
         weights = self.store(
             users.select("community", F.col("degree").alias("of_users"), F.lit(0).alias("of_repos"))
             .union(repos.select("community", F.lit(0), "degree"))
@@ -89,7 +89,7 @@ class _Search:
 
 
 def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """Each linked user and repository with its community: the smallest repository id, and its size.
+    """Each linked user and repository with its community's smallest repository id and size.
 
     The search ends when a merge and the sweep after it add less than ``min_gain`` to modularity.
     """

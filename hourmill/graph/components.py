@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def collaboration_networks(links: DataFrame) -> DataFrame:
-    """Each linked user and repository with its network: the smallest repository id, and its size."""
+    """Each linked user and repository with its network's smallest repository id and size."""
     members = connected_components(as_edges(links))
     is_repo = F.col("node").startswith(REPO)
     networks = members.groupBy("component").agg(

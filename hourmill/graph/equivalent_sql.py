@@ -56,7 +56,8 @@ GROUP BY node, degree"""
 FORK_FAMILY_ROOTS = f"""
 WITH RECURSIVE {sql.DOCUMENTS},
 claims AS (
-    SELECT {sql.integer_at("payload.forkee.id")} AS repo_id, {sql.integer_at("repo.id")} AS parent_id
+    SELECT {sql.integer_at("payload.forkee.id")} AS repo_id,
+        {sql.integer_at("repo.id")} AS parent_id
     FROM parsed WHERE (doc->>'type') = 'ForkEvent'),
 forks AS (
     SELECT repo_id, min(parent_id) AS parent_id FROM claims

@@ -1,9 +1,9 @@
 """Groups of accounts that star the same repositories at the same times.
 
-No two accounts are ever compared. A *wave* is a repository and a time slot in which several accounts
-starred it. A *step* leads an account from one of its waves to its next, and so passes over stars
-given elsewhere as cover. Accounts that take the same step are connected through that step, which
-keeps the work in proportion to the number of stars, even for a ring of a million accounts.
+No two accounts are ever compared. A *wave* is a repository and a time slot in which several
+accounts starred it. A *step* leads an account from one of its waves to its next, and so passes over
+stars given elsewhere as cover. Accounts that take the same step are connected through that step,
+which keeps the work in proportion to the number of stars, even for a ring of a million accounts.
 """
 
 from datetime import timedelta
@@ -54,9 +54,9 @@ def lockstep_groups(
     ``group_id`` is the group's smallest user id and ``n_repos`` the number of repositories it moved
     between. ``n_lockstep_stars`` of the account's ``n_stars`` were given in step with others.
 
-    Two repositories in the news also draw some of the same people. So a group ``is_suspicious`` only
-    if it spans ``min_repos`` and those who take each step make up ``min_overlap`` of its smaller
-    wave. Accounts with such tight steps are grouped apart, so that coincidences cannot dilute them.
+    Two repositories in the news also draw some of the same people. So a group ``is_suspicious``
+    only if it spans ``min_repos`` and those who take each step make up ``min_overlap`` of its
+    smaller wave. Accounts with such tight steps are grouped apart from the looser coincidences.
     """
     stars = materialize(stars.where(all_present("starred_at")))
     steps = _shared_steps(stars, slot_length, min_accounts).withColumn(

@@ -17,7 +17,7 @@ def hourly_volume(events: DataFrame, days: DayRange) -> DataFrame:
 
 
 def forecast_volume(events: DataFrame, history: DayRange, horizon: DayRange) -> DataFrame:
-    """``forecast_events`` and ``actual_events`` for each hour of ``horizon``, from ``history`` alone.
+    """For each hour of ``horizon``, the forecast from ``history`` alone and the actual count.
 
     The forecast is the usual volume at that time of day, times the weekday's usual ratio to it.
     Both are medians, so outages, double loads and bursts in the history do not carry over. All of

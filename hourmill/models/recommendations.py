@@ -18,8 +18,8 @@ def learn_neighbours(stars: DataFrame, star_counts: DataFrame, n_neighbours: int
         "stack(2, repo_a, repo_b, repo_b, repo_a) AS (repo_id, neighbour)", "n_common"
     )
     nearest = top_per_group(pairs, ["repo_id"], [F.desc("n_common"), "neighbour"], n_neighbours)
-    weight = F.col("n_common") / F.sqrt("n_stars")
-    return nearest.join(star_counts, "repo_id").select("repo_id", "neighbour", weight.alias("weight"))
+    weight = (F.col("n_common") / F.sqrt("n_stars")).alias("weight")
+    return nearest.join(star_counts, "repo_id").select("repo_id", "neighbour", weight)
 
 
 def _rank_by_stars(star_counts: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def _rank_by_stars(star_counts: DataFrame) -> DataFrame:
 def _popular_candidates(stars: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
     """Candidates that include each user's ``n`` most starred repositories not starred by them.
 
-    Any such repository is among the first ``n`` ranks, or the ``n`` after one that the user starred.
+    Any such repository is among the first ``n`` ranks, or the ``n`` after a starred one.
     Scores are at most 0, below any that the model gives.
     """
     starred_ranks = stars.join(ranks, "repo_id").select("user_id", "rank")

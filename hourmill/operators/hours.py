@@ -67,7 +67,9 @@ def newest_revisions(lines: DataFrame, known: DataFrame | None = None) -> DataFr
     The broadcast has one row per hour.
     """
     issue = ["archive_hour", "revision"]
-    issues = lines.select(issue) if known is None else lines.select(issue).union(known.select(issue))
+    issues = lines.select(issue)
+    if known is not None:
+        issues = issues.union(known.select(issue))
     newest = issues.groupBy("archive_hour").agg(F.max("revision").alias("revision"))
     return lines.join(F.broadcast(newest), issue, "left_semi")
 

@@ -154,6 +154,6 @@ days (layer, day, n_records) AS (
     UNION ALL SELECT 'fact', archive_hour::DATE, count(*) FROM facts GROUP BY ALL
     UNION ALL
     SELECT summary || '_summary', aggregation_date, coalesce(sum(total_events), 0)::BIGINT
-    FROM ({sql.stacked({s: f"FROM stored_{s.name}_summary" for s in SUMMARIES})}) GROUP BY ALL)
+    FROM ({sql.STORED_SUMMARIES}) GROUP BY ALL)
 SELECT *, (day - lag(day) OVER (PARTITION BY layer ORDER BY day) - 1)::INT AS days_skipped
 FROM days"""

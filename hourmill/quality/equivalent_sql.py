@@ -1,7 +1,7 @@
 """What the data quality queries return, as DuckDB statements."""
 
 from hourmill import equivalent_sql as sql
-from hourmill.schemas import SUMMARIES
+from hourmill.schemas import EVENT_COLUMNS, SUMMARIES
 
 JSON_SCHEMA_INFERENCE = rf"""
 WITH {sql.DOCUMENTS}
@@ -103,7 +103,7 @@ QUALIFY event_id IS NULL OR 1 = row_number() OVER (
 
 SUMMARY_DRIFT_AUDIT = f"""
 WITH {sql.FACTS},
-kept AS ({sql.stacked({s: f"FROM stored_{s.name}_summary" for s in SUMMARIES})}),
+kept AS ({sql.STORED_SUMMARIES}),
 fresh AS ({sql.stacked({s: sql.counted(s, "facts") for s in SUMMARIES})}),
 compared AS (
     SELECT summary, aggregation_date, kept.total_events AS was, fresh.total_events AS now,
@@ -116,3 +116,20 @@ SELECT summary, aggregation_date, count(*) FILTER (state = 'missing') AS n_missi
     count(*) FILTER (state = 'matching') AS n_matching,
     coalesce(sum(was), 0)::BIGINT AS stored_total, coalesce(sum(now), 0)::BIGINT AS fresh_total
 FROM compared GROUP BY ALL"""
+
+SUMMARY_DRIFT_REPAIR = f"""
+WITH {sql.FACTS} {sql.stacked({s: sql.upserted(s, "facts") for s in SUMMARIES})}"""
+
+SUMMARY_TOTALS_CHECK = f"""
+SELECT aggregation_date, (sum(total_events) FILTER (summary = 'event'))::BIGINT AS event_total,
+    (sum(total_events) FILTER (summary = 'repo'))::BIGINT AS repo_total,
+    (sum(total_events) FILTER (summary = 'user'))::BIGINT AS user_total,
+    coalesce(event_total = repo_total AND repo_total = user_total, false) AS is_consistent
+FROM ({sql.STORED_SUMMARIES}) GROUP BY aggregation_date"""
+
+_DIFFERING = ", ".join(f"if(count(DISTINCT [{c}]) > 1, '{c}', NULL)" for c in EVENT_COLUMNS)
+CONFLICTING_EVENT_COPIES = f"""
+WITH {sql.FACTS}
+SELECT event_id, count(*) AS n_copies, min(archive_hour) AS first_hour,
+    max(archive_hour) AS last_hour, concat_ws(',', {_DIFFERING}) AS differing_columns
+FROM facts WHERE event_id IS NOT NULL GROUP BY event_id HAVING length(differing_columns) > 0"""

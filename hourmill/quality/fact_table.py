@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import all_present, any_of, event_day
@@ -57,9 +57,12 @@ def missing_hours(fact: DataFrame, runs: DataFrame, days: DayRange) -> DataFrame
         .when(F.bool_or(was_served & (F.col("n_bytes") == 0)), "empty")
         .otherwise("fetch_failed")
     )
-    attempts = runs.groupBy("archive_hour").agg(reason.alias("reason"), F.count("*").alias("n_runs"))
+    attempts = runs.groupBy("archive_hour").agg(
+        reason.alias("reason"), F.count("*").alias("n_runs")
+    )
     absent = rows_per_hour(fact, days).where("n_events = 0").select("archive_hour")
-    return absent.join(attempts, "archive_hour", "left").fillna({"reason": "never_run", "n_runs": 0})
+    explained = absent.join(attempts, "archive_hour", "left")
+    return explained.fillna({"reason": "never_run", "n_runs": 0})
 
 
 def volume_outliers(
@@ -116,3 +119,24 @@ def deduplicate(fact: DataFrame) -> DataFrame:
     """The first copy of each event, and every row without an id, since those cannot be matched."""
     unidentified = fact.where(F.col("event_id").isNull()).select(*FACT_COLUMNS, F.lit(1))
     return first_copies(fact).union(unidentified)
+
+
+def conflicting_copies(fact: DataFrame) -> DataFrame:
+    """The event ids whose copies disagree, and in which columns; null differs from any value."""
+
+    def if_it_differs(column: str) -> Column:
+        is_partly_null = F.count(column).between(1, F.count("*") - 1)
+        return F.when(is_partly_null | (F.min(column) != F.max(column)), column)
+
+    content = [column for column in EVENT_COLUMNS if column != "event_id"]
+    return (
+        fact.where(all_present("event_id"))
+        .groupBy("event_id")
+        .agg(
+            F.count("*").alias("n_copies"),
+            F.min("archive_hour").alias("first_hour"),
+            F.max("archive_hour").alias("last_hour"),
+            F.concat_ws(",", *map(if_it_differs, content)).alias("differing_columns"),
+        )
+        .where(F.col("differing_columns") != "")
+    )

@@ -27,7 +27,7 @@ def _refuse_constant(name: str) -> None:
 
 
 def typed_paths(event: dict) -> set[tuple[str, type]]:
-    """The path and type of every value inside an event; array elements share the path ``name[]``."""
+    """The path and type of every value inside an event; array elements share ``name[]``."""
     found = set()
     pending = list(event.items())
     while pending:
@@ -56,4 +56,5 @@ def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
             paths = [path.encode(errors="replace").decode() for path, _ in counts]
             types = [JSON_TYPES[kind] for _, kind in counts]
-            yield pa.record_batch({"path": paths, "json_type": types, "n_events": [*counts.values()]})
+            totals = list(counts.values())
+            yield pa.record_batch({"path": paths, "json_type": types, "n_events": totals})

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.functions.times import DayRange
+from hourmill.plans.queries import restore_warehouse, stored_summaries
 from hourmill.quality import fact_table, raw_layer, summaries
 from hourmill.schemas import FACT_COLUMNS, SUMMARIES
 from hourmill.sources import archives
@@ -22,6 +23,11 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_layer.field_census(archives.read_raw_lines(spark, raw_root))
 
 
+def payload_schema_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema that Spark infers for the payload of each event type."""
+    return raw_layer.payload_schemas(Snapshot(spark, data_dir).lines)
+
+
 def schema_drift_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, whether each field that the jobs need still arrives in usable form."""
     return raw_layer.field_drift(Snapshot(spark, data_dir).lines)
@@ -63,7 +69,26 @@ def fact_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.read().select(*FACT_COLUMNS, "n_copies")
 
 
+def conflicting_event_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events delivered again with other content, of which deduplication keeps just one copy."""
+    return fact_table.conflicting_copies(Snapshot(spark, data_dir).fact)
+
+
 def summary_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per summary and day, how the stored counts differ from a fresh count of the fact table."""
     snapshot = Snapshot(spark, data_dir)
     return summaries.summary_drift({s: snapshot.stored(s) for s in SUMMARIES}, snapshot.fact)
+
+
+def summary_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored summaries after recounting just the days that differ from the fact table."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = restore_warehouse(snapshot, SUMMARIES)
+    summaries.repair_drift(warehouse, snapshot.fact)
+    return stored_summaries(warehouse)
+
+
+def summary_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, whether the three stored summaries add up to the same number of events."""
+    snapshot = Snapshot(spark, data_dir)
+    return summaries.compare_totals({summary: snapshot.stored(summary) for summary in SUMMARIES})

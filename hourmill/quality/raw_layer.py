@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import any_of
+from hourmill.functions.json_fields import text_at
 from hourmill.functions.times import iso_timestamp
 from hourmill.operators import parsing
 from hourmill.operators.constraints import is_refused
@@ -29,7 +30,8 @@ def hours_to_refetch(warehouse: Warehouse) -> Table:
 def find_damaged_hours(warehouse: Warehouse) -> DataFrame:
     """Check every raw file, store the list of hours to fetch again, and return all verdicts."""
     verdicts = archives.check_raw_files(warehouse.spark, warehouse.raw_root)
-    hours_to_refetch(warehouse).replace_partitions(F.lit(True), verdicts.where("status = 'damaged'"))
+    damaged = verdicts.where("status = 'damaged'")
+    hours_to_refetch(warehouse).replace_partitions(F.lit(True), damaged)
     return verdicts
 
 
@@ -45,6 +47,18 @@ def field_census(lines: DataFrame) -> DataFrame:
     return partial_counts.groupBy("path", "json_type").agg(F.sum("n_events").alias("n_events"))
 
 
+def payload_schemas(lines: DataFrame) -> DataFrame:
+    """Per event type, the inferred schema that all its payloads fit; VARIANT marks mixed types."""
+    document = F.col("document")
+    schema = F.schema_of_variant_agg(F.try_variant_get(document, "$.payload", "variant"))
+    return (
+        parsing.with_document(lines)
+        .where(document.isNotNull())
+        .groupBy(text_at(document, "type").alias("event_type"))
+        .agg(F.count("*").alias("n_events"), schema.alias("payload_schema"))
+    )
+
+
 def field_drift(lines: DataFrame) -> DataFrame:
     """Per hour and needed field, the events in which it is absent or has an unusable value."""
     as_found, tallies = [], []

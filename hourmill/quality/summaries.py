@@ -1,4 +1,4 @@
-"""Checks of the stored summaries."""
+"""Checks of the stored summaries, and the repair of days that have drifted."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import any_of
-from hourmill.operators.summaries import count_keyed_events
+from hourmill.operators.summaries import count_keyed_events, stack_summaries
+from hourmill.plans.refresh import DaysBySummary, recount
 from hourmill.schemas import Summary
+from hourmill.sources.warehouse import Warehouse
 
 
 def _drift_of(summary: Summary, stored: DataFrame, fact: DataFrame) -> DataFrame:
@@ -34,5 +36,30 @@ def _drift_of(summary: Summary, stored: DataFrame, fact: DataFrame) -> DataFrame
 
 
 def summary_drift(stored: Mapping[Summary, DataFrame], fact: DataFrame) -> DataFrame:
-    """Per summary and day, the keys that are missing, orphaned, stale or right against a recount."""
+    """Per summary and day, the keys that a recount finds missing, orphaned, stale or right."""
     return reduce(DataFrame.union, (_drift_of(*table, fact) for table in stored.items()))
+
+
+def repair_drift(warehouse: Warehouse, fact: DataFrame) -> DaysBySummary:
+    """Recount the days on which a summary has missing or stale keys, and return them."""
+    tables = {summary: warehouse.summary(summary) for summary in warehouse.summaries}
+    for table in tables.values():
+        table.recover()
+    drift = summary_drift({summary: table.read() for summary, table in tables.items()}, fact)
+    drifted = drift.where("n_missing + n_stale > 0").groupBy("summary")
+    days = dict(drifted.agg(F.collect_list(F.col("aggregation_date").cast("string"))).collect())
+    plan = {summary: sorted(days.get(summary.name, [])) for summary in tables}
+    recount(warehouse, fact, plan)
+    return plan
+
+
+def compare_totals(stored: Mapping[Summary, DataFrame]) -> DataFrame:
+    """Each summary's total per day, and whether all have the day and agree on it.
+
+    They count the same events, so this finds skipped runs and null keys without the fact table.
+    """
+    totals = [F.sum(F.when(F.col("summary") == s.name, F.col("total_events"))) for s in stored]
+    disagree = any_of(total.isNull() | ~total.eqNullSafe(totals[0]) for total in totals)
+    named = (total.alias(f"{s.name}_total") for s, total in zip(stored, totals, strict=True))
+    by_day = stack_summaries(stored).groupBy("aggregation_date")
+    return by_day.agg(*named, (~disagree).alias("is_consistent"))

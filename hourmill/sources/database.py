@@ -32,7 +32,7 @@ class Dialect:
 
 
 STANDARD = Dialect(f"VARCHAR({MAX_TEXT_LENGTH})", f"VARCHAR({MAX_TEXT_LENGTH})", pads_text=False)
-# Derby measures text in UTF-16 units, up to two per character, and gets null text from Spark as CLOB.
+# Derby measures text in UTF-16 units, up to two per character. Spark sends it null text as CLOB.
 DERBY = Dialect(f"VARCHAR({2 * MAX_TEXT_LENGTH})", "CLOB", pads_text=True)
 
 
@@ -154,8 +154,9 @@ class DatabaseTable:
                 index = _quote(f"staged_key_{uuid.uuid4().hex}")
                 self.database.transact(f"CREATE INDEX {index} ON {staging} ({', '.join(key)})")
                 matches = " AND ".join(f"s.{column} = {target}.{column}" for column in key)
+                is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {matches})"
                 self.database.transact(
-                    f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {matches})",
+                    f"DELETE FROM {target} WHERE {is_staged}",
                     self._insert_from(staging, incoming.schema),
                 )
 

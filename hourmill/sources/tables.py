@@ -23,7 +23,7 @@ Partition = Sequence[str | None]
 
 @dataclass(frozen=True)
 class Layout:
-    """Columns and physical order of a table. ``derived`` maps columns to the SQL that fills them."""
+    """Columns and physical order of a table. ``derived`` columns are filled by their SQL."""
 
     columns: str
     partition_by: tuple[str, ...]

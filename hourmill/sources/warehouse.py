@@ -93,7 +93,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession, **options) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder; its files go when the application ends."""
+        """An empty warehouse in the shared scratch folder; its files go with the application."""
         folder = scratch_folder(spark, "warehouse")
         return cls(spark, folder.path, folder.name, **options)
 

@@ -50,7 +50,7 @@ def _append_first_arrivals(warehouse: Warehouse, batch: DataFrame, batch_id: int
 def deduplicate(warehouse: Warehouse, events: DataFrame, every: timedelta | None = None) -> None:
     """Append each event id's first arrival to ``unique_events``, however far apart copies come.
 
-    The state is one counter per id. ``dropDuplicates`` would need no less, but it keeps an arbitrary
+    The state is one counter per id. ``dropDuplicates`` would need no less, but it keeps any
     copy within a batch instead of the earliest, and sends all copies of an id to one task.
     """
     totals = (

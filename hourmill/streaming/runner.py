@@ -63,7 +63,7 @@ def run_stream(
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Add a micro-batch's rows to a table partitioned by ``batch_id``, once however often called."""
+    """Add a micro-batch's rows to a table partitioned by ``batch_id``, replacing an earlier try."""
     stamped = rows.withColumn("batch_id", F.lit(batch_id))
     table.replace_partitions(F.col("batch_id") == batch_id, stamped)
 

@@ -72,7 +72,9 @@ def star_fork_matches(warehouse: Warehouse) -> Table:
     return warehouse.table("star_fork_matches", MATCHES_LAYOUT)
 
 
-def _append_matches(warehouse: Warehouse, batch: DataFrame, batch_id: int, within: timedelta) -> None:
+def _append_matches(
+    warehouse: Warehouse, batch: DataFrame, batch_id: int, within: timedelta
+) -> None:
     moment = F.col("event_created_at")
     seen = warehouse.table("stars_and_forks", STARS_AND_FORKS_LAYOUT)
     append_batch(seen, batch.distinct(), batch_id)

@@ -83,7 +83,9 @@ def late_events(warehouse: Warehouse) -> Table:
     return warehouse.table("late_events", LATE_EVENTS_LAYOUT)
 
 
-def _close_due_days(warehouse: Warehouse, batch: DataFrame, batch_id: int, grace: timedelta) -> None:
+def _close_due_days(
+    warehouse: Warehouse, batch: DataFrame, batch_id: int, grace: timedelta
+) -> None:
     def is_due(day: Column, clock: Column | int | None) -> Column:
         deadline = F.unix_seconds(day.cast("timestamp") + F.lit(DAY + grace))
         return F.coalesce(deadline <= clock, F.lit(False))
@@ -100,7 +102,8 @@ def _close_due_days(warehouse: Warehouse, batch: DataFrame, batch_id: int, grace
 
     is_late = is_due(event_day(), F.greatest(arrival, F.lit(before)))
     timely = count_keyed_events(batch.where(~is_late), EVENT_SUMMARY)
-    counts = add_up(timely.union(carried.where("clock IS NULL").select(timely.columns)), EVENT_SUMMARY)
+    earlier = carried.where("clock IS NULL").select(timely.columns)
+    counts = add_up(timely.union(earlier), EVENT_SUMMARY)
     day = F.col("aggregation_date")
     closes = is_due(day, now) & ~is_due(day, before)
     clock = warehouse.spark.range(1, numPartitions=1).select(F.lit(now).alias("clock"))

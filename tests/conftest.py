@@ -54,7 +54,7 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def stop_once(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
-    """Make the next call of a function fail, before or after its work, like a run that is killed."""
+    """Make the next call of a function fail, before or after its work, like a killed run."""
 
     def arrange(owner: object, name: str, after: bool = False) -> None:
         original = getattr(owner, name)

@@ -1,4 +1,4 @@
-"""Archive files: names, downloads, landing and damage. The broken files are made up for the tests."""
+"""Naming, fetching, landing and checking archives. The broken files are made up for the tests."""
 
 import gzip
 import io

@@ -17,7 +17,7 @@ REPORTS = """
     fact_deduplicate hour_of_week_activity hourly_volume_outliers owner_activity
     repo_activity_summary repo_contributor_concentration repo_costar_pairs repo_influence_rank
     repo_name_history top_repos_daily top_users_by_type trending_repos user_activity_streaks
-    user_profiles user_sessions
+    user_profiles user_sessions conflicting_event_copies repo_name_reuse user_login_history
 """.split()
 
 ODD_IDS = [None, "", "7", "7 ", "07", "￿", "😀"]

@@ -29,11 +29,12 @@ FEB_29, MAR_1, MAR_2, MAR_3 = date(2024, 2, 29), *(date(2024, 3, day) for day in
 HOUR, NEXT_HOUR = "2024-03-01T10:00", "2024-03-01T11:00"
 
 PRIVATE = event_line("2", "2024-03-01T23:59:59Z", public=False, actor={"id": 10, "login": "new"})
+RENAMED = {"id": 100, "name": "b"}
 ARCHIVE = [
     event_line("1", "2024-03-01T00:00:00Z"),
     PRIVATE,
     PRIVATE,
-    event_line("3", type="WatchEvent", public=None, actor={"id": 11}, repo={"id": 100, "name": "b"}),
+    event_line("3", type="WatchEvent", public=None, actor={"id": 11}, repo=RENAMED),
     event_line("4", "2024-03-02T00:00:00Z", actor=None),
     event_line("5", "not-a-time"),
     event_line("6", repo={"id": 100, "name": "😀" * 256}),
@@ -96,7 +97,8 @@ def test_backfill_resumes_and_fills_gaps_later(spark, warehouse, tmp_path, stop_
     first, last = at("2024-03-01T09"), at("2024-03-01T13")
     files = {f"2024-03-01T{hour:02}": [event_line(str(hour))] for hour in (9, 10, 11)}
     source = archives.publish_lines(lines(spark, files | {"2024-03-01T12": [" "]}), str(tmp_path))
-    runs = frame(spark, [(first, "success"), (last, "failed")], "archive_hour timestamp, run_state string")
+    states = [(first, "success"), (last, "failed")]
+    runs = frame(spark, states, "archive_hour timestamp, run_state string")
 
     def run(**options):
         report = ingest.backfill(warehouse, source, first, last, runs, **options)

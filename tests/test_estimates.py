@@ -37,7 +37,8 @@ def test_distinct_estimates_are_within_two_percent(spark):
 
 
 def test_digests_count_empty_ids_but_not_null_ones(spark, warehouse):
-    events = facts(spark, [event(user_id=user, repo_id=None) for user in ("", "1", "1 ", "1", None)])
+    users = ("", "1", "1 ", "1", None)
+    events = facts(spark, [event(user_id=user, repo_id=None) for user in users])
     for _ in range(2):
         digests = sketches.store_daily_digests(warehouse, events)
     assert {row[2:] for row in rows_of(sketches.distinct_actives(digests.read()))} == {(5, 3, 0)}
@@ -101,10 +102,12 @@ def test_returns_are_predicted_from_the_past_alone(spark):
 
 def test_only_users_with_a_past_get_a_return_prediction(spark):
     just_before = CUTOFF - timedelta(microseconds=1)
-    rows = [event(just_before), event(CUTOFF), event(CUTOFF, user_id="new"), event(None, user_id="")]
+    rows = [event(just_before), event(CUTOFF), event(CUTOFF, user_id="new")]
+    rows.append(event(None, user_id=""))
     rows += [event(time, user_id="old") for time in ("1970-01-01T00:00", "2024-03-11T00:00")]
     found = rows_of(returns.predict_returns(facts(spark, rows), queries.COMING_WEEK))
-    assert [(row[0], row[1].year, row[3]) for row in found] == [("10", 2024, True), ("old", 1970, False)]
+    outcomes = [(user, last_seen.year, returned) for user, last_seen, _, returned in found]
+    assert outcomes == [("10", 2024, True), ("old", 1970, False)]
     assert all(0 < row[2] < 1 for row in found)
 
 
@@ -137,7 +140,8 @@ def test_a_user_gets_fewer_recommendations_only_if_fewer_exist(spark):
     stars = [("all", repo) for repo in repos] + [("most", repo) for repo in repos[:37]]
     stars.append(("", "r00"))
     found = recommendations.recommend(frame(spark, stars, "user_id string, repo_id string"))
-    assert rows_of(found.groupBy("user_id").agg(F.count_distinct("repo_id"))) == [("", 10), ("most", 3)]
+    per_user = found.groupBy("user_id").agg(F.count_distinct("repo_id"))
+    assert rows_of(per_user) == [("", 10), ("most", 3)]
     assert values_of(found.where("user_id = 'most'"), "repo_id") == repos[37:]
 
 

@@ -61,7 +61,8 @@ def test_communities_of_the_sample_tables_have_high_modularity(spark):
     folder = data_dir("sf0.01")
     community = {row[:2]: row[2] for row in rows_of(queries.repo_communities(spark, folder))}
     links = "SELECT DISTINCT user_id, repo_id FROM fact_events WHERE user_id || repo_id IS NOT NULL"
-    ends = [(community["user", user], community["repo", repo]) for user, repo in sql_rows(links, folder)]
+    pairs = sql_rows(links, folder)
+    ends = [(community["user", user], community["repo", repo]) for user, repo in pairs]
     of_users, of_repos = (Counter(side) for side in zip(*ends, strict=True))
     by_chance = sum(of_users[name] * of_repos[name] for name in of_users) / len(ends) ** 2
     assert sum(a == b for a, b in ends) / len(ends) - by_chance > 0.65

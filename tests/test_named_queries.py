@@ -5,8 +5,9 @@ import pytest
 from hourmill.named_queries import named_queries
 from tests.support import check_named_query, data_dir
 
-# These estimate, search or learn; their own tests check them against bounds and held-out data.
+# These infer, estimate, search or learn; other tests hold them to known answers and held-out data.
 WITHOUT_SQL = {
+    "payload_schema_by_type",
     "approx_distinct_actives",
     "approx_activity_quantiles",
     "repo_communities",

@@ -82,7 +82,8 @@ def test_names_are_case_sensitive_and_may_be_escaped(spark):
 
 def test_a_type_spelled_with_escapes_is_found(spark):
     texts = ['{"id":"1","type":"\\u0050ushEvent"}', '{"id":"2","note":"PushEvent"}']
-    pushes = parsing.events_of_type(lines(spark, {HOUR: texts}), "PushEvent", EventField("id", "id"))
+    archive = lines(spark, {HOUR: texts})
+    pushes = parsing.events_of_type(archive, "PushEvent", EventField("id", "id"))
     assert values_of(pushes, "id") == ["1"]
 
 
@@ -104,8 +105,8 @@ def test_times_are_iso_8601_or_null(spark):
     assert found == {text: at(time) for text, time in expected.items()} | dict.fromkeys(unusable)
 
 
-_SCALARS = st.none() | st.booleans() | st.integers(-(2**65), 2**65) | st.just(1.0) | st.text("a\"é😀")
-_VALUES = _SCALARS | st.lists(st.integers(0, 9)) | st.fixed_dictionaries({"z": st.just(1), "a": st.none()})
+_SCALARS = st.none() | st.booleans() | st.integers(-(2**65), 2**65) | st.just(1.0)
+_VALUES = _SCALARS | st.text('a"é😀') | st.lists(st.integers(0, 9)) | st.just({"z": 1, "a": None})
 _PARENTS = _VALUES | st.fixed_dictionaries({}, optional={"id": _VALUES, "login": _VALUES})
 _EVENTS = st.fixed_dictionaries({}, optional={"actor": _PARENTS, "public": _VALUES, "id": _VALUES})
 
@@ -154,6 +155,15 @@ def test_census_lists_every_path_and_type(spark):
     ]
 
 
+def test_payload_schemas_merge_what_each_type_carries(spark):
+    payloads = [{"size": 1, "ref": "a"}, {"ref": 7, "commits": [{"sha": "a1"}]}, None]
+    texts = [*(event_line(payload=payload) for payload in payloads), "{}", "not json"]
+    assert rows_of(raw_layer.payload_schemas(lines(spark, {HOUR: texts}))) == [
+        (None, 1, "VOID"),
+        ("PushEvent", 3, "OBJECT<commits: ARRAY<OBJECT<sha: STRING>>, ref: VARIANT, size: BIGINT>"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("field", "expected"),
     [("created_at", (1, 2, True)), ("actor.id", (1, 1, False)), ("id", (2, 0, False))],

@@ -41,7 +41,9 @@ def test_adaptive_execution_splits_a_join_with_a_splittable_aggregate(spark, set
     assert "skew=true" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("rows_per_slice", "max_cuts"), [(1, 1_023), (10, 1_023), (1, 7), (10**9, 7)])
+@pytest.mark.parametrize(
+    ("rows_per_slice", "max_cuts"), [(1, 1_023), (10, 1_023), (1, 7), (10**9, 7)]
+)
 def test_sequences_are_the_same_however_they_are_cut(
     spark, setting, monkeypatch, rows_per_slice, max_cuts
 ):
@@ -50,8 +52,9 @@ def test_sequences_are_the_same_however_they_are_cut(
     groups = {"hot": [None, *range(-50, 250)], "pair": [1, 2], "": [5]}
     rows = [(key, step, f"{key}:{step}") for key, steps in groups.items() for step in steps]
     random.Random(1).shuffle(rows)
+    shuffled = frame(spark, rows, "key string, step int, tag string")
 
-    found = ordering.in_sequence(frame(spark, rows, "key string, step int, tag string"), ["key"], ["step"])
+    found = ordering.in_sequence(shuffled, ["key"], ["step"])
 
     expected = []
     for key in sorted(groups):

@@ -26,7 +26,9 @@ def test_values_are_only_ever_data(session):
     named = session.execute(
         "SELECT * FROM IDENTIFIER(:t) WHERE user_login = :login", {"t": "events", "login": HOSTILE}
     )
-    positional = session.execute("SELECT * FROM IDENTIFIER(?) WHERE user_login = ?", ("events", HOSTILE))
+    positional = session.execute(
+        "SELECT * FROM IDENTIFIER(?) WHERE user_login = ?", ("events", HOSTILE)
+    )
     assert values_of(named, "user_login") == values_of(positional, "user_login") == [HOSTILE]
 
 

@@ -141,7 +141,8 @@ def test_a_lateness_bound_retires_old_windows(warehouse, deliver):
     job = partial(stars.flag_bursts, min_stars=2, max_lateness=timedelta(days=1))
     deliver(job, [star("2024-03-01T10:15"), star("2025-01-01T00:00")])
     deliver(job, [star("2024-03-01T10:15"), star("2025-01-01T00:00")])
-    assert {end.year for end in values_of(stars.burst_alerts(warehouse).read(), "window_end")} == {2025}
+    ends = values_of(stars.burst_alerts(warehouse).read(), "window_end")
+    assert {end.year for end in ends} == {2025}
 
 
 def test_either_side_of_a_match_may_come_first(warehouse, deliver, deliver_twice):
