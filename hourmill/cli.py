@@ -11,9 +11,9 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from hourmill.functions.times import DAY, HOUR, DayRange, utc_hour
+from hourmill.functions.times import DAY, HOUR, DayRange, is_among_hours, utc_hour
 from hourmill.named_queries import named_queries
-from hourmill.operators.hours import hours_between
+from hourmill.operators.hours import hours_between, list_hours
 from hourmill.plans import ingest, publish, refresh
 from hourmill.plans.sql import SqlSession
 from hourmill.quality.raw_layer import find_damaged_hours, hours_to_refetch
@@ -123,12 +123,24 @@ def _compact(options: Options) -> bool:
     return True
 
 
+def _database(warehouse: Warehouse) -> Database:
+    return Database(warehouse.spark, warehouse.spark.conf.get(URL_SETTING))
+
+
+def _publish_events(options: Options) -> bool:
+    """Append clean hours to the event table of a relational database."""
+    warehouse = _warehouse(options)
+    hours = list_hours(hours_between(warehouse.spark, *_hours(options)))
+    target = publish.event_table(_database(warehouse), warehouse.fact_name)
+    publish.publish_events(warehouse, warehouse.clean.read().where(is_among_hours(hours)), target)
+    return True
+
+
 def _publish(options: Options) -> bool:
     """Recount whole days into the summary tables of a relational database."""
     warehouse = _warehouse(options)
-    database = Database(warehouse.spark, warehouse.spark.conf.get(URL_SETTING))
     for summary in warehouse.summaries:
-        target = publish.summary_table(database, summary)
+        target = publish.summary_table(_database(warehouse), summary)
         publish.publish_summary(warehouse, warehouse.fact.read(), summary, _days(options), target)
     return True
 
@@ -158,13 +170,13 @@ def _hour(text: str) -> datetime:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    place, hours, days, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    place, source, hours, days, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     place.add_argument("--root", required=True, help="the warehouse's folder on shared storage")
     place.add_argument("--database", default="hourmill", help="its database in the Spark catalog")
     place.add_argument("--fact-name", default="fact_events", help="the name of the fact table")
     place.add_argument("--raw-root", help="the raw layer, if not under the root")
     place.add_argument("--clean-root", help="the clean layer, if not under the root")
-    hours.add_argument("--source", required=True, help="where YYYY-MM-DD-H.json.gz are published")
+    source.add_argument("--source", required=True, help="where YYYY-MM-DD-H.json.gz are published")
     hours.add_argument("--first", type=_hour, help="the first UTC hour (default: two hours ago)")
     hours.add_argument("--last", type=_hour, help="the last hour, included (default: the first)")
     days.add_argument("--start", type=date.fromisoformat, help="the first day (default: yesterday)")
@@ -180,10 +192,10 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("ingest", _ingest, place, hours).add_argument(
+    command("ingest", _ingest, place, source, hours).add_argument(
         "--summarize", action="store_true", help="also refresh the days that the hours touch"
     )
-    command("backfill", _backfill, place, hours)
+    command("backfill", _backfill, place, source, hours)
     command("check-raw", _check_raw, place).add_argument("--source")
     command("stream", _stream, place).add_argument(
         "--every", type=float, metavar="SECONDS", help="keep running, and look for files this often"
@@ -196,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("refresh-stale", _refresh_stale, place)
     command("catch-up", _catch_up, place, days)
     command("compact", _compact, place, days)
+    command("publish-events", _publish_events, place, hours)
     command("publish", _publish, place, days)
     sql = command("sql", _sql, place, result)
     sql.add_argument("statements", nargs="+", metavar="STATEMENT")

@@ -12,14 +12,19 @@ def _best(candidates: DataFrame, n: int) -> DataFrame:
     return top_per_group(candidates, ["user_id"], [F.desc("score"), "repo_id"], n)
 
 
-def learn_neighbours(stars: DataFrame, star_counts: DataFrame, n_neighbours: int) -> DataFrame:
-    """The model: for each repository, those that its stargazers most often star too, weighted."""
+def learn_neighbours(stars: DataFrame, star_counts: DataFrame, min_confidence: float) -> DataFrame:
+    """The model: the repositories that ``min_confidence`` of another's stargazers star too.
+
+    A repository that nearly everyone stars says little about taste, and so gets few neighbours.
+    """
     pairs = pairs_sharing_two_users(stars).selectExpr(
         "stack(2, repo_a, repo_b, repo_b, repo_a) AS (repo_id, neighbour)", "n_common"
     )
-    nearest = top_per_group(pairs, ["repo_id"], [F.desc("n_common"), "neighbour"], n_neighbours)
-    weight = (F.col("n_common") / F.sqrt("n_stars")).alias("weight")
-    return nearest.join(star_counts, "repo_id").select("repo_id", "neighbour", weight)
+    return (
+        pairs.join(star_counts, "repo_id")
+        .where(F.col("n_common") >= min_confidence * F.col("n_stars"))
+        .select("repo_id", "neighbour", (F.col("n_common") / F.sqrt("n_stars")).alias("weight"))
+    )
 
 
 def _rank_by_stars(star_counts: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ def _popular_candidates(stars: DataFrame, ranks: DataFrame, n: int) -> DataFrame
     )
 
 
-def recommend(stars: DataFrame, n: int = 10, n_neighbours: int = 20) -> DataFrame:
+def recommend(stars: DataFrame, n: int = 10, min_confidence: float = 0.1) -> DataFrame:
     """``n`` repositories for each user of ``stars``, none that they starred, best first.
 
     A candidate's score adds up its weight as a neighbour of the user's stars. Where that leaves
@@ -62,7 +67,8 @@ def recommend(stars: DataFrame, n: int = 10, n_neighbours: int = 20) -> DataFram
     pair = ["user_id", "repo_id"]
     stars = materialize(stars.select(pair))
     star_counts = materialize(stars.groupBy("repo_id").agg(F.count("*").alias("n_stars")))
-    neighbours = materialize(learn_neighbours(stars, star_counts, n_neighbours))
+    neighbours = materialize(learn_neighbours(stars, star_counts, min_confidence))
+    # Decimals add up the same in any order, so that ties are ties on every run.
     scored = (
         stars.join(neighbours, "repo_id")
         .groupBy("user_id", F.col("neighbour").alias("repo_id"))

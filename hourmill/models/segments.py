@@ -29,13 +29,13 @@ def event_mix(events: DataFrame) -> DataFrame:
     return events.where(all_present("user_id", "event_type")).groupBy("user_id").agg(*shares)
 
 
-def learn_centres(users: DataFrame, n_segments: int, n_starts: int = 4) -> list[list[float]]:
+def learn_centres(users: DataFrame, n_segments: int, n_starts: int = 3) -> list[list[float]]:
     """The centres of the best of ``n_starts`` runs of k-means, from most pushes to fewest.
 
     Most users have few events and so share their mix with many others. Clustering the distinct
     mixes, weighted by their users, has the same optimum at a fraction of the cost.
     """
-    mixes = users.groupBy(*SHARES).agg(F.count("*").alias("n_users"))
+    mixes = materialize(users.groupBy(*SHARES).agg(F.count("*").alias("n_users")))
     with persisted(mixes.select(as_vector(SHARES), "n_users")) as points:
         centres = [row.features for row in points.take(n_segments + 1)]
         if len(centres) > n_segments:

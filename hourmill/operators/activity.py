@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import STAR, all_present, event_day, has_service_login, is_type
+from hourmill.operators.skew import splittable
 
 
 def user_repo_links(events: DataFrame) -> DataFrame:
@@ -31,5 +32,5 @@ def user_days(events: DataFrame) -> DataFrame:
 
 def without_service_accounts(rows: DataFrame, events: DataFrame) -> DataFrame:
     """``rows`` less the users who have a service login in any of the ``events``."""
-    service_logins = events.where(has_service_login()).select("user_id", "user_login").distinct()
-    return rows.join(service_logins, "user_id", "left_anti")
+    service_accounts = events.where(has_service_login()).select("user_id").distinct()
+    return rows.join(splittable(service_accounts), "user_id", "left_anti")

@@ -85,6 +85,7 @@ def manifest(
 ) -> DataFrame:
     """Each hour with its source address and its raw and clean objects in a bucket.
 
+    This is the listing for tools that address one object per hour and layer.
     Clean locations are built from their own root, so a bucket whose name contains "raw" is safe.
     """
     bucket_uri = F.lit(f"{scheme}://{bucket}")

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from hourmill.operators.constraints import find_fault, raise_for_faults
 from hourmill.schemas import MAX_TEXT_LENGTH
@@ -24,22 +24,27 @@ URL_SETTING = "spark.hourmill.jdbc.url"
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database declares text, and whether it ignores trailing spaces when comparing it."""
+    """What differs between databases. ``pads_text`` means that 'a' equals 'a '."""
 
-    text_type: str
-    staged_nullable_text_type: str
-    pads_text: bool
+    text_type: str = f"VARCHAR({MAX_TEXT_LENGTH})"
+    staged_nullable_text_type: str = text_type
+    pads_text: bool = False
+    extract: str = "EXTRACT({unit} FROM {column})"
 
 
-STANDARD = Dialect(f"VARCHAR({MAX_TEXT_LENGTH})", f"VARCHAR({MAX_TEXT_LENGTH})", pads_text=False)
+STANDARD = Dialect()
 # Derby measures text in UTF-16 units, up to two per character. Spark sends it null text as CLOB.
-DERBY = Dialect(f"VARCHAR({2 * MAX_TEXT_LENGTH})", "CLOB", pads_text=True)
+DERBY = Dialect(f"VARCHAR({2 * MAX_TEXT_LENGTH})", "CLOB", True, "{unit}({column})")
 
 
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _create_index(table: str, columns: Sequence[str]) -> str:
+    return f"CREATE INDEX index_{uuid.uuid4().hex} ON {table} ({', '.join(map(_quote, columns))})"
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC ``url`` with connection ``properties`` such as the user and password."""
@@ -117,19 +122,22 @@ class DatabaseTable:
         self.name = name
         self.schema = StructType.fromDDL(columns)
         self.key = list(key)
-        # Where 'a' equals 'a ', a text key is exact only together with its length.
+        # Where text is padded, a text key is exact only together with its length.
         text_keys = [name for name in key if self.schema[name].dataType == StringType()]
         padded = text_keys if database.dialect.pads_text else []
         self._lengths = {f"{column}_length": column for column in padded}
 
-    def create_if_absent(self) -> "DatabaseTable":
-        """Create the table unless it exists."""
+    def create_if_absent(self, indexed: Sequence[str] = ()) -> "DatabaseTable":
+        """Create the table, with an index on each of the ``indexed`` columns, unless it exists."""
         if not self.database.has_table(self.name):
             parts = [f"{_quote(column.name)} {self._sql_type(column)}" for column in self.schema]
             parts += [f"{_quote(name)} INT" for name in self._lengths]
             if self.key:
                 parts.append(f"PRIMARY KEY ({', '.join(map(_quote, self._stored_key))})")
-            self.database.transact(f"CREATE TABLE {_quote(self.name)} ({', '.join(parts)})")
+            self.database.transact(
+                f"CREATE TABLE {_quote(self.name)} ({', '.join(parts)})",
+                *(_create_index(_quote(self.name), [column]) for column in indexed),
+            )
         return self
 
     def append(self, rows: DataFrame) -> None:
@@ -151,8 +159,7 @@ class DatabaseTable:
             with self._staged(incoming) as staging:
                 target, key = _quote(self.name), [_quote(name) for name in self._stored_key]
                 # Without an index, a database may scan the staged rows once per stored row.
-                index = _quote(f"staged_key_{uuid.uuid4().hex}")
-                self.database.transact(f"CREATE INDEX {index} ON {staging} ({', '.join(key)})")
+                self.database.transact(_create_index(staging, self._stored_key))
                 matches = " AND ".join(f"s.{column} = {target}.{column}" for column in key)
                 is_staged = f"EXISTS (SELECT 1 FROM {staging} s WHERE {matches})"
                 self.database.transact(
@@ -161,15 +168,20 @@ class DatabaseTable:
                 )
 
     def read(self, split_by: str) -> DataFrame:
-        """Read the table in parallel, by ranges of the date or time column ``split_by``."""
-        table, column = _quote(self.name), _quote(split_by)
-        ends = self.database.read(f"(SELECT MIN({column}) AS a, MAX({column}) AS b FROM {table}) t")
-        low, high = ends.select([F.col(end).cast("string") for end in ends.columns]).first()
-        ranges = {}
-        if low != high:
-            ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-            ranges["numPartitions"] = self.database.max_connections
-        return self.database.read(table, **ranges).select(
+        """Read the table in parallel, split by the second of a time or the day of a date column.
+
+        Ranges of the column itself would leave one task with everything but a few stray dates.
+        """
+        unit, end = ("DAY", 32) if self.schema[split_by].dataType == DateType() else ("SECOND", 60)
+        part = self.database.dialect.extract.format(unit=unit, column=_quote(split_by))
+        rows = self.database.read(
+            f'(SELECT t.*, CAST({part} AS INT) AS "part" FROM {_quote(self.name)} t) s',
+            partitionColumn="part",
+            lowerBound=0,
+            upperBound=end,
+            numPartitions=self.database.max_connections,
+        )
+        return rows.select(
             [F.col(c.name).cast(c.dataType).alias(c.name, metadata={}) for c in self.schema]
         )
 

@@ -128,16 +128,15 @@ class Table:
         """
         self.recover()
         rows = self._conform(rows)
-        leaving = self.read().where(scope).withColumn("_leaves", F.lit(True))
-        involved = self._partitions_of(leaving.union(rows.select("*", F.lit(False))), "_leaves")
-        touched = {partition[:-1] for partition in involved}
+        held = self._partitions_of(self.read().where(scope))
+        touched = held | self._partitions_of(rows) if held or before_write else set()
         if before_write:
             before_write(touched)
-        if any(partition[-1] for partition in involved):
+        if held:
             kept = self.read().where(self._is_in(touched) & ~scope.eqNullSafe(True))
             note = {"partitions": list(touched)}
             self._publish(self._journal.save(kept.union(rows), lambda: note))
-        elif touched:
+        else:
             self.append(rows)
 
     def upsert(
@@ -244,9 +243,9 @@ class Table:
     def _partition(self) -> Column:
         return F.expr(f"array({', '.join(f'string({c})' for c in self.layout.partition_by)})")
 
-    def _partitions_of(self, rows: DataFrame, *more: str) -> set[tuple]:
-        distinct = rows.select(*self.layout.partition_by, *more).distinct()
-        return {(*row[0], *row[1:]) for row in distinct.select(self._partition(), *more).collect()}
+    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
+        distinct = rows.select(*self.layout.partition_by).distinct()
+        return {tuple(values) for (values,) in distinct.select(self._partition()).collect()}
 
     def _is_in(self, partitions: Collection[Partition]) -> Column:
         labels = sorted("/".join(value or "" for value in partition) for partition in partitions)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hourmill.cli import main
-from hourmill.plans.publish import summary_table
+from hourmill.plans.publish import event_table, summary_table
 from hourmill.plans.sql import SqlSession
 from hourmill.schemas import REPO_SUMMARY
 from hourmill.sources.database import URL_SETTING, Database
@@ -75,6 +75,9 @@ def test_commands_run_a_day_from_download_to_dashboard(spark, setting, tmp_path,
     assert main(["publish", *place, *day]) == 0
     published = summary_table(Database.from_settings(spark), REPO_SUMMARY)
     assert values_of(published.read("aggregation_date"), "total_events") == [2]
+    assert main(["publish-events", *place, "--first", "2024-03-01T09"]) == 0
+    published = event_table(Database.from_settings(spark), "fact_events")
+    assert values_of(published.read("event_created_at"), "event_id") == ["1", "2"]
 
 
 def test_named_queries_can_be_listed_and_run(spark, capsys):
