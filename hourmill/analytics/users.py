@@ -1,7 +1,6 @@
 """Reports on users.
 
-Windows here run over a user's days or half hours, never over the events themselves, so the
-calendar bounds their size even for an account with a third of all events.
+No window here sees all events of a very busy account, only its days, its half hours or one slice.
 """
 
 from collections.abc import Sequence
@@ -21,7 +20,7 @@ from hourmill.functions.events import (
 from hourmill.functions.times import DayRange, time_slot
 from hourmill.operators.activity import user_days, without_service_accounts
 from hourmill.operators.ordering import in_sequence, top_per_group
-from hourmill.operators.skew import salted_join
+from hourmill.operators.skew import hot_keys, splittable
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
@@ -134,38 +133,49 @@ def activity_streaks(events: DataFrame) -> DataFrame:
     )
 
 
+def _visits(events: DataFrame, gap: timedelta) -> DataFrame:
+    """Events per user, repository and time slot. No silence longer than ``gap`` fits in a slot."""
+    slot = time_slot("event_created_at", gap).alias("slot")
+    return events.groupBy("user_id", slot, "repo_id").agg(
+        F.min("event_created_at").alias("first_at"),
+        F.max("event_created_at").alias("last_at"),
+        F.count("*").alias("n_events"),
+    )
+
+
+def _with_session_start(spans: DataFrame, gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("user_id").orderBy("first_at")
+    last_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first_at") <= last_before + F.lit(gap)
+    opened = spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
+    return opened.withColumn("session_start", F.max("opens_at").over(in_order))
+
+
+def _total_sessions(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("user_id", "session_start").agg(
+        F.max("last_at").alias("session_end"),
+        F.sum("n_events").alias("n_events"),
+        F.count_distinct("repo_id").alias("n_repos"),
+    )
+
+
 def sessions(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each user's working sessions, which end at a silence longer than ``gap``.
 
-    No such silence fits inside a time slot of length ``gap``, so sessions are found among slots.
+    The visits of an ordinary user go through one window. For a very busy one only the time slots
+    do, and the visits then look up their slot's session.
     """
+    events = events.where(all_present("user_id", "event_created_at"))
+    busy = F.broadcast(hot_keys(events, ["user_id"], ["event_created_at", "repo_id"]))
+    ordinary = _with_session_start(_visits(events.join(busy, "user_id", "left_anti"), gap), gap)
+
     slot = ["user_id", "slot"]
-    visits = (
-        events.where(all_present("user_id", "event_created_at"))
-        .groupBy("user_id", time_slot("event_created_at", gap).alias("slot"), "repo_id")
-        .agg(
-            F.min("event_created_at").alias("first_at"),
-            F.max("event_created_at").alias("last_at"),
-            F.count("*").alias("n_events"),
-        )
-    )
-    by_user = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first_at") <= F.lag("last_at").over(by_user) + F.lit(gap)
-    starts = (
-        visits.groupBy(slot)
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .select(*slot, F.max("opens_at").over(by_user).alias("session_start"))
-    )
-    return (
-        salted_join(visits, starts, slot, ["repo_id"])
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last_at").alias("session_end"),
-            F.sum("n_events").alias("n_events"),
-            F.count_distinct("repo_id").alias("n_repos"),
-        )
+    visits = _visits(events.join(busy, "user_id", "left_semi"), gap)
+    spans = visits.groupBy(slot).agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
+    starts = _with_session_start(spans, gap).select(*slot, "session_start")
+    return _total_sessions(ordinary).union(_total_sessions(visits.join(splittable(starts), slot)))
 
 
 def hour_of_week_activity(events: DataFrame) -> DataFrame:

@@ -22,16 +22,17 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def _count_at_most(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(MAX_CUTS.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda count, stride: F.when(
-            F.try_element_at(ascending, count + stride) <= value, count + stride
-        ).otherwise(count),
-    )
+def _with_slice(rows: DataFrame, rank: Column) -> DataFrame:
+    """Add ``_slice``: how many of the row's sorted ``_cuts`` are at most its ``rank``.
+
+    The binary search is spelled as plain projections. They compile into one stage with the join
+    that supplies the cuts, whereas a higher-order function would have the array copied per row.
+    """
+    rows = rows.withColumns({"_rank": rank, "_slice": F.lit(0)})
+    for power in reversed(range(MAX_CUTS.bit_length())):
+        is_past = f"try_element_at(_cuts, _slice + {2**power}) <= _rank"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + if({is_past}, {2**power}, 0)"))
+    return rows
 
 
 def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -56,14 +57,11 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         .groupBy(keys)
         .agg(F.sort_array(F.collect_list(rank)).alias("_cuts"))
     )
-    is_cut = F.col("_cuts").isNotNull()
-    sliced = rows.join(F.broadcast(cuts), keys, "left").withColumn(
-        "_slice", F.when(is_cut, _count_at_most(F.col("_cuts"), rank))
-    )
+    sliced = _with_slice(rows.join(F.broadcast(cuts), keys, "left"), rank)
 
     across = Window.partitionBy(keys).orderBy("_slice")
     seams = (
-        sliced.where(is_cut)
+        sliced.where("_cuts IS NOT NULL")
         .groupBy(*keys, "_slice")
         .agg(F.count("*").alias("n"), F.min(content).alias("head"), F.max(content).alias("tail"))
         .select(

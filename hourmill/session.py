@@ -17,8 +17,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Split skewed joins even where that costs a shuffle, and keep streaming state off the heap.
+# Join without sorting where a side's partitions prove small, split skewed joins even where that
+# costs a shuffle, and keep streaming state off the heap.
 DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

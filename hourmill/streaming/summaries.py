@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions.events import event_day
+from hourmill.functions.events import any_of, event_day
 from hourmill.functions.times import DAY, is_among_days
 from hourmill.operators.hours import list_days
 from hourmill.operators.summaries import (
     add_up,
     count_keyed_events,
+    has_null_key,
     null_key_events,
     stack_summaries,
     unstack_summary,
@@ -70,7 +71,11 @@ def maintain_summaries(
     No watermark could ever retire a day, so each batch's counts go to a table partitioned by day
     instead of into streaming state. Only the days that a batch touches are added up again.
     """
-    run_stream(warehouse, "maintain_summaries", events, _add_batch_counts, every=every)
+    # Batches are cached, and only quarantined rows need the columns that no count uses.
+    is_uncounted = any_of(map(has_null_key, warehouse.summaries))
+    unused = ("event_id", "user_login", "user_display_login", "repo_url")
+    slim = events.withColumns({name: F.when(is_uncounted, F.col(name)) for name in unused})
+    run_stream(warehouse, "maintain_summaries", slim, _add_batch_counts, every=every)
 
 
 def closed_days(warehouse: Warehouse) -> Table:
