@@ -1,5 +1,6 @@
 """Session settings that the jobs depend on, and helpers for running actions."""
 
+import secrets
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -38,6 +39,9 @@ def is_local(spark: SparkSession) -> bool:
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the tuning defaults that the caller has left unset."""
     defaults = dict(DEFAULT_SETTINGS)
+    # A write commits every task output that it finds under its attempt number. With the usual 0,
+    # that includes what a killed application left there, and a retried load would hold rows twice.
+    defaults["mapreduce.job.application.attempt.id"] = str(1 + secrets.randbelow(2**31 - 1))
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.shuffle.partitions"] = cores

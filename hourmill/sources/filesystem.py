@@ -66,8 +66,10 @@ class WorkFolder:
         self._storage.mkdirs(self._location)
         self.path = self._storage.makeQualified(self._location).toString()
 
-    def remove(self) -> None:
-        """Remove the folder and what was written into it."""
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder and what was written into it, starting with the file ``first``."""
+        if first:
+            self._storage.delete(self._location.suffix(f"/{first}"), False)
         self._storage.cancelDeleteOnExit(self._location)
         self._storage.delete(self._location, True)
 

@@ -54,7 +54,8 @@ class Journal:
 
     def _add_note(self, folder: WorkFolder, note: dict) -> Entry:
         filesystem.create_text(self.spark, f"{folder.path}/note.json", json.dumps(note))
-        return Entry(note, f"{folder.path}/rows", folder.remove)
+        # The note goes first, so that a stop while removing never leaves it beside half its rows.
+        return Entry(note, f"{folder.path}/rows", partial(folder.remove, first="note.json"))
 
     def _folders_with(self, file_name: str) -> set[str]:
         files = filesystem.file_sizes(self.spark, f"{self.path}/*/{file_name}")

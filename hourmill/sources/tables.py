@@ -6,6 +6,7 @@ held rows that were merely carried over. Such writes save their result in the ta
 first, and the next write finishes whatever a stopped one left. A table has one writer at a time.
 """
 
+import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -66,6 +67,7 @@ class Table:
         for path in sorted(filesystem.file_sizes(self.spark, f"{self.path}/_columns/*.ddl")):
             self.schema.add(StructType.fromDDL(filesystem.read_text(self.spark, path))[0])
         if self.spark.catalog.tableExists(self.name):
+            self._check_catalog_entry()
             self.spark.catalog.refreshTable(self.name)
             return self
         filesystem.make_folder(self.spark, self.path)
@@ -196,6 +198,15 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
             self._publish(entry)
 
+    def _check_catalog_entry(self) -> None:
+        """Refuse a table that lies elsewhere, or that an overwrite would wipe as a whole."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON")
+        entry = json.loads(described.first()[0])
+        options = {k.lower(): v.lower() for k, v in entry.get("storage_properties", {}).items()}
+        is_here = filesystem.qualify(self.spark, entry["location"]) == self.path
+        if not is_here or options.get("partitionoverwritemode") != "dynamic":
+            raise ValueError(f"{self.name} already names another table, at {entry['location']}")
+
     def _publish(self, entry: Entry) -> None:
         if entry.note.get("partitions"):
             scope = self._is_in(entry.note["partitions"])

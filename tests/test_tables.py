@@ -77,6 +77,23 @@ def test_a_stop_inside_the_overwrite_loses_no_stored_row(spark, warehouse, summa
     assert rows_of(restarted.read()) == [MERGED[0], (DAY, "100", "o/a", 4), *MERGED[2:]]
 
 
+def test_what_a_killed_append_left_is_not_committed_by_the_next(spark, summary):
+    abandoned = folder_of(summary) / "_temporary/0/task_1_0001_m_000000"
+    partition = f"aggregation_date={DAY}"
+    counts(spark, FRESH).drop("aggregation_date").write.parquet(str(abandoned / partition))
+    summary.append(counts(spark, FRESH))
+    assert summary.read().count() == len(STORED) + len(FRESH)
+
+
+def test_a_name_taken_by_another_table_is_refused(spark, warehouse, tmp_path):
+    def open_fact(root):
+        return Warehouse(spark, str(tmp_path / root), warehouse.database).fact
+
+    assert open_fact("a 100% lake").path == open_fact("a 100% lake").path
+    with pytest.raises(ValueError, match="another table"):
+        open_fact("elsewhere")
+
+
 def test_replacing_partitions_clears_those_that_get_no_rows(spark, summary):
     summary.replace_partitions(F.lit(True), counts(spark, FRESH))
     assert rows_of(summary.read()) == FRESH
@@ -97,3 +114,14 @@ def test_compaction_merges_files_and_keeps_rows(spark, warehouse):
     warehouse.fact.compact(is_among_days("archive_date", ["2024-03-01"]))
     assert len(list(folder_of(warehouse.fact).glob("*/*/*.parquet"))) == 1
     assert values_of(warehouse.fact.read(), "event_id") == ["1", "1", "2"]
+
+
+def test_clustered_files_of_one_day_cover_separate_ranges(spark, warehouse, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    events = [event(event_type=kind, user_id=f"{n:03}") for n in range(200) for kind in "AB"]
+    warehouse.fact.append(facts(spark, events), clustered=True)
+    order = F.concat("event_type", "user_id")
+    files = warehouse.fact.read().groupBy(F.input_file_name().alias("file"))
+    ranges = rows_of(files.agg(F.min(order), F.max(order)).drop("file"))
+    ends = [end for file_range in ranges for end in file_range]
+    assert len(ranges) > 1 and ends == sorted(ends)
