@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourmill.session import parallelism
+
 ROWS_PER_SLICE_SETTING = "spark.hourmill.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
 # Only the largest keys are salted, which bounds the broadcast. Any other key holds about one in
@@ -30,7 +32,7 @@ def rows_per_slice(spark: SparkSession) -> int:
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has fewer splits than there are cores; leave a larger one alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(scan.sparkSession)
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 

@@ -36,6 +36,14 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to spread work over. A cluster may not have started its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the tuning defaults that the caller has left unset."""
     defaults = dict(DEFAULT_SETTINGS)
@@ -43,7 +51,7 @@ def configure(spark: SparkSession) -> SparkSession:
     # that includes what a killed application left there, and a retried load would hold rows twice.
     defaults["mapreduce.job.application.attempt.id"] = str(1 + secrets.randbelow(2**31 - 1))
     if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
+        cores = str(parallelism(spark))
         defaults["spark.sql.shuffle.partitions"] = cores
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
         defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "32k"

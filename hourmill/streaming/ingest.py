@@ -9,6 +9,7 @@ from hourmill.operators.parsing import parse_lines
 from hourmill.plans.ingest import store_parsed
 from hourmill.plans.load import append_events, replace_hours
 from hourmill.plans.refresh import refresh_stale_days
+from hourmill.session import parallelism
 from hourmill.sources import archives
 from hourmill.sources.tables import Layout, Table
 from hourmill.sources.warehouse import BY_ARCHIVE_MONTH, Warehouse
@@ -27,7 +28,7 @@ HOUR_REVISIONS_LAYOUT = Layout(
 def _parsed_files(warehouse: Warehouse, root: str, files_per_batch: int) -> DataFrame:
     lines = archives.stream_raw_lines(warehouse.spark, root, files_per_batch)
     # A batch is often a single gzip file, which one task reads; all cores can still parse it.
-    return parse_lines(lines.repartition(warehouse.spark.sparkContext.defaultParallelism))
+    return parse_lines(lines.repartition(parallelism(warehouse.spark)))
 
 
 def _load_hours(warehouse: Warehouse, parsed: DataFrame, batch_id: int) -> None:
