@@ -59,7 +59,7 @@ class _Search:
         return (moved.agg(F.sum("gain")).first()[0] or 0.0) / self.n_links
 
     def merge(self, users: DataFrame, repos: DataFrame) -> DataFrame:
-        """The repositories' assignment after communities join their best partner, if larger."""
+        """The users' assignment after communities join their best partner, if larger."""
         weights = self.store(
             users.select("community", F.col("degree").alias("of_users"), F.lit(0).alias("of_repos"))
             .union(repos.select("community", F.lit(0), "degree"))
@@ -84,8 +84,8 @@ class _Search:
             .where("best.gain > 0 AND best.is_larger")
         )
         merged = F.coalesce("best.partner", "community").alias("community")
-        joined = repos.join(splittable(mergers), "community", "left")
-        return self.store(joined.select("repo_id", "degree", merged))
+        joined = users.join(splittable(mergers), "community", "left")
+        return self.store(joined.select("user_id", "degree", merged))
 
 
 def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -99,7 +99,7 @@ def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
         users = search.move("user_id", repos)
         reached, gained = search.modularity(users), None
         while gained is None or gained > min_gain:
-            next_repos = search.move("repo_id", search.move("user_id", search.merge(users, repos)))
+            next_repos = search.move("repo_id", search.merge(users, repos))
             next_users = search.move("user_id", next_repos)
             gained = search.modularity(next_users) - reached
             if gained > 0:

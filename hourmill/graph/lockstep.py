@@ -4,6 +4,7 @@ No two accounts are ever compared. A *wave* is a repository and a time slot in w
 accounts starred it. A *step* leads an account from one of its waves to its next, and so passes over
 stars given elsewhere as cover. Accounts that take the same step are connected through that step,
 which keeps the work in proportion to the number of stars, even for a ring of a million accounts.
+Slots are fixed, so the smallest rings can go unnoticed if their stars straddle the edges of slots.
 """
 
 from datetime import timedelta

@@ -7,6 +7,7 @@ hours. So a run that stopped anywhere is repaired by running it again.
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,9 +131,8 @@ def backfill(
         finished = earlier_runs.where("run_state = 'success'").select("archive_hour").distinct()
     loaded = ingest_log(warehouse).read().where("status = 'loaded'").select("archive_hour")
     open_hours = list_hours(wanted.join(finished.union(loaded), "archive_hour", "left_anti"))
-    for start in range(0, len(open_hours), hours_per_step):
-        step = open_hours[start : start + hours_per_step]
-        ingest_hours(warehouse, source, wanted.where(F.col("archive_hour").isin(step)))
+    for step in batched(open_hours, hours_per_step):
+        ingest_hours(warehouse, source, wanted.where(F.col("archive_hour").isin(*step)))
 
     last_status = F.max_by("status", F.struct(F.col("status") == "loaded", "logged_at"))
     statuses = ingest_log(warehouse).read().groupBy("archive_hour").agg(last_status.alias("logged"))

@@ -32,7 +32,8 @@ FACT_LAYOUT = Layout(
     sort_by=("event_type", "user_id", "event_id"),
     options={
         "parquet.bloom.filter.enabled#user_id": "true",
-        "parquet.bloom.filter.expected.ndv#user_id": "100000",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.candidates.number#user_id": "10",
     },
 )
 

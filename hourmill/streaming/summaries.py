@@ -107,7 +107,7 @@ def _close_due_days(
 
     is_late = is_due(event_day(), F.greatest(arrival, F.lit(before)))
     timely = count_keyed_events(batch.where(~is_late), EVENT_SUMMARY)
-    earlier = carried.where("clock IS NULL").select(timely.columns)
+    earlier = carried.where("aggregation_date IS NOT NULL").select(timely.columns)
     counts = add_up(timely.union(earlier), EVENT_SUMMARY)
     day = F.col("aggregation_date")
     closes = is_due(day, now) & ~is_due(day, before)

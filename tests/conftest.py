@@ -1,11 +1,13 @@
 """A shared local session, and fixtures built on it."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from hourmill import Warehouse, configure
+from tests.support import check_named_query
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     with pytest.MonkeyPatch.context() as launch:
         launch.chdir(home)
         session = (
-            SparkSession.builder.master("local[4]")
+            SparkSession.builder.master("local[8]")
             .config("spark.driver.memory", "4g")
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
@@ -68,3 +70,20 @@ def stop_once(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
         monkeypatch.setattr(owner, name, failing)
 
     return arrange
+
+
+@pytest.fixture(scope="module")
+def sql_checks(
+    request: pytest.FixtureRequest, spark: SparkSession, snapshot_folder: str
+) -> Iterator[dict[str, Future]]:
+    """The comparisons with SQL that a module's selected tests ask for, by query name.
+
+    On small tables a query mostly waits for Spark to schedule it, so several run at a time.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(3) as pool:
+        yield {
+            name: pool.submit(check_named_query, spark, name, snapshot_folder)
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)

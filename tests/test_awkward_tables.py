@@ -9,7 +9,7 @@ from datetime import timedelta
 import pytest
 
 from hourmill.operators.skew import ROWS_PER_SLICE_SETTING
-from tests.support import at, check_named_query, event, facts
+from tests.support import at, event, facts
 
 REPORTS = """
     active_users_rolling approx_heavy_hitters approx_similar_repos arrival_lateness
@@ -29,7 +29,7 @@ OFFSETS = [timedelta(minutes=30 * n, microseconds=off) for n in range(5) for off
 
 
 @pytest.fixture(scope="module")
-def awkward_folder(spark, tmp_path_factory):
+def snapshot_folder(spark, tmp_path_factory):
     rng = random.Random(7)
 
     def some_id(n_ordinary):
@@ -53,10 +53,11 @@ def awkward_folder(spark, tmp_path_factory):
     rows += rng.choices(rows, k=200) + [event(user_id="7", user_login="ci[bot]")]
     folder = tmp_path_factory.mktemp("awkward")
     facts(spark, rows).write.parquet(str(folder / "fact_events.parquet"))
-    return str(folder)
+    spark.conf.set(ROWS_PER_SLICE_SETTING, "8")
+    yield str(folder)
+    spark.conf.unset(ROWS_PER_SLICE_SETTING)
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_its_sql(spark, setting, awkward_folder, name):
-    setting(ROWS_PER_SLICE_SETTING, 8)
-    check_named_query(spark, name, awkward_folder)
+def test_report_matches_its_sql(sql_checks, name):
+    sql_checks[name].result()

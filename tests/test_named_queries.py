@@ -3,7 +3,7 @@
 import pytest
 
 from hourmill.named_queries import named_queries
-from tests.support import check_named_query, data_dir
+from tests.support import data_dir
 
 # These infer, estimate, search or learn; other tests hold them to known answers and held-out data.
 WITHOUT_SQL = {
@@ -16,6 +16,11 @@ WITHOUT_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def snapshot_folder():
+    return data_dir("sf0.01")
+
+
 @pytest.mark.parametrize("name", [name for name in named_queries() if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, name):
-    check_named_query(spark, name, data_dir("sf0.01"))
+def test_query_matches_its_sql(sql_checks, name):
+    sql_checks[name].result()
