@@ -43,20 +43,19 @@ class Journal:
 
     def open_entries(self) -> list[Entry]:
         """The entries that were announced and never closed."""
+        listed = filesystem.file_sizes(self.spark, f"{self.path}/entry_*")
+        closed = {path.removesuffix(".closed") for path in listed if path.endswith(".closed")}
         return [
             Entry(
                 json.loads(filesystem.read_text(self.spark, f"{folder}/note.json")),
                 f"{folder}/rows",
-                partial(filesystem.create_text, self.spark, f"{folder}/closed", ""),
+                partial(filesystem.create_text, self.spark, f"{folder}.closed", ""),
             )
-            for folder in sorted(self._folders_with("note.json") - self._folders_with("closed"))
+            for folder in sorted({path.removesuffix(".closed") for path in listed} - closed)
+            if filesystem.exists(self.spark, f"{folder}/note.json")
         ]
 
     def _add_note(self, folder: WorkFolder, note: dict) -> Entry:
         filesystem.create_text(self.spark, f"{folder.path}/note.json", json.dumps(note))
         # The note goes first, so that a stop while removing never leaves it beside half its rows.
         return Entry(note, f"{folder.path}/rows", partial(folder.remove, first="note.json"))
-
-    def _folders_with(self, file_name: str) -> set[str]:
-        files = filesystem.file_sizes(self.spark, f"{self.path}/*/{file_name}")
-        return {path.rpartition("/")[0] for path in files}

@@ -1,7 +1,9 @@
 """Streams fed in several deliveries, with a restart before each and a stop in the middle."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import partial
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -63,6 +65,23 @@ def test_raw_files_are_loaded_once(spark, warehouse, stop_once):
     assert warehouse.rejected_lines.read().count() == 1
 
 
+def test_a_running_stream_picks_up_files_that_land_later(spark, warehouse):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest.ingest_new_files, warehouse, every=timedelta(seconds=0.5))
+        while not (spark.streams.active or job.done()):
+            sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            archives.land_lines(lines(spark, {"2024-03-01T10": [event_line()]}), warehouse.raw_root)
+            # The first wait may end with a trigger that began before the file landed.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert warehouse.fact.read().count() == 1
+
+
 def test_the_highest_revision_wins_in_any_order(spark):
     warehouse = Warehouse.temporary(spark)
     for revision, expected in ((1, "1"), (10, "10"), (2, "10")):
