@@ -19,8 +19,9 @@ REQUIRED_SETTINGS = {
 }
 
 # Join without sorting where a side's partitions prove small, split skewed joins even where that
-# costs a shuffle, and keep streaming state off the heap.
+# costs a shuffle, hand texts to Python in small batches, and keep streaming state off the heap.
 DEFAULT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (

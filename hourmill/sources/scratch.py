@@ -29,7 +29,7 @@ def materialize(rows: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{(folder or scratch_folder(spark, 'rows')).path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

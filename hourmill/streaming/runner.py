@@ -22,19 +22,41 @@ from hourmill.sources.warehouse import Warehouse
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
 
-def run_stream(
-    warehouse: Warehouse,
-    name: str,
+def run_batches(
     stream: DataFrame,
-    handle: BatchHandler,
+    checkpoint: str,
+    on_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
     every: timedelta | None = None,
 ) -> None:
-    """Pass each micro-batch to ``handle``, resuming from the checkpoint called ``name``.
+    """Pass each micro-batch and its id to ``on_batch``, resuming from the folder ``checkpoint``.
 
     Without ``every``, this returns once the input at hand is done; with it, it keeps looking for
     more at that interval.
     """
+    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else None
+    query = (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .foreachBatch(on_batch)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def run_stream(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    handle: BatchHandler,
+    output_mode: str = "append",
+    every: timedelta | None = None,
+) -> None:
+    """``run_batches`` into a warehouse, resuming from its checkpoint called ``name``."""
     spark = warehouse.spark
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -48,18 +70,7 @@ def run_stream(
             finally:
                 spark.catalog.dropGlobalTempView(view)
 
-    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else None
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.checkpoint_path(name))
-        .trigger(**(trigger or {"availableNow": True}))
-        .foreachBatch(on_batch)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    run_batches(stream, warehouse.checkpoint_path(name), on_batch, output_mode, every)
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:

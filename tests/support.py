@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.named_queries import named_queries
 from hourmill.schemas import CLEAN_DDL, FACT_COLUMNS, FACT_DDL, LINES_DDL
-from hourmill.sources.snapshot import TABLE_SCHEMAS
 
 
 def data_dir(scale: str) -> str:
@@ -96,11 +95,9 @@ def values_of(result: DataFrame, column: str) -> list:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a snapshot folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
