@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourmill.functions.lambdas import let
 from hourmill.llm.frames import id_and_text
-from hourmill.llm.spans import let, running
+from hourmill.llm.spans import running
 
 CHARS_BEFORE, CHARS_AFTER = 40, 20
 CONTEXT_STEP = 0.35

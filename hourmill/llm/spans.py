@@ -8,12 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCAN_BLOCK = 256
-
+from hourmill.functions.lambdas import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``, which Spark does not do in lambdas."""
-    return F.transform(F.array(value), body)[0]
+_SCAN_BLOCK = 256
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
