@@ -256,6 +256,24 @@ FROM opened ASOF LEFT JOIN closed
     ON opened.repo_id = closed.repo_id AND opened.pr_number = closed.pr_number
     AND opened_at <= closed_at"""
 
+ISSUE_RESPONSE_TIMES = f"""
+WITH actions AS (
+    SELECT {sql.integer_at("repo.id")} AS repo_id,
+        {sql.integer_at("payload.issue.number")} AS issue_number, {sql.CREATED_AT} AS moment,
+        (doc->>'type') || ' ' || (doc->>'$.payload.action') AS action
+    FROM (SELECT {sql.DOCUMENT} AS doc FROM issue_lines)),
+since_opening AS (
+    SELECT *, min(moment) FILTER (action = 'IssuesEvent opened')
+        OVER (PARTITION BY repo_id, issue_number) AS opened_at
+    FROM actions WHERE repo_id IS NOT NULL AND issue_number IS NOT NULL
+    QUALIFY moment >= opened_at)
+SELECT repo_id, issue_number, opened_at,
+    min(moment) FILTER (action = 'IssueCommentEvent created') AS first_comment_at,
+    min(moment) FILTER (action = 'IssuesEvent closed') AS closed_at,
+    (epoch_us(first_comment_at) - epoch_us(opened_at)) // 1000000 AS seconds_to_comment,
+    (epoch_us(closed_at) - epoch_us(opened_at)) // 1000000 AS seconds_to_close
+FROM since_opening GROUP BY repo_id, issue_number, opened_at"""
+
 APPROX_HEAVY_HITTERS = """
 WITH ids AS (
     SELECT 'user' AS key_type, user_id AS key_id FROM fact_events

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from hourmill.functions.events import all_present, latest
 from hourmill.operators.ordering import in_sequence
+from hourmill.sources.merging import MergingTable, merging_layout
 from hourmill.sources.scratch import materialize
-from hourmill.sources.tables import Table, sharded_layout
 from hourmill.sources.warehouse import Warehouse
 
 # A name or address is stored with the time it was seen, so that a late row cannot replace it.
-DIRECTORY_LAYOUT = sharded_layout(
+DIRECTORY_LAYOUT = merging_layout(
     "repo_id string, name struct<seen_at: timestamp, value: string>,"
     " url struct<seen_at: timestamp, value: string>,"
     " first_seen_at timestamp, last_seen_at timestamp",
@@ -18,8 +18,9 @@ DIRECTORY_LAYOUT = sharded_layout(
 )
 
 
-def _directory(warehouse: Warehouse) -> Table:
-    return warehouse.table("repo_directory", DIRECTORY_LAYOUT)
+def _directory(warehouse: Warehouse) -> MergingTable:
+    merges = {"name": F.max, "url": F.max, "first_seen_at": F.min, "last_seen_at": F.max}
+    return MergingTable(warehouse.table("repo_directory", DIRECTORY_LAYOUT), merges)
 
 
 def merge_into_directory(warehouse: Warehouse, events: DataFrame) -> None:
@@ -34,8 +35,7 @@ def merge_into_directory(warehouse: Warehouse, events: DataFrame) -> None:
             F.max("event_created_at").alias("last_seen_at"),
         )
     )
-    keep_newest = dict.fromkeys(("name", "url", "last_seen_at"), F.greatest)
-    _directory(warehouse).upsert(entries, combine={**keep_newest, "first_seen_at": F.least})
+    _directory(warehouse).upsert(entries)
 
 
 def read_directory(warehouse: Warehouse) -> DataFrame:

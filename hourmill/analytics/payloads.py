@@ -1,13 +1,21 @@
 """Tables derived from the event payloads, which only the raw layer keeps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions.events import FORK, PULL_REQUEST, PUSH, all_present
+from hourmill.functions.events import (
+    FORK,
+    ISSUE,
+    ISSUE_COMMENT,
+    PULL_REQUEST,
+    PUSH,
+    all_present,
+    is_type,
+)
 from hourmill.functions.json_fields import text_at
 from hourmill.functions.times import is_among_hours
 from hourmill.operators.hours import list_hours
-from hourmill.operators.parsing import events_of_type
+from hourmill.operators.parsing import events_of_type, events_of_types
 from hourmill.operators.skew import salted_join
 from hourmill.schemas import EventField
 from hourmill.sources.scratch import materialize
@@ -50,6 +58,10 @@ def store_commits(warehouse: Warehouse, lines: DataFrame) -> Table:
     return table
 
 
+def _seconds_after_opening(moment: str) -> Column:
+    return F.expr(f"(unix_micros({moment}) - unix_micros(opened_at)) div 1000000")
+
+
 def pull_request_outcomes(lines: DataFrame) -> DataFrame:
     """Each pull request from its opening to the first closing after it: open, merged or closed."""
     moment = F.col("happened_at")
@@ -78,13 +90,45 @@ def pull_request_outcomes(lines: DataFrame) -> DataFrame:
         .agg(F.min(moment).alias("closed_at"), F.min_by("merged", moment).alias("merged"))
     )
     outcome = F.when(F.col("closed_at").isNull(), "open").when(F.col("merged"), "merged")
-    seconds_open = F.expr("(unix_micros(closed_at) - unix_micros(opened_at)) div 1000000")
     return opened.join(closed, request, "left").select(
         *request,
         "opened_at",
         "closed_at",
         outcome.otherwise("closed").alias("outcome"),
-        seconds_open.alias("seconds_open"),
+        _seconds_after_opening("closed_at").alias("seconds_open"),
+    )
+
+
+def issue_response_times(lines: DataFrame) -> DataFrame:
+    """Each issue from its first opening to the first comment and the first closing from then on."""
+    moment = F.col("happened_at")
+    issue = ["repo_id", "issue_number"]
+    is_milestone = is_type(ISSUE) & F.col("action").isin("opened", "closed")
+    is_comment = is_type(ISSUE_COMMENT) & (F.col("action") == "created")
+    actions = materialize(
+        events_of_types(
+            lines,
+            [ISSUE, ISSUE_COMMENT],
+            REPO_ID,
+            EventField("issue_number", "payload.issue.number", "bigint"),
+            EventField("action", "payload.action"),
+            EventField("happened_at", "created_at", "timestamp"),
+        )
+        .where((is_milestone | is_comment) & all_present(*issue, "happened_at"))
+        .select(*issue, "action", moment)
+    )
+
+    def first(action: str) -> Column:
+        return F.min(F.when(F.col("action") == action, moment))
+
+    opened = actions.where("action = 'opened'").groupBy(issue).agg(F.min(moment).alias("opened_at"))
+    return (
+        salted_join(actions, opened, issue, ["happened_at"])
+        .where(moment >= F.col("opened_at"))
+        .groupBy(*issue, "opened_at")
+        .agg(first("created").alias("first_comment_at"), first("closed").alias("closed_at"))
+        .withColumn("seconds_to_comment", _seconds_after_opening("first_comment_at"))
+        .withColumn("seconds_to_close", _seconds_after_opening("closed_at"))
     )
 
 

@@ -6,6 +6,7 @@ from hourmill.analytics import names, payloads, repos, sketches, users
 from hourmill.functions.times import DAY, DayRange
 from hourmill.operators import set_joins
 from hourmill.operators.activity import stars, user_repo_links, without_service_accounts
+from hourmill.operators.skew import use_all_cores
 from hourmill.schemas import REPO_SUMMARY, USER_SUMMARY
 from hourmill.sources.snapshot import REPORTING_DAYS, Snapshot
 from hourmill.sources.warehouse import Warehouse
@@ -135,6 +136,12 @@ def pull_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.pull_request_outcomes(Snapshot(spark, data_dir).lines)
 
 
+def issue_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each issue in the raw payloads, from opening to first comment and to first closing."""
+    lines = use_all_cores(Snapshot(spark, data_dir).table("issue_lines"))
+    return payloads.issue_response_times(lines)
+
+
 def approx_distinct_actives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and repositories per day, week and month, from stored digests."""
     events = Snapshot(spark, data_dir).fact

@@ -11,21 +11,20 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from hourmill.functions.times import DAY, HOUR, DayRange, is_among_hours, utc_hour
+from hourmill.functions.times import DAY, HOUR, DayRange, as_utc, is_among_hours, utc_hour
 from hourmill.named_queries import named_queries
 from hourmill.operators.hours import hours_between, list_hours
-from hourmill.plans import ingest, publish, refresh
+from hourmill.plans import erasure, ingest, publish, refresh
+from hourmill.plans.schedule import PUBLICATION_DELAY
 from hourmill.plans.sql import SqlSession
 from hourmill.quality.raw_layer import find_damaged_hours, hours_to_refetch
 from hourmill.session import build_session
 from hourmill.sources.archives import ArchiveSource
 from hourmill.sources.database import URL_SETTING, Database
+from hourmill.sources.tables import TARGET_FILE_BYTES
 from hourmill.sources.warehouse import Warehouse
 from hourmill.streaming.ingest import ingest_new_files
 
-# An hour is published some time after it ends, so the newest safe one began two hours ago.
-PUBLICATION_DELAY = 2 * HOUR
-
 Options = argparse.Namespace
 
 
@@ -41,13 +40,13 @@ def _warehouse(options: Options) -> Warehouse:
 
 
 def _hours(options: Options) -> tuple[datetime, datetime]:
-    this_hour = datetime.now(UTC).replace(minute=0, second=0, microsecond=0)
+    this_hour = options.now.replace(minute=0, second=0, microsecond=0)
     first = options.first or options.last or this_hour - PUBLICATION_DELAY
     return first, options.last or first
 
 
 def _days(options: Options) -> DayRange:
-    start = options.start or (options.end or datetime.now(UTC).date()) - DAY
+    start = options.start or (options.end or options.now.date()) - DAY
     return DayRange(start, options.end or start + DAY)
 
 
@@ -99,13 +98,17 @@ def _stream(options: Options) -> bool:
 
 
 def _refresh(options: Options) -> bool:
-    """Recount whole days and upsert the summaries."""
-    policy = refresh.NullKeys(options.null_keys)
-    return not refresh.refresh_days(_warehouse(options), _days(options), null_keys=policy)
+    """Recount the given days, or else every changed day that is due, and upsert the summaries."""
+    warehouse = _warehouse(options)
+    if options.start or options.end:
+        policy = refresh.NullKeys(options.null_keys)
+        return not refresh.refresh_days(warehouse, _days(options), null_keys=policy)
+    print("refreshed:", *refresh.refresh_due_days(warehouse, options.now, options.wait * HOUR))
+    return True
 
 
 def _refresh_stale(options: Options) -> bool:
-    """Recount the days that loads have changed since this last ran."""
+    """Recount every day that loads have changed, without waiting for it to end."""
     print("refreshed:", *refresh.refresh_stale_days(_warehouse(options)))
     return True
 
@@ -119,10 +122,20 @@ def _catch_up(options: Options) -> bool:
 
 def _compact(options: Options) -> bool:
     """Merge the small files that the hourly loads of some days left in the fact table."""
-    _warehouse(options).fact.compact(_days(options).holds_day("archive_date"))
+    scope = _days(options).holds_day("archive_date")
+    report = _warehouse(options).fact.compact(scope, options.target_bytes)
+    print(f"files: {report.files_before} -> {report.files_after}")
+    print(f"rows: {report.rows_before} -> {report.rows_after}")
     return True
 
 
+def _erase(options: Options) -> bool:
+    """Remove the listed accounts from every layer, and report what was removed."""
+    warehouse = _warehouse(options)
+    accounts = warehouse.spark.read.parquet(options.accounts)
+    return _deliver(erasure.erase_accounts(warehouse, accounts), options)
+
+
 def _database(warehouse: Warehouse) -> Database:
     return Database(warehouse.spark, warehouse.spark.conf.get(URL_SETTING))
 
@@ -132,16 +145,18 @@ def _publish_events(options: Options) -> bool:
     warehouse = _warehouse(options)
     hours = list_hours(hours_between(warehouse.spark, *_hours(options)))
     target = publish.event_table(_database(warehouse), warehouse.fact_name)
-    publish.publish_events(warehouse, warehouse.clean.read().where(is_among_hours(hours)), target)
+    clean = warehouse.clean.read_settled().where(is_among_hours(hours))
+    publish.publish_events(warehouse, clean, target)
     return True
 
 
 def _publish(options: Options) -> bool:
     """Recount whole days into the summary tables of a relational database."""
     warehouse = _warehouse(options)
+    fact = warehouse.fact.read_settled()
     for summary in warehouse.summaries:
         target = publish.summary_table(_database(warehouse), summary)
-        publish.publish_summary(warehouse, warehouse.fact.read(), summary, _days(options), target)
+        publish.publish_summary(warehouse, fact, summary, _days(options), target)
     return True
 
 
@@ -164,8 +179,12 @@ def _list(options: Options) -> bool:
     return True
 
 
+def _moment(text: str) -> datetime:
+    return as_utc(datetime.fromisoformat(text))
+
+
 def _hour(text: str) -> datetime:
-    return utc_hour(datetime.fromisoformat(text))
+    return utc_hour(_moment(text))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -176,6 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
     place.add_argument("--fact-name", default="fact_events", help="the name of the fact table")
     place.add_argument("--raw-root", help="the raw layer, if not under the root")
     place.add_argument("--clean-root", help="the clean layer, if not under the root")
+    place.add_argument("--now", type=_moment, default=datetime.now(UTC), help="the time of the run")
     source.add_argument("--source", required=True, help="where YYYY-MM-DD-H.json.gz are published")
     hours.add_argument("--first", type=_hour, help="the first UTC hour (default: two hours ago)")
     hours.add_argument("--last", type=_hour, help="the last hour, included (default: the first)")
@@ -200,14 +220,24 @@ def build_parser() -> argparse.ArgumentParser:
     command("stream", _stream, place).add_argument(
         "--every", type=float, metavar="SECONDS", help="keep running, and look for files this often"
     )
-    command("refresh", _refresh, place, days).add_argument(
+    recount = command("refresh", _refresh, place, days)
+    recount.add_argument(
         "--null-keys",
         choices=[policy.value for policy in refresh.NullKeys],
         default=refresh.NullKeys.REFUSE_DAY.value,
+        help="what a null key does to a given day; on due days its event is set aside",
+    )
+    recount.add_argument(
+        "--wait", type=float, default=24, metavar="HOURS", help="when a day is due, after its end"
     )
     command("refresh-stale", _refresh_stale, place)
     command("catch-up", _catch_up, place, days)
-    command("compact", _compact, place, days)
+    command("compact", _compact, place, days).add_argument(
+        "--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim for"
+    )
+    command("erase", _erase, place, result).add_argument(
+        "accounts", help="a Parquet table with the column user_id"
+    )
     command("publish-events", _publish_events, place, hours)
     command("publish", _publish, place, days)
     sql = command("sql", _sql, place, result)

@@ -52,12 +52,16 @@ def integer_at(path: str) -> str:
     )
 
 
+def boolean_at(path: str) -> str:
+    """The boolean at a path of ``doc``, else null."""
+    return f"CASE WHEN json_type(doc, '$.{path}') = 'BOOLEAN' THEN (doc->>'$.{path}') = 'true' END"
+
+
 def cleaned(lines: str, more_columns: str = "") -> str:
     """The clean events of a relation of lines."""
     return f"""
     SELECT doc->>'id' AS event_id, doc->>'type' AS event_type, {CREATED_AT} AS event_created_at,
-        CASE WHEN json_type(doc, '$.public') = 'BOOLEAN' THEN (doc->>'public') = 'true' END
-            AS is_public,
+        {boolean_at("public")} AS is_public,
         {integer_at("actor.id")} AS user_id, doc->>'$.actor.login' AS user_login,
         doc->>'$.actor.display_login' AS user_display_login,
         {integer_at("repo.id")} AS repo_id, doc->>'$.repo.name' AS repo_name,

@@ -12,6 +12,8 @@ PUSH = "PushEvent"
 PULL_REQUEST = "PullRequestEvent"
 STAR = "WatchEvent"
 FORK = "ForkEvent"
+ISSUE = "IssuesEvent"
+ISSUE_COMMENT = "IssueCommentEvent"
 
 SERVICE_ACCOUNT_SUFFIX = "[bot]"
 

@@ -1,21 +1,32 @@
 """Strict reading of JSON lines with Spark's own parsers.
 
 Those parsers stop after the first value and ignore whatever follows it. A line is therefore parsed
-as the first element of an array, and counts as an object only if the next element is the mark that
-was put after it.
+as the first element of an array, and counts as an object only if the one other element is the mark
+that was put after it. The mark is drawn anew in each application, so no line can forge it.
+
+The parsers also have limits that no setting lifts: 1,000 levels of nesting, 1,000 digits in a
+number, 50,000 characters in a name and 20 million in a text. A line beyond them counts as no
+object.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARK = "end_5f0c2b7e"
+from hourmill.functions.lambdas import let
+
+_MARK = f"end_{secrets.token_hex(8)}"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "trouble",
 }
+_NESTED_VALUES = "array<struct<steps: array<string>, json_type: string, scalar: variant>>"
+# An expression has no loop that ends early. Two nested loops of this length pass the parsers' depth
+# limit, and a shallow document skips most of their turns.
+_LEVELS_AT_ONCE = 32
 
 
 def is_blank(line: Column) -> Column:
@@ -30,13 +41,12 @@ def _opens_object(line: Column) -> Column:
 def json_object(line: Column) -> Column:
     """The whole line as a variant if it is exactly one JSON object, else null."""
     framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_MARK}"]')))
-    return F.transform(
-        F.array(F.when(_opens_object(line), framed)),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _MARK,
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
-    )[0]
+
+    def unframe(frame: Column) -> Column:
+        ends_at_mark = F.try_variant_get(frame, "$[1]", "string") == _MARK
+        return F.when(ends_at_mark, F.try_variant_get(frame, "$[0]", "variant"))
+
+    return let(F.when(_opens_object(line), framed), unframe)
 
 
 def _struct_type(types_by_path: Mapping[str, str]) -> str:
@@ -64,9 +74,75 @@ def json_record(line: Column, types_by_path: Mapping[str, str]) -> Column:
         is_sound = frame["trouble"].isNull() | json_object(line).isNotNull()
         return F.when(ends_at_mark & is_sound, F.get(frame[_MARK], 0))
 
-    return F.transform(F.array(F.when(_opens_object(line), parsed)), unframe)[0]
+    return let(F.when(_opens_object(line), parsed), unframe)
 
 
 def text_at(value: Column, path: str) -> Column:
     """The string at ``path`` of a variant, or the JSON text of a value of another kind."""
     return F.try_variant_get(value, f"$.{path}", "string")
+
+
+def members_of(value: Column) -> Column:
+    """The members of a variant by name, or null if it is no object."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def elements_of(value: Column) -> Column:
+    """The elements of a variant, or null if it is no array."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def _scalar_type(value: Column) -> Column:
+    names = {"STRING": "string", "BIGINT": "integer", "BOOLEAN": "boolean", "VOID": "null"}
+    by_sql_type = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
+    return F.coalesce(by_sql_type[F.schema_of_variant(value)], F.lit("float"))
+
+
+def nested_values(document: Column) -> Column:
+    """Every value inside a variant, at any depth: its ``steps``, ``json_type`` and ``scalar``.
+
+    A step is ``.name`` for a member and ``[]`` for an element. ``scalar`` is null for an object or
+    array. A number is an integer if it is written as one and fits 64 bits, and else a float.
+    """
+
+    def node(steps: Column, value: Column) -> Column:
+        return F.struct(steps.alias("steps"), value.alias("value"))
+
+    def unfold(parent: Column) -> Column:
+        def child(step: Column, value: Column) -> Column:
+            return node(F.concat(parent["steps"], F.array(step)), value)
+
+        def member(entry: Column) -> Column:
+            return child(F.concat(F.lit("."), entry["key"]), entry["value"])
+
+        members = F.transform(F.map_entries(members_of(parent["value"])), member)
+        elements = F.transform(elements_of(parent["value"]), lambda each: child(F.lit("[]"), each))
+        return F.struct(parent.alias("node"), members.alias("members"), elements.alias("elements"))
+
+    def describe(unfolded: Column) -> Column:
+        value = unfolded["node"]["value"]
+        container = F.when(unfolded["members"].isNotNull(), "object")
+        container = container.when(unfolded["elements"].isNotNull(), "array")
+        return F.struct(
+            unfolded["node"]["steps"].alias("steps"),
+            F.coalesce(container, _scalar_type(value)).alias("json_type"),
+            F.when(container.isNull(), value).alias("scalar"),
+        )
+
+    def descend(walk: Column, _: Column) -> Column:
+        def advance(level: Column) -> Column:
+            children = F.array_compact(F.concat(level["members"], level["elements"]))
+            found = F.concat(walk["found"], F.transform(level, describe))
+            return F.struct(F.flatten(children).alias("pending"), found.alias("found"))
+
+        onward = let(F.transform(walk["pending"], unfold), advance)
+        return F.when(F.size(walk["pending"]) > 0, onward).otherwise(walk)
+
+    def descend_far(walk: Column, _: Column) -> Column:
+        onward = F.aggregate(F.array_repeat(F.lit(0), _LEVELS_AT_ONCE), walk, descend)
+        return F.when(F.size(walk["pending"]) > 0, onward).otherwise(walk)
+
+    root = node(F.array().cast("array<string>"), document)
+    start = F.struct(F.array(root).alias("pending"), F.array().cast(_NESTED_VALUES).alias("found"))
+    walk = F.aggregate(F.array_repeat(F.lit(0), _LEVELS_AT_ONCE), start, descend_far)
+    return F.filter(walk["found"], lambda value: F.size(value["steps"]) > 0)

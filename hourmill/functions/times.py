@@ -59,9 +59,14 @@ class DayRange:
         return (F.col(column) >= self.start) & (F.col(column) < self.end)
 
 
+def as_utc(moment: datetime) -> datetime:
+    """``moment`` in UTC; no zone means UTC."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def utc_hour(moment: datetime) -> datetime:
-    """Check that ``moment`` is a whole hour and return it in UTC; no zone means UTC."""
-    hour = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+    """Check that ``moment`` is a whole hour and return it in UTC."""
+    hour = as_utc(moment)
     if hour.minute or hour.second or hour.microsecond:
         raise ValueError(f"{moment} is not a whole UTC hour")
     return hour

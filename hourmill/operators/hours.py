@@ -7,6 +7,7 @@ as plain lists and turn them into literal filters that prune partitions.
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,12 @@ def list_hours(rows: DataFrame) -> list[datetime]:
     return sorted(datetime.fromtimestamp(row[0], UTC) for row in seconds.collect())
 
 
+def as_frame(spark: SparkSession, hours: Iterable[datetime]) -> DataFrame:
+    """One ``archive_hour`` row for each of ``hours``: the reverse of ``list_hours``."""
+    column = pa.array(map(utc_hour, hours), pa.timestamp("us", "UTC"))
+    return spark.createDataFrame(pa.table({"archive_hour": column}))
+
+
 def list_days(rows: DataFrame, day: Column) -> list[str]:
     """The distinct non-null values of ``day`` as ISO text, which holds any year Spark does."""
     days = rows.select(day.alias("day")).where("day IS NOT NULL").distinct()

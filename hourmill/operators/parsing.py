@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourmill.functions.events import is_type
+from hourmill.functions.events import any_of, is_type
 from hourmill.functions.json_fields import is_blank, json_object, json_record
 from hourmill.functions.times import iso_timestamp
 from hourmill.schemas import EVENT_FIELDS, EventField
@@ -46,15 +46,19 @@ def parse_lines(lines: DataFrame, fields: Sequence[EventField] = EVENT_FIELDS) -
     )
 
 
-def events_of_type(lines: DataFrame, event_type: str, *fields: EventField) -> DataFrame:
-    """The events of one type among raw lines, with one column per field.
+def events_of_types(lines: DataFrame, event_types: Sequence[str], *fields: EventField) -> DataFrame:
+    """The events of some types among raw lines, with ``event_type`` and one column per field.
 
-    Lines that spell the type neither plainly nor, possibly, with escapes are not even parsed.
+    Lines that spell no such type, plainly or possibly with escapes, are not even parsed.
     """
-    text = F.col("line_text")
-    candidates = lines.where(text.contains(event_type) | text.contains("\\u00"))
+    candidates = lines.where(any_of(map(F.col("line_text").contains, [*event_types, "\\u00"])))
     parsed = parse_lines(candidates, (EventField("event_type", "type"), *fields))
-    return events_of(parsed).where(is_type(event_type)).drop("event_type")
+    return events_of(parsed).where(is_type(*event_types))
+
+
+def events_of_type(lines: DataFrame, event_type: str, *fields: EventField) -> DataFrame:
+    """The events of one type among raw lines, with one column per field."""
+    return events_of_types(lines, [event_type], *fields).drop("event_type")
 
 
 def events_of(parsed: DataFrame) -> DataFrame:
@@ -68,17 +72,6 @@ def rejects_of(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") == REJECTED).select(columns)
 
 
-def nest_events(events: DataFrame) -> DataFrame:
-    """Events as typed records in the archive's own shape, with ``actor`` and ``repo`` structs."""
-    members: dict[str, list[Column]] = {}
-    for field in EVENT_FIELDS:
-        parent, _, name = field.path.rpartition(".")
-        members.setdefault(parent, []).append(F.col(field.column).alias(name))
-    top_level = members.pop("")
-    structs = [F.struct(*columns).alias(parent) for parent, columns in members.items()]
-    return events.select(*top_level, *structs, "archive_hour")
-
-
 def to_fact_types(clean: DataFrame) -> DataFrame:
     """Convert clean events to the column types of the fact table."""
     return clean.withColumns({f.column: F.col(f.column).cast(f.fact_type) for f in EVENT_FIELDS})

@@ -1,6 +1,6 @@
 """Daily event counts by type, by repository and by user."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,22 +9,43 @@ from pyspark.sql import functions as F
 from hourmill.functions.events import all_present, any_of, event_day, is_private, is_public
 from hourmill.schemas import EVENT_SUMMARY, Summary
 
+STACKED_KEY = ("summary", "aggregation_date", "key_value", "key_name")
 
-def count_events(events: DataFrame, summary: Summary) -> DataFrame:
-    """Count events per UTC day and key, in 64 bits. Repeats count, and null is a key like others.
 
-    Tasks count their own rows first, so a busy account or repository costs the shuffle one row
-    per task and day.
-    """
+def _counts(names: Iterable[str]) -> list[Column]:
     counts = {
         "total_events": F.count("*"),
         "total_public_events": F.count_if(is_public()),
         "total_private_events": F.count_if(is_private()),
     }
-    return (
-        events.where(all_present("event_created_at"))
-        .groupBy(event_day().alias("aggregation_date"), *summary.group_by)
-        .agg(*(counts[name].alias(name) for name in summary.counts))
+    return [counts[name].alias(name) for name in dict.fromkeys(names)]
+
+
+def _dated(events: DataFrame) -> DataFrame:
+    return events.where(all_present("event_created_at")).withColumn("aggregation_date", event_day())
+
+
+def count_events(events: DataFrame, summary: Summary) -> DataFrame:
+    """Count events per UTC day and key, in 64 bits. Repeats count, and null is a key like others.
+
+    Tasks count their own rows first, so a busy account or repository costs the shuffle one row
+    per task and day.
+    """
+    return _dated(events).groupBy(*summary.key).agg(*_counts(summary.counts))
+
+
+def count_for_all(events: DataFrame, summaries: Collection[Summary]) -> DataFrame:
+    """The ``count_events`` of several summaries from one scan, told apart by ``summary``."""
+    columns = list(dict.fromkeys(column for summary in summaries for column in summary.key))
+
+    def name_if_grouped(summary: Summary) -> Column:
+        left_out = "".join("0" if column in summary.key else "1" for column in columns)
+        return F.when(F.grouping_id() == int(left_out, 2), summary.name)
+
+    grouped = _dated(events).groupingSets([summary.key for summary in summaries], *columns)
+    return grouped.agg(
+        F.coalesce(*map(name_if_grouped, summaries)).alias("summary"),
+        *_counts(name for summary in summaries for name in summary.counts),
     )
 
 

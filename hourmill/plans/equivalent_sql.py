@@ -157,3 +157,48 @@ days (layer, day, n_records) AS (
     FROM ({sql.STORED_SUMMARIES}) GROUP BY ALL)
 SELECT *, (day - lag(day) OVER (PARTITION BY layer ORDER BY day) - 1)::INT AS days_skipped
 FROM days"""
+
+FACT_COMPACTION = f"WITH {sql.FACTS} FROM facts"
+
+RAW_TYPED_TABLE = f"""
+WITH {sql.DOCUMENTS}
+SELECT line_id, {sql.CREATED_AT} AS created_at, {sql.boolean_at("public")} AS is_public,
+    {sql.integer_at("actor.id")} AS actor_id, doc->>'$.repo.name' AS repo_name,
+    {sql.integer_at("org.id")} AS org_id,
+    CASE WHEN json_type(doc, '$.payload.commits') = 'ARRAY'
+        THEN json_array_length(doc, '$.payload.commits')::INT END AS n_commits,
+    doc->>'$.payload.commits[0].author.name' AS first_author,
+    {sql.boolean_at("payload.pull_request.merged")} AS pr_merged,
+    CASE WHEN json_type(doc, '$.origin.weight') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN (doc->>'$.origin.weight')::DOUBLE END AS origin_weight
+FROM parsed WHERE doc IS NOT NULL"""
+
+ACCOUNT_ERASURE = f"""
+WITH {sql.DOCUMENTS}, {sql.WAITING}, {sql.FACTS},
+stored (layer, data_date, user_id) AS (
+    SELECT 'raw', archive_hour::DATE, ({sql.integer_at("actor.id")})::VARCHAR FROM parsed
+    UNION ALL SELECT 'clean', archive_hour::DATE, user_id FROM waiting
+    UNION ALL SELECT 'fact', archive_hour::DATE, user_id FROM facts
+    UNION ALL SELECT 'user_summary', aggregation_date, user_id FROM stored_user_summary)
+SELECT layer, data_date, count(*) FILTER (is_automated) AS n_removed,
+    count(*) FILTER (is_automated IS NOT TRUE) AS n_kept
+FROM stored LEFT JOIN account_labels USING (user_id) GROUP BY ALL"""
+
+
+def _scheduled_run(previous_run: str, run: str) -> str:
+    def is_countable(run_day: str) -> str:
+        return f"""(archive_hour <= TIMESTAMP '{run_day}' - INTERVAL 2 HOUR
+            AND event_created_at < TIMESTAMP '{run_day}' - INTERVAL 24 HOUR)"""
+
+    due = f"""(FROM facts WHERE {is_countable(run)} AND event_created_at::DATE IN (
+        SELECT event_created_at::DATE FROM facts
+        WHERE {is_countable(run)} AND NOT {is_countable(previous_run)}))"""
+    counts = sql.stacked({summary: sql.counted(summary, due) for summary in SUMMARIES})
+    return f"SELECT TIMESTAMP '{run}' AS run_at, * FROM ({counts})"
+
+
+SCHEDULED_SUMMARY_RUNS = f"""
+WITH {sql.FACTS}
+{_scheduled_run("1900-01-01", "2024-03-09")}
+UNION ALL {_scheduled_run("2024-03-09", "2024-03-10")}
+UNION ALL {_scheduled_run("2024-03-10", "2024-03-12")}"""

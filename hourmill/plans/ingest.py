@@ -4,7 +4,7 @@ Any number of hours go through each step together, and every step replaces what
 hours. So a run that stopped anywhere is repaired by running it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hourmill.functions.times import is_among_hours, utc_hour
 from hourmill.operators import parsing
-from hourmill.operators.hours import hours_between, list_hours, newest_revisions
+from hourmill.operators.hours import as_frame, hours_between, list_hours, newest_revisions
+from hourmill.operators.records import typed_records
 from hourmill.plans.load import replace_hours
 from hourmill.plans.refresh import refresh_stale_days
 from hourmill.schemas import FACT_COLUMNS
@@ -37,45 +38,53 @@ def ingest_log(warehouse: Warehouse) -> Table:
     return warehouse.table("ingest_log", INGEST_LOG_LAYOUT)
 
 
+def loaded_hours(warehouse: Warehouse) -> DataFrame:
+    """The ``archive_hour`` of every attempt that the ingest log has as loaded."""
+    return ingest_log(warehouse).read_settled().where("status = 'loaded'").select("archive_hour")
+
+
 def scan_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Quarantine the bad ones among raw ``lines`` and return the others as nested records."""
-    parsed = parsing.parse_lines(lines)
-    hours = is_among_hours(list_hours(lines))
-    warehouse.rejected_lines.replace_partitions(hours, parsing.rejects_of(parsed))
-    return parsing.nest_events(parsing.events_of(parsed))
-
-
-def store_parsed(warehouse: Warehouse, parsed: DataFrame, hours: Sequence[datetime]) -> DataFrame:
-    """Replace ``hours`` in the clean layer and its quarantine; return their stored events."""
-    scope = is_among_hours(hours)
-    run_together(
-        warehouse.spark,
-        partial(warehouse.clean.replace_partitions, scope, parsing.events_of(parsed)),
-        partial(warehouse.rejected_lines.replace_partitions, scope, parsing.rejects_of(parsed)),
-    )
-    return warehouse.clean.read().where(scope).select(*FACT_COLUMNS)
+    rejects = parsing.rejects_of(parsing.parse_lines(lines))
+    warehouse.rejected_lines.replace_partitions(is_among_hours(list_hours(lines)), rejects)
+    return typed_records(lines)
 
 
 def clean_lines(
-    warehouse: Warehouse, lines: DataFrame, hours: Sequence[datetime] | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    hours: Sequence[datetime] | None = None,
+    grouped: bool = False,
 ) -> DataFrame:
     """Clean the raw ``lines`` of whole hours, and return their events from the clean layer.
 
-    The hours at hand stay open to SQL as the views ``raw`` and ``clean`` until the next call.
+    Lines that come ``grouped`` by hour are written without a shuffle. The hours at hand stay open
+    to SQL until the next call, as the views ``raw``, of nested records, and ``clean``.
     """
-    hours = list_hours(lines) if hours is None else hours
+    scope = is_among_hours(list_hours(lines) if hours is None else hours)
     with persisted(parsing.parse_lines(lines)) as parsed:
-        clean = store_parsed(warehouse, parsed, hours)
-    parsing.with_document(lines).createOrReplaceTempView("raw")
+        run_together(
+            warehouse.spark,
+            partial(warehouse.clean.replace_partitions, scope, parsing.events_of(parsed), grouped),
+            partial(warehouse.rejected_lines.replace_partitions, scope, parsing.rejects_of(parsed)),
+            lambda: typed_records(lines).createOrReplaceTempView("raw"),
+        )
+    clean = warehouse.clean.read().where(scope).select(*FACT_COLUMNS)
     clean.createOrReplaceTempView("clean")
     return clean
 
 
+def load_files(warehouse: Warehouse, sizes: Mapping[str, int], hours: Sequence[datetime]) -> None:
+    """Take the raw files of ``hours``, given with their sizes, as far as the fact table."""
+    if hours:
+        lines = archives.read_lines(warehouse.spark, sizes)
+        grouped = not archives.is_uneven(warehouse.spark, sizes)
+        replace_hours(warehouse, clean_lines(warehouse, lines, hours, grouped), hours)
+
+
 def load_landed_hours(warehouse: Warehouse, hours: Sequence[datetime]) -> None:
     """Take ``hours`` from the raw layer through the clean layer into the fact table."""
-    if hours:
-        lines = archives.read_raw_lines(warehouse.spark, warehouse.raw_root, hours)
-        replace_hours(warehouse, clean_lines(warehouse, lines, hours), hours)
+    load_files(warehouse, archives.raw_files(warehouse.spark, warehouse.raw_root, hours), hours)
 
 
 def ingest_hours(warehouse: Warehouse, source: ArchiveSource, hours: DataFrame) -> DataFrame:
@@ -129,10 +138,10 @@ def backfill(
     finished = wanted.limit(0)
     if earlier_runs is not None:
         finished = earlier_runs.where("run_state = 'success'").select("archive_hour").distinct()
-    loaded = ingest_log(warehouse).read().where("status = 'loaded'").select("archive_hour")
-    open_hours = list_hours(wanted.join(finished.union(loaded), "archive_hour", "left_anti"))
+    done = finished.union(loaded_hours(warehouse))
+    open_hours = list_hours(wanted.join(done, "archive_hour", "left_anti"))
     for step in batched(open_hours, hours_per_step):
-        ingest_hours(warehouse, source, wanted.where(F.col("archive_hour").isin(*step)))
+        ingest_hours(warehouse, source, as_frame(warehouse.spark, step))
 
     last_status = F.max_by("status", F.struct(F.col("status") == "loaded", "logged_at"))
     statuses = ingest_log(warehouse).read().groupBy("archive_hour").agg(last_status.alias("logged"))

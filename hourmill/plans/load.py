@@ -21,17 +21,23 @@ from hourmill.sources.tables import Partition
 from hourmill.sources.warehouse import Warehouse
 
 
-def _load(
-    warehouse: Warehouse, clean: DataFrame, replaced: Column, fields: Sequence[EventField]
-) -> None:
+def store_facts(warehouse: Warehouse, events: DataFrame, replaced: Column) -> None:
+    """Put ``events``, unchanged, in the place of the fact rows that match ``replaced``."""
+
     def note_stale_days(partitions: set[Partition]) -> None:
-        days = {event_date for event_date, _ in partitions if event_date}
+        days = {event_date for *_, event_date in partitions if event_date}
         warehouse.stale_days.announce({"days": sorted(days)})
 
+    warehouse.fact.replace_rows(replaced, events, note_stale_days)
+
+
+def _load(
+    warehouse: Warehouse, clean: DataFrame, replaced: Column, fields: Sequence[EventField]
+) -> None:
     events, too_long = parsing.to_fact_types(clean), is_refused(fields)
     run_together(
         warehouse.spark,
-        partial(warehouse.fact.replace_rows, replaced, events.where(~too_long), note_stale_days),
+        partial(store_facts, warehouse, events.where(~too_long), replaced),
         partial(warehouse.refused_events.replace_rows, replaced, events.where(too_long)),
     )
 

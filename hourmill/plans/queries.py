@@ -4,6 +4,7 @@ The snapshot is never changed. A job that writes gets a temporary warehouse, hol
 tables it updates, and its query returns what was stored there.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -13,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import PUSH, is_type
-from hourmill.functions.times import DayRange
-from hourmill.operators.hours import events_within, hours_spanned, manifest, newest_revisions
+from hourmill.functions.times import DayRange, is_among_days
+from hourmill.operators.hours import (
+    events_within,
+    hours_spanned,
+    list_days,
+    manifest,
+    newest_revisions,
+)
+from hourmill.operators.records import field_or_null, infer_schema, typed_records
 from hourmill.operators.skew import use_all_cores
 from hourmill.operators.summaries import stack_summaries, summarize
-from hourmill.plans import ingest, load, publish, refresh
+from hourmill.plans import erasure, ingest, load, publish, refresh, schedule
 from hourmill.plans.sql import SqlSession
 from hourmill.schemas import (
     EVENT_SUMMARY,
@@ -32,10 +40,14 @@ from hourmill.session import run_together
 from hourmill.sources import archives
 from hourmill.sources.archives import ArchiveSource
 from hourmill.sources.database import Database
-from hourmill.sources.scratch import scratch_folder
+from hourmill.sources.scratch import materialize, scratch_folder
 from hourmill.sources.snapshot import REPORTING_DAYS, Snapshot
+from hourmill.sources.tables import TARGET_FILE_BYTES
 from hourmill.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
+RUN_TIMES = tuple(datetime(2024, 3, day, tzinfo=UTC) for day in (9, 10, 12))
 BACKFILL_FIRST_HOUR = datetime(2024, 3, 12, 0, tzinfo=UTC)
 BACKFILL_LAST_HOUR = datetime(2024, 3, 13, 22, tzinfo=UTC)
 LOOKUP_DAYS = DayRange(date(2024, 2, 29), date(2024, 3, 1))
@@ -77,11 +89,16 @@ LAYER_COVERAGE_STATEMENTS = (
 def restore_warehouse(
     snapshot: Snapshot, summaries: Sequence[Summary] = (), with_fact: bool = False
 ) -> Warehouse:
-    """A temporary warehouse with copies of the snapshot's ``summaries`` and fact table."""
+    """A temporary warehouse with copies of the snapshot's ``summaries`` and fact table.
+
+    Archive days on which hours still wait to be loaded are stored by hour, the others compacted.
+    """
     warehouse = Warehouse.temporary(snapshot.spark, summaries=summaries)
     copies = [partial(warehouse.summary(s).append, snapshot.stored(s)) for s in summaries]
     if with_fact:
-        copies.append(partial(warehouse.fact.append, snapshot.fact))
+        open_days = list_days(snapshot.clean, F.to_date("archive_hour"))
+        is_settled = ~is_among_days("archive_date", open_days)
+        copies.append(partial(warehouse.fact.append, snapshot.fact, merged=is_settled))
     run_together(snapshot.spark, *copies)
     return warehouse
 
@@ -132,6 +149,26 @@ def json_scan_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rejected_lines.read().select("line_id", "archive_hour", "line_text")
 
 
+def raw_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Some fields of the table ``raw``, which holds the events under their inferred schema."""
+    lines = Snapshot(spark, data_dir).lines
+    materialize(typed_records(lines, infer_schema(lines))).createOrReplaceTempView("raw")
+    raw = spark.table("raw")
+    field = partial(field_or_null, raw)
+    return raw.select(
+        "line_id",
+        field("created_at", "timestamp").alias("created_at"),
+        field("public", "boolean").alias("is_public"),
+        field("actor.id", "bigint").alias("actor_id"),
+        field("repo.name", "string").alias("repo_name"),
+        field("org.id", "bigint").alias("org_id"),
+        F.array_size(field("payload.commits", "array<variant>")).alias("n_commits"),
+        field("payload.commits[0].author.name", "string").alias("first_author"),
+        field("payload.pull_request.merged", "boolean").alias("pr_merged"),
+        field("origin.weight", "double").alias("origin_weight"),
+    )
+
+
 def clean_layer_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the archived hours and then their reissues; return the clean layer."""
     snapshot = Snapshot(spark, data_dir)
@@ -215,7 +252,7 @@ def fact_clustered_lookup(
     The first lookup prunes partitions; the others skip files and pages by their statistics.
     """
     table = Warehouse.temporary(spark).fact
-    table.append(Snapshot(spark, data_dir).fact, clustered=True)
+    table.append(Snapshot(spark, data_dir).fact, clustered=True, merged=F.lit(True))
     fact = table.read()
     lookups = {
         "time": events_within(fact, days),
@@ -228,6 +265,28 @@ def fact_clustered_lookup(
     )
 
 
+def fact_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """The fact table after merging the small files that hourly loads leave in it."""
+    table = Warehouse.temporary(spark).fact
+    table.append(Snapshot(spark, data_dir).fact)
+    logger.info("%s: %s", table.name, table.compact(F.lit(True), target_bytes))
+    return table.read().select(*FACT_COLUMNS)
+
+
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per layer and day, the rows removed and kept when the automated accounts are erased."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = restore_warehouse(snapshot, [USER_SUMMARY], with_fact=True)
+    run_together(
+        spark,
+        partial(archives.land_lines, snapshot.table("archive_lines"), warehouse.raw_root),
+        partial(warehouse.clean.append, snapshot.clean),
+    )
+    return erasure.erase_accounts(warehouse, snapshot.table("account_labels").where("is_automated"))
+
+
 def fact_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting clean events into a new database table, and read that table back."""
     clean = Snapshot(spark, data_dir).clean
@@ -289,6 +348,19 @@ def daily_summary_catchup(
     return stored_summaries(warehouse)
 
 
+def scheduled_summary_runs(
+    spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES
+) -> DataFrame:
+    """The summary rows that each of some scheduled runs upserts, starting from empty tables."""
+    warehouse = Warehouse.temporary(spark)
+    upserted = []
+    for run_at in run_times:
+        days = schedule.run_scheduled(warehouse, Snapshot(spark, data_dir).fact, run_at)
+        rows = stored_summaries(warehouse).where(is_among_days("aggregation_date", days))
+        upserted.append(materialize(rows.select(F.lit(run_at).alias("run_at"), "*")))
+    return reduce(DataFrame.union, upserted)
+
+
 def late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summaries after loading the waiting hours and recounting the days they touch."""
     snapshot = Snapshot(spark, data_dir)

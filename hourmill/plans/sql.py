@@ -1,5 +1,6 @@
 """Spark SQL over the layers, for analysts and for statements with parameters."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -10,6 +11,8 @@ from hourmill.sources import archives
 from hourmill.sources.scratch import materialize
 from hourmill.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 Parameters = Mapping[str, Any] | Sequence[Any]
 
 
@@ -27,15 +30,21 @@ class SqlSession:
 
     @classmethod
     def over(cls, warehouse: Warehouse) -> "SqlSession":
-        """A session over all layers. ``raw_lines`` has each event as the variant ``document``."""
+        """A session over all layers. ``raw_lines`` has each event as the variant ``document``.
+
+        The session only reads, so it warns of an unfinished write and leaves it to the writer.
+        """
         lines = archives.read_raw_lines(warehouse.spark, warehouse.raw_root)
         tables = {
-            "raw_lines": with_document(lines),
-            "clean_events": warehouse.clean.read(),
-            warehouse.fact_name: warehouse.fact.read(),
-            **{s.table: warehouse.summary(s).read() for s in warehouse.summaries},
+            "clean_events": warehouse.clean,
+            warehouse.fact_name: warehouse.fact,
+            **{summary.table: warehouse.summary(summary) for summary in warehouse.summaries},
         }
-        return cls(warehouse.spark, tables)
+        for name, table in tables.items():
+            if table.is_being_written():
+                logger.warning("%s has an unfinished write, and may lack rows", name)
+        stored = {name: table.read() for name, table in tables.items()}
+        return cls(warehouse.spark, {"raw_lines": with_document(lines), **stored})
 
     def execute(self, statement: str, parameters: Parameters | None = None) -> DataFrame:
         """Run one statement, or one ``BEGIN ... END`` script."""

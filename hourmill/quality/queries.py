@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourmill.functions.times import DayRange
 from hourmill.plans.queries import restore_warehouse, stored_summaries
@@ -65,7 +66,7 @@ def fact_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repaired fact table that has each event once, and return it."""
     events = fact_table.deduplicate(Snapshot(spark, data_dir).fact)
     repaired = Warehouse.temporary(spark).table("repaired_events", REPAIRED_FACT_LAYOUT)
-    repaired.append(events)
+    repaired.append(events, merged=F.lit(True))
     return repaired.read().select(*FACT_COLUMNS, "n_copies")
 
 

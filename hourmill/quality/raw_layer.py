@@ -2,16 +2,15 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import any_of
-from hourmill.functions.json_fields import text_at
+from hourmill.functions.json_fields import nested_values, text_at
 from hourmill.functions.times import iso_timestamp
 from hourmill.operators import parsing
 from hourmill.operators.constraints import is_refused
 from hourmill.operators.summaries import has_null_key
-from hourmill.quality import field_paths
 from hourmill.schemas import EVENT_FIELDS, SUMMARIES
 from hourmill.sources import archives
 from hourmill.sources.tables import Layout, Table
@@ -38,13 +37,22 @@ def find_damaged_hours(warehouse: Warehouse) -> DataFrame:
 def field_census(lines: DataFrame) -> DataFrame:
     """Every field ``path`` and ``json_type`` in the events, with the number of events that have it.
 
-    Spark's own inference merges the types of a field and counts nothing, and SQL cannot recurse to
-    an unknown depth in one pass. So each task walks its lines and hands on only its totals.
+    Spark's own inference merges the types of a field and counts nothing. Here each line is walked
+    in one expression, and tasks hand on only their totals. The lines left out are those that the
+    hourly job skips or quarantines.
     """
-    partial_counts = lines.select("line_text").mapInArrow(
-        field_paths.count_paths, "path string, json_type string, n_events bigint"
-    )
-    return partial_counts.groupBy("path", "json_type").agg(F.sum("n_events").alias("n_events"))
+    text = F.col("line_text")
+    # Only how a number is written counts, so digits beyond what 64 bits hold are dropped.
+    shortened = F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+"?)|(\d{18})\d++', "$1$2")
+    lines = lines.withColumn("line_text", F.when(text.rlike(r"\d{19}"), shortened).otherwise(text))
+
+    def typed_path(value: Column) -> Column:
+        return F.concat_ws("", value["json_type"], value["steps"])
+
+    found = F.array_distinct(F.transform(nested_values(F.col("document")), typed_path))
+    counts = parsing.with_document(lines).select(F.explode(found)).groupBy("col").count()
+    json_type, path = (F.split("col", r"\.", 2)[part] for part in (0, 1))
+    return counts.select(path, json_type, "count").toDF("path", "json_type", "n_events")
 
 
 def payload_schemas(lines: DataFrame) -> DataFrame:

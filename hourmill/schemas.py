@@ -41,6 +41,25 @@ CLEAN_DDL = f"{CLEAN_EVENT_DDL}, archive_hour timestamp"
 FACT_DDL = f"{FACT_EVENT_DDL}, archive_hour timestamp"
 LINES_DDL = "line_id bigint, archive_hour timestamp, line_text string"
 
+# The fields that events usually have in the archives. A payload holds those of its event's type.
+RAW_EVENT_DDL = """
+    id string, type string, created_at timestamp, public boolean,
+    actor struct<id: bigint, login: string, display_login: string, url: string>,
+    repo struct<id: bigint, name: string, url: string>,
+    org struct<id: bigint, login: string>,
+    payload struct<
+        action: string, number: bigint, ref: string, ref_type: string, size: bigint,
+        commits: array<
+            struct<sha: string, author: struct<name: string>, message: string, `distinct`: boolean>
+        >,
+        pull_request: struct<title: string, body: string, merged: boolean>,
+        issue: struct<number: bigint, title: string, body: string, labels: array<string>>,
+        comment: struct<body: string, user: struct<login: string, type: string>>,
+        forkee: struct<id: bigint, full_name: string, public: boolean>,
+        release: struct<tag_name: string, body: string>
+    >
+"""
+
 
 @dataclass(frozen=True)
 class Summary:

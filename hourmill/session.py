@@ -30,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MAX_CONCURRENT_ACTIONS = 16
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -77,7 +79,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(min(len(actions), MAX_CONCURRENT_ACTIONS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

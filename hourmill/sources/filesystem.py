@@ -35,6 +35,15 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().toString(): status.getLen() for status in matches}
 
 
+def folder_usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files under ``path``, and their bytes."""
+    storage, location = _locate(spark, path)
+    if not storage.exists(location):
+        return 0, 0
+    summary = storage.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     storage, location = _locate(spark, path)

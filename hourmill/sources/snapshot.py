@@ -9,6 +9,7 @@ from hourmill.functions.times import DayRange
 from hourmill.operators.skew import use_all_cores
 from hourmill.schemas import CLEAN_DDL, FACT_DDL, LINES_DDL, SUMMARIES, Summary
 from hourmill.session import configure
+from hourmill.sources import filesystem
 
 # The four weeks that the named queries report on unless they are given other days.
 REPORTING_DAYS = DayRange(date(2024, 2, 12), date(2024, 3, 11))
@@ -16,7 +17,9 @@ REPORTING_DAYS = DayRange(date(2024, 2, 12), date(2024, 3, 11))
 TABLE_SCHEMAS = {
     "archive_lines": LINES_DDL,
     "reissued_lines": f"{LINES_DDL}, revision int",
+    "issue_lines": LINES_DDL,
     "clean_events": CLEAN_DDL,
+    "star_events": CLEAN_DDL,
     "fact_events": FACT_DDL,
     "hourly_runs": (
         "run_id bigint, archive_hour timestamp, started_at timestamp, run_state string,"
@@ -41,6 +44,10 @@ class Snapshot:
         """A table with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def has(self, name: str) -> bool:
+        """Whether the snapshot includes a table."""
+        return filesystem.exists(self.spark, f"{self.folder}/{name}.parquet")
+
     def stream(self, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
         """A table as a stream of its files."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])

@@ -7,24 +7,36 @@ first, and the next write finishes whatever a stopped one left. A table has one
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+import math
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourmill.operators.constraints import find_fault, raise_for_faults
+from hourmill.session import persisted, run_together
 from hourmill.sources import filesystem
 from hourmill.sources.journal import Entry, Journal
 
-# The values of the partition columns, as text.
-Partition = Sequence[str | None]
+# The values of the partition columns, or of the first ones, as text.
+Partition = tuple[str | None, ...]
+
+TARGET_FILE_BYTES = 256 << 20
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Columns and physical order of a table. ``derived`` columns are filled by their SQL."""
+    """Columns and physical order of a table.
+
+    ``derived`` columns are filled by their SQL. In compacted rows, ``merged`` takes its place,
+    which lets several partitions share their files.
+    """
 
     columns: str
     partition_by: tuple[str, ...]
@@ -32,12 +44,16 @@ class Layout:
     key: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict)
+    merged: Mapping[str, str] = field(default_factory=dict)
 
 
-def sharded_layout(columns: str, key: tuple[str, ...], n_shards: int = 16) -> Layout:
-    """The layout of a keyed table without a date, partitioned by a hash of its first key column."""
-    shard = {"shard": f"pmod(xxhash64({key[0]}), {n_shards})"}
-    return Layout(f"{columns}, shard int", ("shard",), shard, key=key, sort_by=key)
+class Compaction(NamedTuple):
+    """What a compaction found and what it left."""
+
+    files_before: int
+    rows_before: int
+    files_after: int
+    rows_after: int
 
 
 def quote_name(name: str) -> str:
@@ -59,6 +75,7 @@ class Table:
         self.path = filesystem.qualify(spark, path)
         self.layout = layout
         self.schema = StructType.fromDDL(layout.columns)
+        self._order = (*layout.partition_by, *layout.sort_by)
         self._journal = Journal(spark, f"{self.path}/_journal")
 
     def create_if_absent(self) -> "Table":
@@ -99,22 +116,41 @@ class Table:
         """All rows, with the columns in their declared order."""
         return self.spark.table(self.name).selectExpr(*map(quote_name, self.schema.names))
 
-    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+    def read_settled(self) -> DataFrame:
+        """All rows, once a stopped write has been dealt with. Only the table's writer may ask."""
+        self.recover()
+        return self.read()
+
+    def is_being_written(self) -> bool:
+        """Whether a write is under way or has stopped, so that a reader may see only part of it."""
+        return bool(self._journal.open_entries())
+
+    def append(
+        self, rows: DataFrame, clustered: bool = False, merged: Column | None = None
+    ) -> None:
         """Add ``rows``, matching columns by name; columns that they lack become null.
 
         Every file is sorted. If ``clustered``, the files of a large partition also cover separate
         ranges, so that lookups skip most of them; finding the ranges costs a pass over ``rows``.
+        The rows that ``merged`` selects go straight to where a compaction would put them.
         """
         self.recover()
+        rows = self._conform(rows)
         entry = self._journal.announce({})
-        self._insert(self._conform(rows), overwrite=False, clustered=clustered)
+        self._insert(self._spread(rows if merged is None else self._merge(rows, merged), clustered))
         entry.close()
 
-    def replace_partitions(self, scope: Column, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that ``scope`` selects."""
+    def replace_partitions(self, scope: Column, rows: DataFrame, grouped: bool = False) -> None:
+        """Make ``rows`` the whole content of the partitions that ``scope`` selects.
+
+        Rows that already come ``grouped`` by partition are written without a shuffle.
+        """
         self.recover()
+        rows = self._conform(rows)
         entry = self._journal.announce({})
-        self._overwrite(scope, self._conform(rows))
+        written = self._insert(rows if grouped else self._spread(rows), overwrite=True)
+        emptied = self._partitions_of(self.read().where(scope & ~self._is_in(written)))
+        self._clear(emptied, expendable=emptied)
         entry.close()
 
     def replace_rows(
@@ -125,32 +161,44 @@ class Table:
     ) -> None:
         """Remove the stored rows that match ``scope`` and add ``rows``.
 
-        Only the partitions involved are rewritten, and none if no stored row matches.
+        Only the partitions involved are rewritten, and none if no stored row matches. After a stop,
+        a rewrite is finished and new partitions are taken back, so neither stays half done.
         ``before_write`` is told which partitions are about to lose or gain rows.
         """
         self.recover()
         rows = self._conform(rows)
-        held = self._partitions_of(self.read().where(scope))
-        touched = held | self._partitions_of(rows) if held or before_write else set()
+        held, arriving = run_together(
+            self.spark,
+            partial(self._partitions_of, self.read().where(scope)),
+            partial(self._partitions_of, rows),
+        )
+        touched = held | arriving
         if before_write:
             before_write(touched)
+        stored = self.read().where(self._is_in(touched))
         if held:
-            kept = self.read().where(self._is_in(touched) & ~scope.eqNullSafe(True))
-            note = {"partitions": list(touched)}
-            self._publish(self._journal.save(kept.union(rows), lambda: note))
-        else:
-            self.append(rows)
+            self._rewrite(touched, stored.where(~scope.eqNullSafe(True)).union(rows))
+        elif arriving:
+            entry = self._journal.announce({"new": list(arriving - self._partitions_of(stored))})
+            self._insert(self._spread(rows))
+            entry.close()
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        within: Column | None = None,
-        combine: Mapping[str, Callable[[Column, Column], Column]] | None = None,
-    ) -> None:
+    def remove_rows(self, column: str, values: DataFrame) -> None:
+        """Remove the rows whose ``column``, as text, is in the one column of ``values``.
+
+        Only the partitions that hold such rows are rewritten.
+        """
+        stored, unwanted = self.read_settled(), values.toDF("_unwanted")
+        is_unwanted = F.col(column).cast("string") == F.col("_unwanted")
+        if held := self._partitions_of(stored.join(unwanted, is_unwanted, "left_semi")):
+            kept = stored.where(self._is_in(held)).join(unwanted, is_unwanted, "left_anti")
+            self._rewrite(held, kept)
+
+    def upsert(self, rows: DataFrame, within: Column | None = None) -> None:
         """Insert new keys and replace matching ones; every other stored row stays.
 
         ``within`` promises that the rows lie in the partitions it selects, so that no others are
-        read. ``combine`` names columns whose stored and new value are merged instead of replaced.
+        read.
 
         Raises ``ConstraintError``, with the table unchanged, if a key is null or repeated or a
         number does not fit its column.
@@ -166,8 +214,7 @@ class Table:
 
         def value(name: str) -> Column:
             old, new = F.col("_old")[name], F.col("_new")[name].try_cast(self.schema[name].dataType)
-            updated = combine[name](old, new) if name in (combine or {}) else new
-            return F.when(F.col("_new").isNull(), old).otherwise(updated).alias(name)
+            return F.when(F.col("_new").isNull(), old).otherwise(new).alias(name)
 
         seen = Observation()
         joined = stored.toDF(*key, "_old").join(fresh.toDF(*key, "_new"), key, "full")
@@ -179,25 +226,44 @@ class Table:
 
         def approve() -> dict:
             raise_for_faults(seen.get["faults"], self.name)
-            return {"partitions": seen.get["partitions"]}
+            return {"partitions": seen.get["partitions"], "emptied": []}
 
         merged = self._conform(joined.select(*key, *map(value, values)))
         self._publish(self._journal.save(merged, approve))
 
-    def compact(self, scope: Column) -> None:
-        """Rewrite the partitions that ``scope`` selects as few, clustered files."""
+    def compact(self, scope: Column, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+        """Merge small files into clustered ones of about ``target_bytes``, without changing a row.
+
+        ``scope`` selects partitions. A file is small below a quarter of the target. A compaction
+        may itself leave one at each end of a partition, and those alone cause no other.
+        """
         self.recover()
-        rows = self.read().where(scope)
-        note = {"partitions": list(self._partitions_of(rows)), "clustered": True}
-        self._publish(self._journal.save(rows, lambda: note))
+        with persisted(self._file_census(scope, target_bytes // 4)) as census:
+            before = self._totals(census)
+            crowded = census.where("n_small > 2 OR (n_small = 2 AND n_small_unmerged > 0)")
+            n_bytes = crowded.agg(F.sum("n_bytes")).first()[0]
+            listed = crowded.select(F.explode("sources")).collect()
+        if not listed:
+            return Compaction(*before, *before)
+        sources = {tuple(partition) for (partition,) in listed}
+        rows = self._merge(self.read().where(self._is_in(sources)), F.lit(True))
+        self._rewrite(sources, rows, n_ranges=math.ceil(n_bytes / target_bytes))
+        return Compaction(*before, *self._totals(self._file_census(scope, 0)))
 
     def recover(self) -> None:
-        """Finish the write of a run that stopped, if there is one."""
+        """Finish or take back the write of a run that stopped, if there is one."""
         for entry in self._journal.open_entries():
             # The stop may have come between moving the files in and telling the catalog.
             self.spark.catalog.recoverPartitions(self.name)
+            half_filled = set(map(tuple, entry.note.get("new", ())))
+            self._clear(half_filled, expendable=half_filled)
             self._publish(entry)
 
+    def leftovers(self) -> list[str]:
+        """The folders in which other runs, since stopped, may have left copies of rows."""
+        pattern = f"{self.path}/{{_journal/entry_*/rows,_temporary,.spark-staging-*}}"
+        return sorted(filesystem.file_sizes(self.spark, pattern))
+
     def _check_catalog_entry(self) -> None:
         """Refuse a table that lies elsewhere, or that an overwrite would wipe as a whole."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON")
@@ -207,39 +273,111 @@ class Table:
         if not is_here or options.get("partitionoverwritemode") != "dynamic":
             raise ValueError(f"{self.name} already names another table, at {entry['location']}")
 
+    def _file_census(self, scope: Column, small_bytes: int) -> DataFrame:
+        """Files, rows and bytes per partition after merging, and the ``sources`` they lie in."""
+        by_partition = self.layout.partition_by
+        files = (
+            self.spark.table(self.name)
+            .where(scope)
+            .select(*by_partition, "_metadata.file_path", "_metadata.file_size")
+            .groupBy(*by_partition, "file_path", "file_size")
+            .count()
+            .withColumn("source", self._partition())
+        )
+        is_small = F.col("file_size") < small_bytes
+        would_move = F.col("source") != self._partition()
+        return (
+            self._merge(files, F.lit(True))
+            .groupBy(*by_partition)
+            .agg(
+                F.count("*").alias("n_files"),
+                F.sum("count").alias("n_rows"),
+                F.sum("file_size").alias("n_bytes"),
+                F.count_if(is_small).alias("n_small"),
+                F.count_if(is_small & would_move).alias("n_small_unmerged"),
+                F.collect_set("source").alias("sources"),
+            )
+        )
+
+    @staticmethod
+    def _totals(census: DataFrame) -> tuple[int, int]:
+        return census.agg(F.zeroifnull(F.sum("n_files")), F.zeroifnull(F.sum("n_rows"))).first()
+
+    def _rewrite(self, replaced: set[Partition], rows: DataFrame, n_ranges: int = 0) -> None:
+        """Put ``rows`` in the place of the ``replaced`` partitions, by way of the journal."""
+        rows, filled = self._watch_partitions(rows)
+
+        def describe() -> dict:
+            emptied = replaced - filled()
+            return {"partitions": list(filled()), "emptied": list(emptied), "n_ranges": n_ranges}
+
+        self._publish(self._journal.save(rows, describe))
+
     def _publish(self, entry: Entry) -> None:
-        if entry.note.get("partitions"):
-            scope = self._is_in(entry.note["partitions"])
+        if "partitions" in entry.note:
             saved = self.spark.read.schema(self.schema).parquet(entry.rows_path)
-            self._overwrite(scope, saved.where(scope), entry.note.get("clustered", False))
+            self._overwrite(saved, entry.note)
         entry.close()
 
-    def _overwrite(self, scope: Column, rows: DataFrame, clustered: bool = False) -> None:
-        written = self._insert(rows, overwrite=True, clustered=clustered)
-        # A dynamic overwrite never visits a partition that gets no rows.
-        nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.layout.partition_by)))
-        for partition in self._partitions_of(self.read().where(scope & ~self._is_in(written))):
+    def _overwrite(self, saved: DataFrame, note: dict) -> None:
+        filled, emptied = (set(map(tuple, note[name])) for name in ("partitions", "emptied"))
+        self._clear(emptied, expendable=filled | emptied)
+        saved = saved.where(self._is_in(filled))
+        if n_ranges := note.get("n_ranges"):
+            self._insert(saved.repartitionByRange(n_ranges, *self._order), overwrite=True)
+        elif filled:
+            self._insert(self._spread(saved), overwrite=True)
+
+    def _clear(self, emptied: set[Partition], expendable: set[Partition]) -> None:
+        """Empty partitions, since a dynamic overwrite never visits one that gets no rows.
+
+        A folder with none but ``expendable`` partitions is overwritten as a whole. So an archive
+        hour costs one write, however many days it fed.
+        """
+        if not emptied:
+            return
+        parents = {partition[:-1] for partition in emptied} - {()}
+        siblings = self._partitions_of(self.read().where(self._is_in(parents)))
+        parents -= {partition[:-1] for partition in siblings - expendable}
+        folders = parents | {partition for partition in emptied if partition[:-1] not in parents}
+        run_together(self.spark, *(partial(self._write_nothing, folder) for folder in folders))
+
+        def clause(partition: Partition) -> str:
             values = zip(self.layout.partition_by, partition, strict=True)
-            spec = ", ".join(f"{column} = {quote_text(value)}" for column, value in values)
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {nulls} WHERE false"
-            )
+            return f"PARTITION ({', '.join(f'{c} = {quote_text(value)}' for c, value in values)})"
 
-    def _insert(self, rows: DataFrame, overwrite: bool, clustered: bool) -> list[Partition]:
-        order = [*self.layout.partition_by, *self.layout.sort_by]
-        # Either way a small partition becomes one file, and a large one is split over many tasks.
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(clause, emptied))}")
+
+    def _write_nothing(self, folder: Partition) -> None:
+        names = (f"{c}={v or _NULL_FOLDER}" for c, v in zip(self.layout.partition_by, folder))
+        # With a partition column, no rows make no file.
+        writer = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet("/".join([self.path, *names]), mode="overwrite")
+
+    def _spread(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Either way a small partition becomes one file, and a large one is split over tasks."""
         if clustered:
-            spread = rows.repartitionByRange(*order)
-        else:
-            spread = rows.hint("rebalance", *self.layout.partition_by)
+            return rows.repartitionByRange(*self._order)
+        return rows.hint("rebalance", *self.layout.partition_by)
+
+    def _insert(self, rows: DataFrame, overwrite: bool = False) -> set[Partition]:
+        rows, written = self._watch_partitions(rows)
+        columns = map(quote_name, self.spark.table(self.name).columns)
+        ordered = rows.sortWithinPartitions(*self._order).selectExpr(*columns)
+        ordered.write.insertInto(self.name, overwrite)
+        return written()
+
+    def _watch_partitions(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], set[Partition]]]:
+        """``rows``, and a function that gives their partitions once they have been written."""
         seen = Observation()
-        (
-            spread.observe(seen, F.collect_set(self._partition()).alias("partitions"))
-            .sortWithinPartitions(order)
-            .selectExpr(*map(quote_name, self.spark.table(self.name).columns))
-            .write.insertInto(self.name, overwrite)
-        )
-        return seen.get["partitions"]
+        watched = rows.observe(seen, F.collect_set(self._partition()).alias("partitions"))
+        return watched, lambda: set(map(tuple, seen.get["partitions"]))
+
+    def _merge(self, rows: DataFrame, chosen: Column) -> DataFrame:
+        merged = self.layout.merged.items()
+        values = {name: F.when(chosen, F.expr(sql)).otherwise(F.col(name)) for name, sql in merged}
+        return rows.withColumns(values)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = {name: quote_name(name) for name in rows.columns} | dict(self.layout.derived)
@@ -259,7 +397,19 @@ class Table:
         return {tuple(values) for (values,) in distinct.select(self._partition()).collect()}
 
     def _is_in(self, partitions: Collection[Partition]) -> Column:
-        labels = sorted("/".join(value or "" for value in partition) for partition in partitions)
-        parts = ", ".join(f"coalesce(string({c}), '')" for c in self.layout.partition_by)
-        listed = ", ".join(map(quote_text, labels))
-        return F.expr(f"concat_ws('/', {parts}) IN ({listed})") if labels else F.lit(False)
+        """A metastore prunes by each column's plain filter; the labels make the match exact."""
+        if not partitions:
+            return F.lit(False)
+        by_column = dict(zip(self.layout.partition_by, map(set, zip(*partitions))))
+        tests = [self._is_among(column, values) for column, values in by_column.items()]
+        if math.prod(map(len, by_column.values())) > len(partitions):
+            labels = sorted("/".join(value or "" for value in each) for each in partitions)
+            parts = ", ".join(f"coalesce(string({column}), '')" for column in by_column)
+            tests.append(f"concat_ws('/', {parts}) IN ({', '.join(map(quote_text, labels))})")
+        return F.expr(" AND ".join(tests))
+
+    def _is_among(self, column: str, values: set[str | None]) -> str:
+        kind = self.schema[column].dataType.simpleString()
+        listed = ", ".join(f"CAST({quote_text(v)} AS {kind})" for v in sorted(values - {None}))
+        is_listed = f"{column} IN ({listed})" if listed else "false"
+        return f"({is_listed} OR {column} IS NULL)" if None in values else is_listed

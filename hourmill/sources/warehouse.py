@@ -22,13 +22,14 @@ CLEAN_LAYOUT = Layout(
     derived=BY_ARCHIVE_HOUR,
 )
 
-# Summaries read by the day of the event and reloads by the day of the file, so both are
-# partitions. Sorting and a Bloom filter let lookups by event type and by user skip data.
-# load_id names the append that brought a row, if it had a name.
+# Loads replace an archive hour and summaries read an event day, so both are partitions. Compaction
+# moves the small files of an archive day to hour -1. Sorting and a Bloom filter let lookups by
+# event type and by user skip data. load_id names the append that brought a row, if it had a name.
 FACT_LAYOUT = Layout(
-    f"{FACT_DDL}, load_id string, event_date date, archive_date date",
-    partition_by=("event_date", "archive_date"),
-    derived={"event_date": "to_date(event_created_at)", **BY_ARCHIVE_DATE},
+    f"{FACT_DDL}, load_id string, archive_date date, hour_of_day int, event_date date",
+    partition_by=("archive_date", "hour_of_day", "event_date"),
+    derived={**BY_ARCHIVE_HOUR, "event_date": "to_date(event_created_at)"},
+    merged={"hour_of_day": "-1"},
     sort_by=("event_type", "user_id", "event_id"),
     options={
         "parquet.bloom.filter.enabled#user_id": "true",

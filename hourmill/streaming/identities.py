@@ -10,7 +10,8 @@ from hourmill.functions.events import all_present, latest
 from hourmill.quality.fact_table import first_copies
 from hourmill.schemas import FACT_DDL
 from hourmill.session import run_together
-from hourmill.sources.tables import Layout, Table, sharded_layout
+from hourmill.sources.merging import MergingTable, merging_layout
+from hourmill.sources.tables import Layout, Table
 from hourmill.sources.warehouse import BY_ARCHIVE_DATE, Warehouse
 from hourmill.streaming.runner import append_batch, run_stream
 
@@ -19,9 +20,9 @@ UNIQUE_EVENTS_LAYOUT = Layout(
 )
 UNIDENTIFIED_EVENTS_LAYOUT = Layout(f"{FACT_DDL}, batch_id bigint", ("batch_id",))
 
-_LOGIN_DDL = "user_id string, user_login string, last_seen_at timestamp"
-LOGIN_SIGHTINGS_LAYOUT = sharded_layout(_LOGIN_DDL, ("user_id", "user_login"))
-USER_LOGINS_LAYOUT = sharded_layout(f"{_LOGIN_DDL}, n_logins int", ("user_id",))
+USER_LOGINS_LAYOUT = merging_layout(
+    "user_id string, user_login string, last_seen_at timestamp", key=("user_id", "user_login")
+)
 
 
 def unique_events(warehouse: Warehouse) -> Table:
@@ -62,31 +63,27 @@ def deduplicate(warehouse: Warehouse, events: DataFrame, every: timedelta | None
     run_stream(warehouse, "deduplicate", both, _append_first_arrivals, "update", every)
 
 
-def user_logins(warehouse: Warehouse) -> Table:
+def _login_table(warehouse: Warehouse) -> MergingTable:
+    return MergingTable(warehouse.table("user_logins", USER_LOGINS_LAYOUT), {"last_seen_at": F.max})
+
+
+def user_logins(warehouse: Warehouse) -> DataFrame:
     """Each user's newest login, when it was last seen, and how many logins they have had."""
-    return warehouse.table("user_logins", USER_LOGINS_LAYOUT)
-
-
-def _upsert_logins(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
-    sightings = warehouse.table("login_sightings", LOGIN_SIGHTINGS_LAYOUT)
-    sightings.upsert(changed)
-    user_logins(warehouse).upsert(
-        sightings.read()
-        .groupBy("user_id")
-        .agg(
-            latest("user_login", "last_seen_at")["value"].alias("user_login"),
-            F.max("last_seen_at").alias("last_seen_at"),
-            F.count("*").alias("n_logins"),
-        )
-        .join(changed.select("user_id").distinct(), "user_id", "left_semi")
+    by_user = _login_table(warehouse).read().groupBy("user_id")
+    return by_user.agg(
+        latest("user_login", "last_seen_at")["value"].alias("user_login"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.count("*").cast("int").alias("n_logins"),
     )
 
 
+def _upsert_logins(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    by_login = batch.groupBy("user_id", "user_login")
+    _login_table(warehouse).upsert(by_login.agg(F.max("event_created_at").alias("last_seen_at")))
+
+
 def track_logins(warehouse: Warehouse, events: DataFrame, every: timedelta | None = None) -> None:
-    """Keep ``user_logins`` current. The state is one time per user and login."""
-    sightings = (
-        events.where(all_present("user_id", "user_login", "event_created_at"))
-        .groupBy("user_id", "user_login")
-        .agg(F.max("event_created_at").alias("last_seen_at"))
-    )
-    run_stream(warehouse, "track_logins", sightings, _upsert_logins, "update", every)
+    """Keep ``user_logins`` current. A batch writes one time for each of its users' logins."""
+    columns = ("user_id", "user_login", "event_created_at")
+    sightings = events.where(all_present(*columns)).select(*columns)
+    run_stream(warehouse, "track_logins", sightings, _upsert_logins, every=every)

@@ -5,11 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from hourmill.operators.hours import list_hours, newest_revisions
-from hourmill.operators.parsing import parse_lines
-from hourmill.plans.ingest import store_parsed
-from hourmill.plans.load import append_events, replace_hours
+from hourmill.plans.ingest import load_files
+from hourmill.plans.load import append_events
 from hourmill.plans.refresh import refresh_stale_days
-from hourmill.session import parallelism
 from hourmill.sources import archives
 from hourmill.sources.tables import Layout, Table
 from hourmill.sources.warehouse import BY_ARCHIVE_MONTH, Warehouse
@@ -25,16 +23,8 @@ HOUR_REVISIONS_LAYOUT = Layout(
 )
 
 
-def _parsed_files(warehouse: Warehouse, root: str, files_per_batch: int) -> DataFrame:
-    lines = archives.stream_raw_lines(warehouse.spark, root, files_per_batch)
-    # A batch is often a single gzip file, which one task reads; all cores can still parse it.
-    return parse_lines(lines.repartition(parallelism(warehouse.spark)))
-
-
-def _load_hours(warehouse: Warehouse, parsed: DataFrame, batch_id: int) -> None:
-    hours = list_hours(parsed)
-    if hours:
-        replace_hours(warehouse, store_parsed(warehouse, parsed, hours), hours)
+def _load_files(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
+    load_files(warehouse, dict(files.select("path", "length").collect()), list_hours(files))
 
 
 def ingest_new_files(
@@ -44,8 +34,8 @@ def ingest_new_files(
 
     Files are told apart by path. For hours that get published again, see ``ingest_revisions``.
     """
-    parsed = _parsed_files(warehouse, warehouse.raw_root, files_per_batch)
-    run_stream(warehouse, "ingest_new_files", parsed, _load_hours, every=every)
+    files = archives.stream_raw_files(warehouse.spark, warehouse.raw_root, files_per_batch)
+    run_stream(warehouse, "ingest_new_files", files, _load_files, every=every)
 
 
 def hour_revisions(warehouse: Warehouse) -> Table:
@@ -53,11 +43,10 @@ def hour_revisions(warehouse: Warehouse) -> Table:
     return warehouse.table("hour_revisions", HOUR_REVISIONS_LAYOUT)
 
 
-def _load_newer_revisions(warehouse: Warehouse, parsed: DataFrame, batch_id: int) -> None:
+def _load_newer_revisions(warehouse: Warehouse, files: DataFrame, batch_id: int) -> None:
     ledger = hour_revisions(warehouse)
-    ledger.recover()
-    current = newest_revisions(parsed, known=ledger.read())
-    _load_hours(warehouse, current, batch_id)
+    current = newest_revisions(files, known=ledger.read_settled())
+    _load_files(warehouse, current, batch_id)
     ledger.upsert(current.select("archive_hour", "revision").distinct())
 
 
@@ -68,8 +57,8 @@ def ingest_revisions(
     every: timedelta | None = None,
 ) -> None:
     """Keep each hour at the highest revision that has appeared under ``root``, in any order."""
-    parsed = _parsed_files(warehouse, root, files_per_batch)
-    run_stream(warehouse, "ingest_revisions", parsed, _load_newer_revisions, every=every)
+    files = archives.stream_raw_files(warehouse.spark, root, files_per_batch)
+    run_stream(warehouse, "ingest_revisions", files, _load_newer_revisions, every=every)
 
 
 def append_and_refresh(

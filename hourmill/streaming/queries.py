@@ -74,7 +74,7 @@ def stream_user_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest login, kept current from the stream of fact rows."""
     warehouse = Warehouse.temporary(spark)
     identities.track_logins(warehouse, Snapshot(spark, data_dir).stream("fact_events"))
-    return identities.user_logins(warehouse).read().drop("shard")
+    return identities.user_logins(warehouse)
 
 
 def stream_repo_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

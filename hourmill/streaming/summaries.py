@@ -10,6 +10,7 @@ from hourmill.functions.events import any_of, event_day
 from hourmill.functions.times import DAY, is_among_days
 from hourmill.operators.hours import list_days
 from hourmill.operators.summaries import (
+    STACKED_KEY,
     add_up,
     count_keyed_events,
     has_null_key,
@@ -18,17 +19,17 @@ from hourmill.operators.summaries import (
     unstack_summary,
 )
 from hourmill.schemas import EVENT_SUMMARY, FACT_DDL, Summary
-from hourmill.session import run_together
+from hourmill.session import persisted, run_together
 from hourmill.sources.tables import Layout, Table
 from hourmill.sources.warehouse import Warehouse, summary_layout
 from hourmill.streaming.runner import append_batch, run_stream
 
 _WIDE_COUNTS = ", ".join(f"{count} bigint" for count in EVENT_SUMMARY.counts)
 
-BATCH_COUNTS_LAYOUT = Layout(
+RUNNING_TOTALS_LAYOUT = Layout(
     f"summary string, key_value string, key_name string, {_WIDE_COUNTS},"
-    " aggregation_date date, batch_id bigint",
-    partition_by=("aggregation_date", "batch_id"),
+    " last_batch_id bigint, aggregation_date date",
+    partition_by=("aggregation_date",),
     sort_by=("summary",),
 )
 UNCOUNTED_EVENTS_LAYOUT = Layout(f"{FACT_DDL}, summary string, batch_id bigint", ("batch_id",))
@@ -44,21 +45,30 @@ def uncounted_events(warehouse: Warehouse) -> Table:
     return warehouse.table("uncounted_events", UNCOUNTED_EVENTS_LAYOUT)
 
 
+def _advance_totals(totals: Table, counts: DataFrame, is_touched: Column, batch_id: int) -> None:
+    """Add a batch's stacked ``counts`` to the totals of its days, unless they bear its stamp."""
+    stored = totals.read_settled().where(is_touched)
+    if stored.where(F.col("last_batch_id") == batch_id).isEmpty():
+        by_key = stored.select(counts.columns).union(counts).groupBy(*STACKED_KEY)
+        added_up = by_key.agg(*(F.sum(name).alias(name) for name in EVENT_SUMMARY.counts))
+        with persisted(added_up.withColumn("last_batch_id", F.lit(batch_id))) as advanced:
+            totals.replace_rows(is_touched, advanced)
+
+
 def _add_batch_counts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    batch_counts = warehouse.table("batch_counts", BATCH_COUNTS_LAYOUT)
+    totals = warehouse.table("running_totals", RUNNING_TOTALS_LAYOUT)
     counts = stack_summaries({s: count_keyed_events(batch, s) for s in warehouse.summaries})
     uncounted = null_key_events(batch, warehouse.summaries)
-    days, *_ = run_together(
+    is_touched = is_among_days("aggregation_date", list_days(batch, event_day()))
+    run_together(
         warehouse.spark,
-        partial(list_days, batch, event_day()),
-        partial(append_batch, batch_counts, counts, batch_id),
+        partial(_advance_totals, totals, counts, is_touched, batch_id),
         partial(append_batch, uncounted_events(warehouse), uncounted, batch_id),
     )
-    is_touched = is_among_days("aggregation_date", days)
 
     def upsert(summary: Summary) -> None:
-        parts = unstack_summary(batch_counts.read().where(is_touched), summary)
-        warehouse.summary(summary).upsert(add_up(parts, summary), is_touched)
+        own = unstack_summary(totals.read().where(is_touched), summary)
+        warehouse.summary(summary).upsert(own, is_touched)
 
     run_together(warehouse.spark, *(partial(upsert, summary) for summary in warehouse.summaries))
 
@@ -68,8 +78,8 @@ def maintain_summaries(
 ) -> None:
     """Keep the summaries equal to the counts over all of a stream, however late its rows are.
 
-    No watermark could ever retire a day, so each batch's counts go to a table partitioned by day
-    instead of into streaming state. Only the days that a batch touches are added up again.
+    No watermark could ever retire a day, so the running totals lie in a table partitioned by day
+    instead of in streaming state. A batch reads and writes only the totals of the days it touches.
     """
     # Batches are cached, and only quarantined rows need the columns that no count uses.
     is_uncounted = any_of(map(has_null_key, warehouse.summaries))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.named_queries import named_queries
 from hourmill.schemas import CLEAN_DDL, FACT_COLUMNS, FACT_DDL, LINES_DDL
+from hourmill.sources.tables import Table
 
 
 def data_dir(scale: str) -> str:
@@ -69,6 +70,16 @@ def lines(spark: SparkSession, files: dict[str, list[str]]) -> DataFrame:
     return frame(spark, ((number, *pair) for number, pair in enumerate(pairs)), LINES_DDL)
 
 
+def folder_of(table: Table) -> Path:
+    """Where a table of a temporary warehouse keeps its files."""
+    return Path(table.path.removeprefix("file:"))
+
+
+def files_of(table: Table, pattern: str = "*") -> set[Path]:
+    """The data files in the partition folders that match ``pattern``."""
+    return set(folder_of(table).glob(f"{pattern}/**/*.parquet"))
+
+
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
     return [(value is not None, value) for value in exact_first]

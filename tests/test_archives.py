@@ -9,6 +9,7 @@ import pytest
 
 from hourmill import Warehouse
 from hourmill.operators.hours import hours_between, manifest
+from hourmill.operators.records import infer_schema, typed_records
 from hourmill.quality.raw_layer import find_damaged_hours, hours_to_refetch
 from hourmill.sources import archives, gzip_tasks
 from hourmill.sources.archives import ArchiveSource
@@ -88,9 +89,8 @@ def test_web_downloads_are_retried(monkeypatch, tmp_path, responses, status):
     assert (tmp_path / "a").exists() == (status == "landed")
 
 
-def test_an_hour_compressed_in_many_blocks_comes_back_exactly(spark, setting, tmp_path):
+def test_an_hour_compressed_in_many_parts_comes_back_exactly(spark, setting, tmp_path):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     large = ["", " ", "é😀 ", "x" * 70_000, *map(str, range(200)), "same", "same", ""]
     files = {"2024-03-01T05": large, "2024-03-01T06": ["old"], "2024-03-01T07": [""]}
     archives.land_lines(lines(spark, files), str(tmp_path))
@@ -122,7 +122,30 @@ def test_damaged_files_are_listed_for_another_fetch(spark, tmp_path):
 def test_inference_finds_nested_fields_and_times(spark, tmp_path):
     texts = [event_line(payload={"commits": [{"sha": "a1"}]}), "not json"]
     archives.land_lines(lines(spark, {"2024-03-01T05": texts}), str(tmp_path))
-    records = archives.read_raw_inferred(spark, str(tmp_path)).where("id IS NOT NULL")
+    landed = archives.read_raw_lines(spark, str(tmp_path))
+    records = typed_records(landed, infer_schema(landed))
     assert rows_of(records, "archive_hour", "created_at", "actor.id", "payload.commits.sha") == [
         (at("2024-03-01T05"), at("2024-03-01T10"), 10, ["a1"])
     ]
+
+
+def test_a_joined_file_that_is_cut_anywhere_is_damaged(tmp_path):
+    put(tmp_path / "part", gzip.compress(b"line\n"))
+    gzip_tasks.join_parts(f"file:{tmp_path}/whole", [f"file:{tmp_path}/part"] * 2)
+    assert gzip_tasks.inspect_file(f"file:{tmp_path}/whole") == {"status": "sound", "n_lines": 2}
+    content = (tmp_path / "whole").read_bytes()
+    for length in range(len(content)):
+        put(tmp_path / "cut", content[:length])
+        assert gzip_tasks.inspect_file(f"file:{tmp_path}/cut")["status"] == "damaged"
+
+
+def test_lines_keep_a_leading_mark_and_their_numbers_at_any_parallelism(spark, setting, tmp_path):
+    files = {f"2024-03-01T{hour:02}": [f"{hour}.{n}" for n in range(hour)] for hour in range(1, 12)}
+    files |= {"2024-03-01T20": ["\ufeff{}", "\ufeffb"], "2024-03-01T21": ["\ufeff", "\ufeff\ufeff"]}
+    archives.land_lines(lines(spark, files), str(tmp_path))
+    expected = [(at(hour), *line) for hour, texts in files.items() for line in enumerate(texts, 1)]
+    for n_tasks in (1, 16):
+        setting("spark.sql.files.minPartitionNum", n_tasks)
+        assert rows_of(archives.read_numbered_lines(spark, str(tmp_path))) == expected
+    unnumbered = archives.read_raw_lines(spark, str(tmp_path))
+    assert rows_of(unnumbered) == sorted((hour, text) for hour, _, text in expected)

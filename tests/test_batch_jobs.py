@@ -9,7 +9,8 @@ from hourmill import Warehouse
 from hourmill.functions.times import DayRange
 from hourmill.operators.hours import events_within, hours_between
 from hourmill.operators.summaries import summarize
-from hourmill.plans import ingest, load, refresh
+from hourmill.plans import erasure, ingest, load, refresh, schedule
+from hourmill.plans.sql import SqlSession
 from hourmill.schemas import EVENT_SUMMARY, REPO_SUMMARY, USER_SUMMARY, EventField
 from hourmill.sources import archives
 from hourmill.sources.tables import Table
@@ -19,6 +20,7 @@ from tests.support import (
     event,
     event_line,
     facts,
+    files_of,
     frame,
     lines,
     rows_of,
@@ -196,3 +198,69 @@ def test_a_daily_count_prunes_and_shuffles_once(spark, warehouse, capsys):
     assert re.search(r"PartitionFilters: .*event_date.* < 2024-03-02", plan)
     assert "ReadSchema: struct<event_created_at:timestamp,is_public:boolean,user_id:string>" in plan
     assert len(re.findall(r"\) Exchange", plan)) == 1
+
+
+@pytest.mark.parametrize("job", [refresh.catch_up, refresh.refresh_days])
+def test_a_half_done_reload_is_not_counted(spark, user_warehouse, stop_once, caplog, job):
+    load.replace_hours(user_warehouse, clean_events(spark, [event(), event(NEXT_HOUR)]))
+    stop_once(Table, "_overwrite")
+    with pytest.raises(RuntimeError, match="stopped"):
+        load.replace_hours(user_warehouse, clean_events(spark, [event(), event()]))
+    for file in files_of(user_warehouse.fact, "*/hour_of_day=10"):
+        file.unlink()
+    SqlSession.over(user_warehouse)
+    assert "all_events has an unfinished write" in caplog.text
+
+    job(user_warehouse, DayRange(MAR_1, MAR_2))
+
+    assert stored(user_warehouse, USER_SUMMARY) == [(MAR_1, "10", 3, 3, 0)]
+
+
+def test_a_refused_day_leaves_all_tables_and_stays_stale(spark, warehouse):
+    keyless = event(event_type=None, user_id=None, repo_id=None)
+    load.replace_hours(warehouse, clean_events(spark, [keyless, event("2024-03-02T10:00")]))
+    assert len(refresh.refresh_days(warehouse, DayRange(MAR_1, MAR_2))) == 3
+    for summary in warehouse.summaries:
+        assert spark.table(f"{warehouse.database}.{summary.table}").isEmpty()
+    refresh.refresh_days(warehouse, DayRange(MAR_1, MAR_3))
+    assert refresh.stale_days(warehouse) == ["2024-03-01"]
+
+
+def test_scheduled_runs_wait_catch_up_and_survive_a_stop(spark, user_warehouse, stop_once):
+    late = event(archive_hour=at("2024-03-02T23"))
+    events = facts(spark, [event(), event("2024-03-01T23:59"), event("2024-03-02T00:00"), late])
+
+    def run(time):
+        return schedule.run_scheduled(user_warehouse, events, at(time))
+
+    assert run("2024-03-02T23:59") == []
+    assert run("2024-03-03T00:00") == ["2024-03-01"]
+    assert stored(user_warehouse, USER_SUMMARY) == [(MAR_1, "10", 2, 2, 0)]
+    stop_once(schedule, "store_facts", after=True)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run("2024-03-04T00:00")
+    assert run("2024-03-09T00:00") == ["2024-03-01", "2024-03-02"]
+    assert run("2024-03-09T00:00") == []
+    assert stored(user_warehouse, USER_SUMMARY) == [(MAR_1, "10", 3, 3, 0), (MAR_2, "10", 1, 1, 0)]
+
+
+def test_erasure_removes_only_the_accounts_own_rows(spark, user_warehouse, stop_once):
+    mentions = event_line("8", actor={"id": "10"}, repo={"id": 10}, payload={"actor": {"id": 10}})
+    files = {HOUR: [*ARCHIVE, mentions], NEXT_HOUR: [event_line("9")]}
+    ingest.replay_lines(user_warehouse, lines(spark, files))
+    accounts = frame(spark, [("10",), ("10",), ("011",), (None,)], "user_id string")
+    stop_once(Table, "_overwrite")
+    with pytest.raises(RuntimeError, match="stopped"):
+        erasure.erase_accounts(user_warehouse, accounts)
+
+    report = erasure.erase_accounts(user_warehouse, accounts)
+
+    kept = {"clean": 3, "fact": 3, "null_key_events": 2, "raw": 5, "user_summary": 1}
+    assert rows_of(report) == [(layer, MAR_1, 0, n_kept) for layer, n_kept in kept.items()]
+    texts = [ARCHIVE[3], ARCHIVE[4], ARCHIVE[7], "", mentions]
+    raw = archives.read_numbered_lines(spark, user_warehouse.raw_root)
+    assert rows_of(raw) == [(at(HOUR), *line) for line in enumerate(texts, 1)]
+    for table in (user_warehouse.clean, user_warehouse.fact):
+        in_files = spark.read.parquet(*map(str, files_of(table)))
+        assert set(values_of(in_files, "event_id")) == {"3", "4", "8"}
+    assert files_of(user_warehouse.refused_events) == set()

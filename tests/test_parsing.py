@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from hourmill.functions.times import iso_timestamp
 from hourmill.operators import parsing
+from hourmill.operators.records import field_or_null, infer_schema, typed_records
+from hourmill.plans import ingest
 from hourmill.quality import raw_layer
 from hourmill.schemas import EVENT_COLUMNS, EventField
 from tests.support import at, event_line, frame, lines, rows_of, values_of
@@ -36,6 +38,8 @@ NOT_OBJECTS = [
     '{"id":"1"} trailing',
     '{"id":"1"}{"id":"2"}',
     '{"id":"1"},{"id":"2"}',
+    '{"id":"1"},{"end_5f0c2b7e":true}',
+    '{"id":"1"},"end_5f0c2b7e"',
     '{"id":"1"}}',
     '{"id":"1"}]',
     '{"id":"1"}],"x":[{"id":"2"}',
@@ -72,7 +76,8 @@ def test_an_event_is_flattened_to_ten_columns(spark):
         ("1", "PushEvent", at(HOUR), True, 10, "ann", "ann", 100, "o/a", "u")
     ]
     assert rows_of(parsing.to_fact_types(events), "user_id", "repo_id") == [("10", "100")]
-    assert rows_of(parsing.nest_events(events), "actor.login", "repo.id") == [("ann", 100)]
+    nested = typed_records(lines(spark, {HOUR: [event_line()]}))
+    assert rows_of(nested, "actor.login", "repo.id") == [("ann", 100)]
 
 
 def test_names_are_case_sensitive_and_may_be_escaped(spark):
@@ -177,3 +182,46 @@ def test_drift_tells_absent_from_unusable(spark, field, expected):
     ]
     drift = raw_layer.field_drift(lines(spark, {HOUR: texts})).where(F.col("field") == field)
     assert rows_of(drift, "n_absent", "n_unusable", "is_lost") == [expected]
+
+
+def test_census_reaches_any_depth_and_tells_numbers_by_their_spelling(spark):
+    long_name = "n:" + "1" * 30
+    numbers = f'{{"f":1.0,"g":{"1" * 20}.0,"i":{"9" * 1_200},"{long_name}":-{"9" * 19},"":{{}}}}'
+    deep = '{"a":' * 300 + "0" + "}" * 300
+    census = rows_of(raw_layer.field_census(lines(spark, {HOUR: [numbers, deep]})))
+    types = {path: json_type for path, json_type, _ in census}
+    assert len(census) == 305 and types[".".join("a" * 300)] == "integer"
+    spelled = [types[path] for path in ("f", "g", "i", long_name, "")]
+    assert spelled == ["float", "float", "integer", "integer", "object"]
+
+
+def test_raw_views_have_typed_payloads(spark, warehouse):
+    payload = {"commits": [{"author": {"name": "Ann"}}, 7], "pull_request": {"merged": True}}
+    archive = lines(spark, {HOUR: [event_line(payload=payload, org={"id": 3}), "not json"]})
+    ingest.scan_lines(warehouse, archive).createOrReplaceTempView("raw_events")
+    ingest.clean_lines(warehouse, archive)
+    fields = "actor.id, org.id, payload.commits.author.name, payload.pull_request.merged"
+    for view in ("raw", "raw_events"):
+        found = rows_of(spark.sql(f"SELECT created_at, {fields} FROM {view}"))
+        assert found == [(at(HOUR), 10, 3, ["Ann", None], True)]
+
+
+def test_inference_takes_the_commonest_type_and_nulls_the_rest(spark):
+    usual = {"n": 1, "w": 2, "at": "2024-03-01T10:00:00Z", "s": "x", "o": {"a.b": [True]}}
+    stray = {"n": "1", "w": 0.5, "at": "soon", "s": [1], "o": 3, "N": False, "line_id": "mine"}
+    mixed = {"w": "2", "o": {"a.b": ["true", False]}, "never": None, "empty": {}}
+    archive = lines(spark, {HOUR: [*map(json.dumps, [usual, usual, stray, mixed]), "[]"]})
+    records = typed_records(archive, infer_schema(archive)).drop("archive_hour")
+
+    assert records.schema.simpleString() == (
+        "struct<line_id:bigint,N_:boolean,at:timestamp,empty:string,line_id_:string,n:bigint,"
+        "never:string,o:struct<a.b:array<boolean>>,s:string,w:double>"
+    )
+    assert rows_of(records)[1:] == [
+        (1, None, at(HOUR), None, None, 1, None, {"a.b": [True]}, "x", 2.0),
+        (2, False, None, None, "mine", None, None, None, "[1]", 0.5),
+        (3, None, None, "{}", None, None, None, {"a.b": [None, False]}, None, None),
+    ]
+    asked = [("w", "bigint"), ("n", "double"), ("n", "boolean"), ("N", "string"), ("x[0].y", "int")]
+    fields = records.select("line_id", *(field_or_null(records, *each) for each in asked))
+    assert rows_of(fields)[1:3] == [(1, 2, 1.0, *[None] * 3), (2, *[None] * 3, "false", None)]

@@ -11,6 +11,7 @@ from hourmill.plans.publish import event_table, summary_table
 from hourmill.plans.sql import SqlSession
 from hourmill.schemas import REPO_SUMMARY
 from hourmill.sources.database import URL_SETTING, Database
+from hourmill.sources.tables import Table
 from tests.support import data_dir, event, event_line, facts, values_of
 
 # A login made up to look like an attack on the statement.
@@ -85,3 +86,35 @@ def test_named_queries_can_be_listed_and_run(spark, capsys):
     assert "daily_event_summary: Total, public and private" in capsys.readouterr().out
     assert main(["query", "daily_event_summary", data_dir("sf0.001")]) == 0
     assert "total_private_events" in capsys.readouterr().out
+
+
+def test_the_schedule_counts_the_last_hour_and_late_events(spark, setting, stop_once, tmp_path):
+    database = f"lake_{uuid.uuid4().hex}"
+    place = ["--root", str(tmp_path / "lake"), "--database", database]
+
+    def ingest(published_hour, now):
+        line = event_line(time="2024-03-01T23:30:00Z")
+        (tmp_path / f"{published_hour}.json.gz").write_bytes(gzip.compress(line.encode()))
+        assert main(["ingest", *place, "--source", str(tmp_path), "--now", now]) == 0
+
+    def refresh(now):
+        assert main(["refresh", *place, "--now", now]) == 0
+        return values_of(spark.table(f"{database}.daily_event_summary"), "total_events")
+
+    assert refresh("2024-03-02T00:00") == []
+    ingest("2024-03-01-23", "2024-03-02T01:00")
+    assert refresh("2024-03-03T00:00") == [1]
+    ingest("2024-03-03-5", "2024-03-03T07:00")
+    assert refresh("2024-03-04T00:00") == [2]
+    entries = [path for path in (tmp_path / "lake/_stale_days").glob("*/*") if path.is_dir()]
+    assert entries and all(path.with_suffix(".closed").exists() for path in entries)
+
+    stop_once(Table, "_overwrite")
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest("2024-03-03-5", "2024-03-03T07:00")
+    for file in (tmp_path / "lake/fact_events").glob("*/hour_of_day=5/*/*.parquet"):
+        file.unlink()
+    setting(URL_SETTING, f"jdbc:derby:memory:{database};create=true")
+    assert main(["publish", *place, "--start", "2024-03-01"]) == 0
+    published = summary_table(Database.from_settings(spark), REPO_SUMMARY)
+    assert values_of(published.read("aggregation_date"), "total_events") == [2]

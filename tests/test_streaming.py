@@ -13,7 +13,17 @@ from hourmill import Warehouse
 from hourmill.schemas import REPO_SUMMARY, USER_SUMMARY
 from hourmill.sources import archives
 from hourmill.streaming import identities, ingest, stars, summaries
-from tests.support import at, clean_events, event, event_line, facts, lines, rows_of, values_of
+from tests.support import (
+    at,
+    clean_events,
+    event,
+    event_line,
+    facts,
+    files_of,
+    lines,
+    rows_of,
+    values_of,
+)
 
 MAR_1, MAR_2 = date(2024, 3, 1), date(2024, 3, 2)
 
@@ -56,7 +66,7 @@ def test_raw_files_are_loaded_once(spark, warehouse, stop_once):
     # The second line is cut off on purpose.
     files = {"2024-03-01T10": [event_line("1"), '{"id":'], "2024-03-01T11": [event_line("2")] * 2}
     archives.land_lines(lines(spark, files), warehouse.raw_root)
-    stop_once(ingest, "replace_hours", after=True)
+    stop_once(ingest, "load_files", after=True)
     with pytest.raises(StreamingQueryException, match="stopped"):
         ingest.ingest_new_files(warehouse, files_per_batch=1)
     for _ in range(2):
@@ -142,7 +152,7 @@ def test_a_late_row_never_overwrites_a_newer_login(warehouse, deliver, deliver_t
     deliver(identities.track_logins, [event(), event(user_login="Ann"), event(user_id="11")])
     late = [event("2024-01-01T00:00", user_login="zed"), event("2024-04-01T00:00", user_login=None)]
     deliver_twice(identities.track_logins, identities, "_upsert_logins", late)
-    assert rows_of(identities.user_logins(warehouse).read().drop("shard")) == [
+    assert rows_of(identities.user_logins(warehouse)) == [
         ("10", "ann", at("2024-03-01T10"), 3),
         ("11", "ann", at("2024-03-01T10"), 1),
     ]
@@ -174,3 +184,20 @@ def test_either_side_of_a_match_may_come_first(warehouse, deliver, deliver_twice
         ("10", at("2024-03-01T23:30")),
         ("10", at("2024-03-02T00:30")),
     ]
+
+
+def test_a_batch_reads_one_total_per_key_however_many_came_before(warehouse, deliver):
+    for _ in range(3):
+        deliver(summaries.maintain_summaries, [event()])
+    totals = warehouse.table("running_totals", summaries.RUNNING_TOTALS_LAYOUT).read()
+    assert rows_of(totals, "total_events", "last_batch_id") == [(3, 2)] * 3
+
+
+def test_a_small_batch_of_logins_writes_only_its_own_rows(warehouse, deliver):
+    deliver(identities.track_logins, [event(user_id=str(n**5)) for n in range(3_000)])
+    table = warehouse.table("user_logins", identities.USER_LOGINS_LAYOUT)
+    before = files_of(table)
+    deliver(identities.track_logins, [event("2024-04-01T00:00", user_id="1", user_login="new")])
+    assert before < files_of(table) and table.read().count() == 3_001
+    changed = identities.user_logins(warehouse).where("n_logins > 1")
+    assert rows_of(changed) == [("1", "new", at("2024-04-01"), 2)]

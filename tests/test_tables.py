@@ -1,18 +1,20 @@
 """Writes to partitioned tables, and what a stopped write leaves behind."""
 
+import re
 import shutil
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hourmill import Warehouse
-from hourmill.functions.times import is_among_days
+from hourmill.analytics import names
+from hourmill.functions.times import is_among_days, is_among_hours
 from hourmill.operators.constraints import ConstraintError
-from hourmill.schemas import REPO_SUMMARY
+from hourmill.schemas import FACT_COLUMNS, REPO_SUMMARY
+from hourmill.sources import merging
 from hourmill.sources.tables import Table
-from tests.support import event, facts, frame, rows_of, values_of
+from tests.support import at, event, facts, files_of, folder_of, frame, rows_of, values_of
 
 DAY, OTHER_DAY = date(2024, 1, 1), date(2023, 12, 31)
 STORED = [(OTHER_DAY, "200", "o/c", 1), (DAY, "100", "o/a", 9), (DAY, "300", "o/z", None)]
@@ -24,10 +26,6 @@ def counts(spark, rows):
     return frame(spark, rows, REPO_SUMMARY.ddl.replace(" int", " bigint"))
 
 
-def folder_of(table):
-    return Path(table.path.removeprefix("file:"))
-
-
 def reopen(warehouse):
     """The same files as a new application with an empty catalog sees them."""
     return Warehouse(warehouse.spark, warehouse.root, f"{warehouse.database}_again")
@@ -112,7 +110,7 @@ def test_compaction_merges_files_and_keeps_rows(spark, warehouse):
     for event_id in "112":
         warehouse.fact.append(facts(spark, [event(event_id=event_id)]))
     warehouse.fact.compact(is_among_days("archive_date", ["2024-03-01"]))
-    assert len(list(folder_of(warehouse.fact).glob("*/*/*.parquet"))) == 1
+    assert len(list(folder_of(warehouse.fact).rglob("*.parquet"))) == 1
     assert values_of(warehouse.fact.read(), "event_id") == ["1", "1", "2"]
 
 
@@ -125,3 +123,82 @@ def test_clustered_files_of_one_day_cover_separate_ranges(spark, warehouse, sett
     ranges = rows_of(files.agg(F.min(order), F.max(order)).drop("file"))
     ends = [end for file_range in ranges for end in file_range]
     assert len(ranges) > 1 and ends == sorted(ends)
+
+
+def arrived(hour, *times):
+    return [event(time, archive_hour=at(f"2024-03-01T{hour}")) for time in times]
+
+
+def replace_hour(spark, table, hour, rows):
+    table.replace_rows(is_among_hours([at(f"2024-03-01T{hour}")]), facts(spark, rows))
+
+
+def test_replacing_an_hour_writes_that_hour_alone(spark, warehouse, monkeypatch):
+    scattered = [None, *(f"{year}-03-01T10:00" for year in range(2000, 2025))]
+    others, corrected = arrived(11, "2024-03-01T10:00", None), arrived(10, "2024-03-01T10:30")
+    warehouse.fact.append(facts(spark, arrived(10, *scattered) + others))
+    untouched = files_of(warehouse.fact, "*/hour_of_day=11")
+    cleared, write_nothing = [], warehouse.fact._write_nothing
+    monkeypatch.setattr(Table, "_write_nothing", lambda _, at: cleared.append(write_nothing(at)))
+
+    replace_hour(spark, warehouse.fact, 10, corrected)
+
+    assert len(cleared) == 1
+    assert untouched < files_of(warehouse.fact) and len(files_of(warehouse.fact) - untouched) == 1
+    for table in (warehouse.fact, reopen(warehouse).fact):
+        assert rows_of(table.read(), *FACT_COLUMNS) == rows_of(facts(spark, others + corrected))
+
+
+def test_partitions_are_selected_by_their_plain_columns(warehouse, capsys):
+    chosen = {("2024-03-01", "10", "2024-02-01"), ("2024-03-02", "11", None)}
+    warehouse.fact.read().where(warehouse.fact._is_in(chosen)).explain("formatted")
+    (filters,) = re.findall("PartitionFilters: .*", capsys.readouterr().out)
+    assert re.search(r"archive_date#\d+ IN .*hour_of_day#\d+ IN .*event_date#\d+ = ", filters)
+
+
+def test_a_stopped_first_load_of_an_hour_is_taken_back(spark, warehouse, stop_once):
+    replace_hour(spark, warehouse.fact, 10, arrived(10, None))
+    stop_once(Table, "_insert", after=True)
+    with pytest.raises(RuntimeError, match="stopped"):
+        replace_hour(spark, warehouse.fact, 11, arrived(11, None, "2024-03-01T11:00"))
+    min(files_of(warehouse.fact, "*/hour_of_day=11")).unlink()
+    assert values_of(reopen(warehouse).fact.read_settled(), "hour_of_day") == [10]
+
+
+def test_compaction_survives_a_stop_and_leaves_hours_replaceable(spark, warehouse, stop_once):
+    rows = [row for hour in (10, 11, 12) for row in arrived(hour, None, *["2024-03-01T10:00"] * 2)]
+    table, everything = warehouse.fact, F.lit(True)
+    table.append(facts(spark, rows))
+    assert table.compact(everything, target_bytes=100) == (6, 9, 6, 9)
+    stop_once(Table, "_insert")
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.compact(everything)
+
+    assert table.compact(everything) == (2, 9, 2, 9)
+    compacted = files_of(table)
+    assert table.compact(everything) == (2, 9, 2, 9) and files_of(table) == compacted
+    assert rows_of(table.read(), *FACT_COLUMNS) == rows_of(facts(spark, rows))
+
+    replace_hour(spark, table, 10, arrived(10, None))
+    assert table.compact(everything) == (3, 7, 2, 7)
+    assert rows_of(table.read(), *FACT_COLUMNS) == rows_of(facts(spark, rows[:1] + rows[3:]))
+
+
+def test_small_batches_leave_a_merging_table_alone_until_they_add_up(spark, warehouse, monkeypatch):
+    def merge(time, ids):
+        rows = [event(time, repo_id=str(n), repo_name=f"{time}/{n**9}") for n in ids]
+        names.merge_into_directory(warehouse, facts(spark, rows))
+
+    monkeypatch.setattr(merging, "MAX_RECENT_FILES", 2)
+    table = warehouse.table("repo_directory", names.DIRECTORY_LAYOUT)
+    merge("2024-03-01", range(5_000))
+    folded = files_of(table)
+    for repo_id in (1, 2, 5_000):
+        merge("2024-03-02", [repo_id])
+    assert folded < files_of(table) and len(files_of(table) - folded) == 1
+    assert (table.read().count(), names.read_directory(warehouse).count()) == (5_003, 5_001)
+
+    merge("2024-02-01", range(4_000))
+    assert table.read().count() == 5_001
+    renamed = names.read_directory(warehouse).where("repo_id = '1'")
+    assert rows_of(renamed) == [("1", "2024-03-02/1", "u", at("2024-02-01"), at("2024-03-02"))]
