@@ -45,22 +45,24 @@ def influence_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85
 def dense_core(links: DataFrame, min_links: int = 3) -> DataFrame:
     """The largest set of nodes with ``min_links`` links each inside it, found by peeling.
 
-    A pass writes only the nodes that fall short. The edges are written anew when enough nodes have
-    gone to make that worthwhile.
+    Degrees are counted once. A pass subtracts from them only the links of the nodes that it has
+    just removed. Those links are dropped from the stored ones whenever the nodes have halved.
     """
+    is_short = F.col("core_degree") < min_links
     with scratch_folder(links.sparkSession, "core") as folder:
-        all_edges, n_edges = materialize_counting(as_edges(links), folder)
-        edges, n_peeled, n_pending = all_edges, 0, 0
-        while True:
-            short = degrees(edges).where(F.col("degree") < min_links).select("node")
-            short, n_short = materialize_counting(short, folder)
-            if not n_short:
-                break
-            for end in ("a", "b"):
-                edges = edges.join(short.toDF(end), end, "left_anti")
-            n_peeled, n_pending = n_peeled + n_short, n_pending + 1
-            if 10 * n_peeled >= n_edges or n_pending == ITERATIONS_PER_CHECKPOINT:
-                edges, n_edges = materialize_counting(edges, folder)
-                n_peeled = n_pending = 0
-        core = degrees(edges, "core_degree").join(degrees(all_edges), "node")
-        return materialize(core.select(node_type(), node_id(), "core_degree", "degree"))
+        edges = materialize(as_edges(links), folder)
+        nodes = degrees(edges).withColumn("core_degree", F.col("degree"))
+        nodes, n_short = materialize_counting(nodes, folder, is_short)
+        arcs = both_ways(edges)
+        n_left = n_stored = nodes.count()
+        while n_short:
+            cut = arcs.join(nodes.where(is_short).select("node"), "node", "left_semi")
+            losses = cut.groupBy(F.col("neighbour").alias("node")).count()
+            staying = nodes.where(~is_short).join(losses, "node", "left")
+            degree_left = F.col("core_degree") - F.zeroifnull("count")
+            n_left -= n_short
+            nodes = staying.withColumn("core_degree", degree_left).drop("count")
+            nodes, n_short = materialize_counting(nodes, folder, is_short)
+            if n_short and 2 * n_left <= n_stored:
+                arcs, n_stored = materialize(arcs.join(nodes, "node", "left_semi"), folder), n_left
+        return materialize(nodes.select(node_type(), node_id(), "core_degree", "degree"))
