@@ -1,97 +1,114 @@
 """Groups of accounts that star the same repositories at the same times.
 
 No two accounts are ever compared. A *wave* is a repository and a time slot in which several
-accounts starred it. A *step* leads an account from one of its waves to its next, and so passes over
-stars given elsewhere as cover. Accounts that take the same step are connected through that step,
-which keeps the work in proportion to the number of stars, even for a ring of a million accounts.
-Slots are fixed, so the smallest rings can go unnoticed if their stars straddle the edges of slots.
+accounts starred it. Slots overlap by half, so stars that are close in time always share one.
+Accounts and waves form a graph, which is peeled down to its dense core: accounts in the waves of
+several repositories, and waves that several such accounts take part in. Stars given as cover fall
+away, wherever they lie between the others, and each connected part of the core is a group. The work
+is in proportion to the number of stars, even for a ring of a million accounts.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import all_present
-from hourmill.functions.times import time_slot
+from hourmill.functions.times import HOUR, time_slot
 from hourmill.graph.components import connected_components
 from hourmill.graph.nodes import USER, node
-from hourmill.operators.ordering import in_sequence
-from hourmill.operators.skew import salted_join, with_group_size
-from hourmill.sources.scratch import materialize
-
-
-def _shared_steps(stars: DataFrame, slot_length: timedelta, min_accounts: int) -> DataFrame:
-    """Each account's shared steps, with the part of the smaller wave that takes the step."""
-    slotted = stars.select("user_id", "repo_id", time_slot("starred_at", slot_length).alias("slot"))
-    waves = with_group_size(slotted, ["repo_id", "slot"], ["user_id"], "wave_size")
-    waves = materialize(waves.where(F.col("wave_size") >= min_accounts))
-    steps = materialize(
-        in_sequence(waves, ["user_id"], ["slot", "repo_id"])
-        .where(all_present("next"))
-        .select(
-            "user_id",
-            F.to_json(F.struct("slot", "repo_id", "next")).alias("step"),
-            F.array("repo_id", "next.repo_id").alias("repo_ids"),
-            F.least("wave_size", "next.wave_size").alias("smaller_wave"),
-        )
-    )
-    return materialize(
-        with_group_size(steps, ["step"], ["user_id"], "n_takers")
-        .where(F.col("n_takers") >= min_accounts)
-        .withColumn("overlap", F.col("n_takers") / F.col("smaller_wave"))
+from hourmill.operators.skew import salted_join, splittable, with_group_size
+from hourmill.sources.filesystem import WorkFolder
+from hourmill.sources.scratch import materialize, materialize_counting, scratch_folder
+
+# Stars at most so far apart share a wave. The shorter reach finds rings on busy repositories.
+REACHES = (timedelta(minutes=10), HOUR)
+
+
+@dataclass(frozen=True)
+class Density:
+    """What a core asks of its accounts and waves.
+
+    Each account is in the waves of ``min_repos`` repositories. Each wave has ``min_accounts`` such
+    accounts, who are ``min_share`` of all that starred in it.
+    """
+
+    min_accounts: int
+    min_repos: int
+    min_share: float = 0.0
+
+
+RING = Density(min_accounts=4, min_repos=4, min_share=0.5)
+COINCIDENCE = Density(min_accounts=3, min_repos=2)
+
+
+def _waves(stars: DataFrame, reaches: Sequence[timedelta]) -> DataFrame:
+    names = (
+        F.concat_ws(":", F.lit(scale), time_slot("starred_at", reach) + ahead, "repo_id")
+        for scale, reach in enumerate(reaches)
+        for ahead in (0, 1)
     )
+    members = stars.select("user_id", "repo_id", F.explode(F.array(*names)).alias("wave"))
+    return with_group_size(members.distinct(), ["wave"], ["user_id"], "wave_size")
+
+
+def _core(members: DataFrame, density: Density, folder: WorkFolder) -> DataFrame:
+    quorum = F.greatest(F.lit(density.min_accounts), density.min_share * F.col("wave_size"))
+    n_before, n_members = None, members.count()
+    while n_members not in (0, n_before):
+        repos = members.select("user_id", "repo_id").distinct().groupBy("user_id").count()
+        regulars = repos.where(F.col("count") >= density.min_repos).select("user_id")
+        members = members.join(splittable(regulars), "user_id", "left_semi")
+        dense = members.groupBy("wave", "wave_size").count().where(F.col("count") >= quorum)
+        members = members.join(splittable(dense.select("wave")), "wave", "left_semi")
+        n_before = n_members
+        members, n_members = materialize_counting(members, folder)
+    return members
 
 
 def lockstep_groups(
     stars: DataFrame,
-    slot_length: timedelta = timedelta(hours=6),
-    min_accounts: int = 3,
-    min_repos: int = 3,
-    min_overlap: float = 0.5,
+    reaches: Sequence[timedelta] = REACHES,
+    ring: Density = RING,
+    coincidence: Density = COINCIDENCE,
 ) -> DataFrame:
-    """One row per account in a group of at least ``min_accounts`` that star in lockstep.
+    """One row per account in a group that stars in lockstep.
 
-    ``group_id`` is the group's smallest user id and ``n_repos`` the number of repositories it moved
-    between. ``n_lockstep_stars`` of the account's ``n_stars`` were given in step with others.
+    ``group_id`` is the group's smallest user id and ``n_repos`` the number of its repositories.
+    The account starred ``n_stars`` repositories, ``n_lockstep_stars`` of them in step with others.
 
-    Two repositories in the news also draw some of the same people. So a group ``is_suspicious``
-    only if it spans ``min_repos`` and those who take each step make up ``min_overlap`` of its
-    smaller wave. Accounts with such tight steps are grouped apart from the looser coincidences.
+    Two repositories in the news also draw some of the same people. So only groups as dense as
+    ``ring`` are marked ``is_suspicious``. The other accounts are grouped by ``coincidence``.
     """
-    stars = materialize(stars.where(all_present("starred_at")))
-    steps = _shared_steps(stars, slot_length, min_accounts).withColumn(
-        "is_tight", F.col("overlap") >= min_overlap
-    )
-    tiers = steps.groupBy("user_id").agg(F.bool_or("is_tight").alias("has_tight_step"))
-    ties = materialize(
-        salted_join(steps, tiers, ["user_id"], ["step"])
-        .where("is_tight = has_tight_step")
-        .withColumn("node", node(USER, "user_id"))
-    )
-    components = connected_components(ties.select("node", "step").toDF("a", "b"))
-    group_stars = ties.join(components, "node").select(
-        "component", "user_id", "is_tight", F.explode("repo_ids").alias("repo_id")
-    )
-    groups = group_stars.groupBy("component").agg(
+    with scratch_folder(stars.sparkSession, "lockstep") as folder:
+        stars = materialize(stars.where(all_present("starred_at")), folder)
+        smallest = min(ring.min_accounts, coincidence.min_accounts)
+        members = materialize(_waves(stars, reaches).where(F.col("wave_size") >= smallest), folder)
+        tight = _core(members, ring, folder)
+        suspects = splittable(tight.select("user_id").distinct())
+        others = members.join(suspects, "user_id", "left_anti")
+        loose = _core(materialize(others, folder), coincidence, folder)
+        ties = tight.withColumn("is_suspicious", F.lit(True)).unionByName(
+            loose.withColumn("is_suspicious", F.lit(False))
+        )
+        return materialize(_describe_groups(ties, stars))
+
+
+def _describe_groups(ties: DataFrame, stars: DataFrame) -> DataFrame:
+    ties = ties.withColumn("node", node(USER, "user_id"))
+    edges = ties.select("node", F.concat_ws(":", "is_suspicious", "wave")).toDF("a", "b")
+    grouped = ties.join(connected_components(edges), "node")
+    groups = grouped.groupBy("component").agg(
         F.min("user_id").alias("group_id"),
         F.count_distinct("user_id").alias("n_accounts"),
         F.count_distinct("repo_id").alias("n_repos"),
     )
-    accounts = group_stars.groupBy("component", "user_id", "is_tight").agg(
+    accounts = grouped.groupBy("component", "user_id", "is_suspicious").agg(
         F.count_distinct("repo_id").alias("n_lockstep_stars")
     )
-    return (
-        salted_join(accounts, groups, ["component"], ["user_id"])
-        .where(F.col("n_accounts") >= min_accounts)
-        .join(stars.groupBy("user_id").agg(F.count("*").alias("n_stars")), "user_id")
-        .select(
-            "group_id",
-            "user_id",
-            "n_accounts",
-            "n_repos",
-            "n_lockstep_stars",
-            "n_stars",
-            (F.col("is_tight") & (F.col("n_repos") >= min_repos)).alias("is_suspicious"),
-        )
-    )
+    totals = stars.groupBy("user_id").agg(F.count_distinct("repo_id").alias("n_stars"))
+    described = salted_join(accounts, groups, ["component"], ["user_id"]).join(totals, "user_id")
+    counts = ("n_accounts", "n_repos", "n_lockstep_stars", "n_stars")
+    return described.select("group_id", "user_id", *counts, "is_suspicious")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hourmill.analytics.payloads import fork_parents
-from hourmill.functions.events import PULL_REQUEST, PUSH, is_type
+from hourmill.functions.events import PULL_REQUEST, PUSH, STAR, all_present, is_type
 from hourmill.graph import centrality, communities, components, forks, lockstep
-from hourmill.operators.activity import stars, user_repo_links
+from hourmill.operators.activity import user_repo_links
+from hourmill.operators.parsing import to_fact_types
 from hourmill.sources.snapshot import Snapshot
 
 
@@ -36,5 +37,15 @@ def fork_family_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coordinated_star_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that star the same repositories in lockstep, and which are suspicious."""
-    return lockstep.lockstep_groups(stars(Snapshot(spark, data_dir).fact))
+    """Groups of accounts that star the same repositories in lockstep, and which are suspicious.
+
+    Stars that wait in the snapshot's ``star_events``, if it has that table, count too.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    events = snapshot.fact
+    if snapshot.has("star_events"):
+        events = events.unionByName(to_fact_types(snapshot.table("star_events")))
+    stars = events.where(is_type(STAR) & all_present("user_id", "repo_id"))
+    return lockstep.lockstep_groups(
+        stars.selectExpr("user_id", "repo_id", "event_created_at AS starred_at")
+    )

@@ -8,6 +8,7 @@ from hourmill.graph import centrality, communities, components, forks, lockstep,
 from tests.support import at, data_dir, frame, rows_of, sql_rows
 
 LINKS_DDL = "user_id string, repo_id string"
+STARS_DDL = f"{LINKS_DDL}, starred_at timestamp"
 
 
 def test_a_long_chain_is_one_network(spark):
@@ -23,7 +24,7 @@ def test_a_long_chain_is_one_network(spark):
 
 def test_peeling_follows_a_cascade_to_its_end(spark):
     core = [(user, repo) for user in "abc" for repo in "abc"]
-    ladder = [(f"u{n}", f"r{n + step}") for n in range(12) for step in (0, 1, 2)]
+    ladder = [(f"u{n}", f"r{n + step}") for n in range(30) for step in (0, 1, 2)]
     found = centrality.dense_core(frame(spark, [*core, *ladder, ("a", "r0")], LINKS_DDL))
     assert rows_of(found) == [
         (kind, name, 3, 4 if (kind, name) == ("user", "a") else 3)
@@ -83,9 +84,35 @@ def test_a_planted_ring_stands_out_from_a_coincidence(spark):
         stars |= {(user, f"r{rng.randrange(500)}"): around(0, 40_000) for _ in range(4)}
     rows = [(*pair, time) for pair, time in stars.items()] + [("ring0", "undated", None)]
 
-    found = lockstep.lockstep_groups(frame(spark, rows, f"{LINKS_DDL}, starred_at timestamp"))
+    found = lockstep.lockstep_groups(frame(spark, rows, STARS_DDL))
 
     assert rows_of(found.drop("n_stars")) == [
         *(("ring0", user, 8, 5, 5, True) for user in ring),
         *(("user56", user, 4, 2, 2, False) for user in crowd[56:60]),
     ]
+
+
+def test_rings_are_found_behind_cover_and_across_the_edges_of_slots(spark):
+    def together(group, n_accounts, time, minutes_apart):
+        return [
+            (f"{group}{n}", f"{group}/{day}", at(time) + timedelta(day, minutes=n * minutes_apart))
+            for n in range(n_accounts)
+            for day in range(6)
+        ]
+
+    stars = together("covered", 10, "2024-03-01T03:00", 1)
+    for user, repo, time in list(stars):
+        cover, later = f"{repo}/{user}", time + timedelta(hours=8)
+        stars += [(fan, cover, later) for fan in (user, f"a{cover}", f"b{cover}")]
+    stars += together("edge", 4, "2024-03-01T05:58", 1)
+    stars += together("midnight", 5, "2024-03-01T23:57", 2)[1:]
+    stars += together("friend", 3, "2024-03-01T09:00", 1) + together("slow", 6, "2024-03-01", 200)
+    stars += [(user, "popular", at("2024-04-01")) for user in {user for user, _, _ in stars}]
+
+    found = lockstep.lockstep_groups(frame(spark, stars, STARS_DDL)).where("is_suspicious")
+
+    assert rows_of(found.groupBy("group_id", "n_accounts", "n_repos").count()) == [
+        ("covered0", 10, 6, 10),
+        ("edge0", 4, 6, 4),
+        ("midnight0", 5, 6, 5),
+    ]
