@@ -1,10 +1,15 @@
-"""Repository recommendations from an item-to-item neighbourhood model of stars."""
+"""Repository recommendations from MinHash communities of users (Das et al., WWW 2007).
+
+Under one hash of repositories, a user belongs to the community of the starred repository that
+hashes lowest. Two users meet there as often as their stars overlap. Each of several hashes gives a
+user one community, and the user is offered what those communities star most. No two users or
+repositories are ever paired, so the work is in proportion to the number of stars.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmill.operators.ordering import in_sequence, top_per_group
-from hourmill.operators.set_joins import pairs_sharing_two_users
 from hourmill.sources.scratch import materialize
 
 
@@ -12,19 +17,24 @@ def _best(candidates: DataFrame, n: int) -> DataFrame:
     return top_per_group(candidates, ["user_id"], [F.desc("score"), "repo_id"], n)
 
 
-def learn_neighbours(stars: DataFrame, star_counts: DataFrame, min_confidence: float) -> DataFrame:
-    """The model: the repositories that ``min_confidence`` of another's stargazers star too.
+def join_communities(stars: DataFrame, n_hashes: int) -> DataFrame:
+    """Each user's communities, named by their repository, and the number of hashes for each."""
+    lowest = (F.min_by("repo_id", F.xxhash64(F.lit(seed), "repo_id")) for seed in range(n_hashes))
+    chosen = stars.groupBy("user_id").agg(F.array(*lowest).alias("communities"))
+    drawn = chosen.select("user_id", F.explode("communities").alias("community"))
+    return drawn.groupBy("user_id", "community").agg(F.count("*").alias("n_hashes"))
+
 
-    A repository that nearly everyone stars says little about taste, and so gets few neighbours.
+def community_favourites(stars: DataFrame, memberships: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most starred repositories of each community, with a ``weight`` for each.
+
+    A single member's star is no favourite, and a large community says less about each member.
     """
-    pairs = pairs_sharing_two_users(stars).selectExpr(
-        "stack(2, repo_a, repo_b, repo_b, repo_a) AS (repo_id, neighbour)", "n_common"
-    )
-    return (
-        pairs.join(star_counts, "repo_id")
-        .where(F.col("n_common") >= min_confidence * F.col("n_stars"))
-        .select("repo_id", "neighbour", (F.col("n_common") / F.sqrt("n_stars")).alias("weight"))
-    )
+    votes = memberships.join(stars, "user_id").groupBy("community", "repo_id").count()
+    best = top_per_group(votes.where("count > 1"), ["community"], [F.desc("count"), "repo_id"], n)
+    sizes = memberships.groupBy("community").agg(F.count("*").alias("size"))
+    weight = F.col("count") / F.sqrt("size")
+    return best.join(sizes, "community").select("community", "repo_id", weight.alias("weight"))
 
 
 def _rank_by_stars(star_counts: DataFrame) -> DataFrame:
@@ -58,22 +68,22 @@ def _popular_candidates(stars: DataFrame, ranks: DataFrame, n: int) -> DataFrame
     )
 
 
-def recommend(stars: DataFrame, n: int = 10, min_confidence: float = 0.1) -> DataFrame:
+def recommend(stars: DataFrame, n: int = 10, n_hashes: int = 16) -> DataFrame:
     """``n`` repositories for each user of ``stars``, none that they starred, best first.
 
-    A candidate's score adds up its weight as a neighbour of the user's stars. Where that leaves
+    A candidate's score adds up its weight in the user's communities. Where that leaves
     places open, the most starred repositories fill them.
     """
     pair = ["user_id", "repo_id"]
     stars = materialize(stars.select(pair))
     star_counts = materialize(stars.groupBy("repo_id").agg(F.count("*").alias("n_stars")))
-    neighbours = materialize(learn_neighbours(stars, star_counts, min_confidence))
+    memberships = materialize(join_communities(stars, n_hashes))
+    # Members have starred some of the favourites already, so a community offers more than n.
+    favourites = materialize(community_favourites(stars, memberships, 3 * n))
     # Decimals add up the same in any order, so that ties are ties on every run.
-    scored = (
-        stars.join(neighbours, "repo_id")
-        .groupBy("user_id", F.col("neighbour").alias("repo_id"))
-        .agg(F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double").alias("score"))
-    )
+    share = (F.col("weight") * F.col("n_hashes") / n_hashes).cast("decimal(18, 9)")
+    offers = memberships.join(favourites, "community").groupBy(pair)
+    scored = offers.agg(F.sum(share).cast("double").alias("score"))
     personal = materialize(_best(scored.join(stars, pair, "left_anti"), n))
 
     underserved = stars.join(personal.where(F.col("place") == n), "user_id", "left_anti")

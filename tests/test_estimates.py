@@ -111,8 +111,9 @@ def test_only_users_with_a_past_get_a_return_prediction(spark):
     assert all(0 < row[2] < 1 for row in found)
 
 
-def test_recommendations_beat_the_most_starred(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_the_most_starred(spark, scale):
+    folder = data_dir(scale)
     dated = """
         SELECT user_id, repo_id, min(event_created_at) FROM fact_events
         WHERE event_type = 'WatchEvent' AND user_id || repo_id || event_created_at IS NOT NULL
@@ -135,6 +136,16 @@ def test_recommendations_beat_the_most_starred(spark):
     assert hits >= 1.2 * popular_hits
 
 
+def test_accounts_that_share_very_many_stars_cost_no_pairs(spark):
+    shared = spark.range(100_000).selectExpr("explode(array('a', 'b'))", "string(id)")
+    own = frame(spark, [("a", "only a"), ("c", "7")], "user_id string, repo_id string")
+    found = recommendations.recommend(own.union(shared))
+    assert rows_of(found.groupBy("user_id").agg(F.count("*"), F.max("repo_id"))) == [
+        ("b", 1, "only a"),
+        ("c", 10, "10004"),
+    ]
+
+
 def test_a_user_gets_fewer_recommendations_only_if_fewer_exist(spark):
     repos = [f"r{n:02}" for n in range(40)]
     stars = [("all", repo) for repo in repos] + [("most", repo) for repo in repos[:37]]
