@@ -2,14 +2,15 @@
 
 Documents with equal sets are handled as one. Those that agree in a band of their signatures share a
 bucket, and two members of a bucket end up connected whenever they are similar enough. No bucket is
-capped, and none is expanded into all its pairs. Instead, in rounds:
-
-1. Members are compared with their bucket's pivots, by signature and then by full set. At first a
-   bucket has one pivot, which links a group of near copies of any size in as many comparisons.
-2. The pivots leave the bucket, and so do members that cannot have a link left to find: all of a
-   bucket that is already one component, and any with too few shingles in other components. That
-   empties the large buckets which a common passage makes of otherwise unrelated documents.
-3. What remains gets more pivots, until nothing remains.
+capped, and none is expanded into all its pairs:
+
+1. Members are compared with their bucket's pivot, by signature and then by full set. The pivot is
+   the most typical member, so a group of near copies of any size is linked in as many comparisons.
+2. Members of buckets that still span several components may have links left to find. They are filed
+   anew under their rarest shingles, one of which any two linked sets share (Xiao et al. 2008).
+   Members that cannot reach the threshold with another component are dropped. That empties the
+   large buckets which a common passage makes of otherwise unrelated documents.
+3. What remains is compared with ever more pivots, and thinned out again, until nothing remains.
 """
 
 import math
@@ -19,7 +20,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import Batches, as_lists, offsets_of, run_starts, slices
@@ -31,6 +32,7 @@ from hourmill.sources.filesystem import WorkFolder
 from hourmill.sources.scratch import materialize, materialize_counting, scratch_folder
 
 _PIVOT_GROWTH = 32
+_SIZE_CLASSES_PER_DOUBLING = 256
 _SHINGLES_AT_ONCE = 512
 # A pair right at the threshold fails the signature test about once in 100,000 times.
 _SIGNATURE_DEVIATIONS = 4.5
@@ -114,7 +116,7 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame, settings: MinHash) -> DataFrame:
-    """The members of all buckets with more than one."""
+    """The members of all buckets with more than one, and their ``count``."""
     minima, size = F.col("signature"), settings.band_size
     bands = (
         F.xxhash64(F.lit(band), F.slice(minima, 1 + band * size, size))
@@ -122,19 +124,34 @@ def _shared_buckets(originals: DataFrame, settings: MinHash) -> DataFrame:
     )
     members = originals.select("doc_id", "size", F.explode(F.array(*bands)).alias("bucket"))
     crowded = members.groupBy("bucket").count().where("count > 1")
-    return members.join(splittable(crowded.select("bucket")), "bucket", "left_semi")
+    return members.join(splittable(crowded), "bucket")
+
+
+def _typical_pivots(members: DataFrame) -> DataFrame:
+    """Make the member with the most company, over all its buckets, the pivot of a bucket."""
+    company = F.sum("count").over(Window.partitionBy("doc_id"))
+    pivots = members.withColumn("company", company).groupBy("bucket")
+    pivots = pivots.agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot"))
+    return members.join(splittable(pivots), "bucket").selectExpr(
+        "bucket",
+        "doc_id",
+        "size",
+        "size AS max_overlap",
+        "doc_id AS component",
+        "doc_id = pivot AS is_pivot",
+    )
 
 
-def _with_pivots(members: DataFrame, round_number: int) -> DataFrame:
-    """At first the smallest set is the pivot: it has the least besides what the bucket shares."""
-    buckets = members.groupBy("bucket").agg(
-        F.min(F.struct("size", "doc_id"))["doc_id"].alias("smallest"), F.count("*").alias("n")
-    )
+def _drawn_pivots(members: DataFrame, round_number: int) -> DataFrame:
+    """Draw pivots by a hash of the document alone, so that its buckets propose equal pairs."""
     lot = F.xxhash64("doc_id", F.lit(round_number)) / 2.0**64 + 0.5
-    drawn = lot * F.col("n") <= float(_PIVOT_GROWTH**round_number)
-    is_pivot = drawn if round_number else F.col("doc_id") == F.col("smallest")
-    marked = members.join(splittable(buckets), "bucket").withColumn("is_pivot", is_pivot)
-    return marked.drop("smallest", "n")
+    is_drawn = lot * F.col("count") <= float(_PIVOT_GROWTH**round_number)
+    sized = members.join(splittable(members.groupBy("bucket").count()), "bucket")
+    return sized.withColumn("is_pivot", is_drawn).drop("count")
+
+
+def _may_link(a: Column, b: Column, settings: MinHash) -> Column:
+    return settings.reached_by(F.least(a["max_overlap"], b["max_overlap"]), a["size"], b["size"])
 
 
 def _pivot_pairs(members: DataFrame, settings: MinHash) -> DataFrame:
@@ -146,7 +163,7 @@ def _pivot_pairs(members: DataFrame, settings: MinHash) -> DataFrame:
         described.join(pivots, "bucket")
         .where(a["component"] != b["component"])
         .where(~a["is_pivot"] | (a["doc_id"] > b["doc_id"]))
-        .where(settings.reached_by(F.least(a["n_shared"], b["n_shared"]), a["size"], b["size"]))
+        .where(_may_link(a, b, settings))
         .select(a["doc_id"].alias("a"), b["doc_id"].alias("b"))
         .distinct()
     )
@@ -165,33 +182,68 @@ def _confirm(pairs: DataFrame, profiles: DataFrame, settings: MinHash) -> DataFr
     return with_both(likely.select("a", "b"), "shingles").where(linked).select("a", "b")
 
 
-def _across_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one ``component``."""
-    spread = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("is_spread"))
-    return rows.join(splittable(spread.where("is_spread").select(key)), key, "left_semi")
+def _with_component(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    labelled = rows.join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return labelled.withColumn("component", F.coalesce("parent", "doc_id")).drop("parent")
 
 
-def _with_component(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:
-    labelled = rows.join(stars.withColumnRenamed("node", node), node, "left")
-    return labelled.withColumn("component", F.coalesce("parent", node)).drop("parent")
+def _in_several_components(rows: DataFrame) -> DataFrame:
+    """The rows of each ``bucket`` that has more than one ``component``, with its ``count``."""
+    buckets = rows.groupBy("bucket").agg(
+        F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("is_mixed")
+    )
+    return rows.join(splittable(buckets.where("is_mixed").drop("is_mixed")), "bucket")
 
 
-def _still_open(
-    members: DataFrame, stars: DataFrame, profiles: DataFrame, settings: MinHash, folder: WorkFolder
-) -> DataFrame:
-    """The members that may have a link to another component.
+def _by_rare_shingles(members: DataFrame, profiles: DataFrame, settings: MinHash) -> DataFrame:
+    """File documents under each shingle that could be the rarest they share with a linked one.
 
-    Such a link can rest only on the ``n_shared`` shingles that occur in other components too.
+    ``max_overlap`` counts that shingle and the commoner ones which other components have too.
     """
-    waiting = members.where("NOT is_pivot").select("bucket", "doc_id", "size")
-    waiting = _across_components(_with_component(waiting, "doc_id", stars), "bucket")
-    waiting = materialize(waiting, folder)
-    shingles = profiles.join(waiting.select("doc_id", "component").distinct(), "doc_id").select(
-        "doc_id", "component", F.explode("shingles").alias("shingle")
+    shingles = profiles.join(members, "doc_id").selectExpr(
+        "doc_id", "component", "size(shingles) AS size", "shingles"
     )
-    shared = _across_components(shingles, "shingle").groupBy("doc_id").count()
-    counted = waiting.join(shared.toDF("doc_id", "n_shared"), "doc_id")
-    return counted.where(100 * F.col("n_shared") >= settings.percent * F.col("size"))
+    shingles = shingles.withColumn("bucket", F.explode("shingles")).drop("shingles")
+    from_commonest = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
+    return (
+        _in_several_components(shingles)
+        .withColumn("max_overlap", F.row_number().over(from_commonest))
+        .where(settings.reached_by(F.col("max_overlap"), F.col("max_overlap"), F.col("size")))
+        .drop("count")
+    )
+
+
+def _with_partner_left(members: DataFrame, settings: MinHash) -> DataFrame:
+    """The members that might be linked with one of another component in their bucket.
+
+    This is decided between classes of nearly equal sizes, of which even a huge bucket has few.
+    """
+    grades = (F.floor(F.log2(c) * _SIZE_CLASSES_PER_DOUBLING) for c in ("size", "max_overlap"))
+    members = members.withColumn("class", F.xxhash64(*grades))
+    extremes = F.struct(
+        F.min("size").alias("size"),
+        F.max("max_overlap").alias("max_overlap"),
+        F.min("component").alias("first"),
+        F.max("component").alias("last"),
+    )
+    classes = members.groupBy("bucket", "class").agg(extremes.alias("a"))
+    a, b = F.col("a"), F.col("b")
+    fits = _may_link(a, b, settings) & ((a["first"] < b["last"]) | (b["first"] < a["last"]))
+    partners = classes.select("bucket", "a").toDF("same_bucket", "b")
+    viable = classes.join(partners, (F.col("bucket") == F.col("same_bucket")) & fits, "left_semi")
+    return members.join(splittable(viable), ["bucket", "class"], "left_semi").drop("class")
+
+
+def _compare_with_pivots(
+    members: DataFrame, stars: DataFrame, profiles: DataFrame, settings: MinHash, folder: WorkFolder
+) -> tuple[DataFrame, DataFrame]:
+    """One round: the members other than the pivots, and the stars, both with the new links."""
+    pairs = _pivot_pairs(members, settings)
+    links, n_links = materialize_counting(_confirm(pairs, profiles, settings), folder)
+    if n_links:
+        stars = star_components(links.union(stars), folder)
+    others = members.where("NOT is_pivot").drop("is_pivot", "component")
+    return materialize(_with_component(others, stars), folder), stars
 
 
 def _link(
@@ -203,17 +255,18 @@ def _link(
     sets = _full_sets(suspects, settings.shingle_words)
     profiles = materialize(sets.join(originals.select("doc_id", "signature"), "doc_id"), folder)
 
-    members = members.withColumns({"component": F.col("doc_id"), "n_shared": F.col("size")})
     stars = docs.sparkSession.range(0).selectExpr("id AS node", "id AS parent")
-    for round_number in count():
-        members, n_members = materialize_counting(_with_pivots(members, round_number), folder)
+    members = materialize(_typical_pivots(members), folder)
+    members, stars = _compare_with_pivots(members, stars, profiles, settings, folder)
+
+    unsettled = _in_several_components(members).select("doc_id", "component").distinct()
+    members = materialize(_by_rare_shingles(unsettled, profiles, settings), folder)
+    for round_number in count(1):
+        members, n_members = materialize_counting(_with_partner_left(members, settings), folder)
         if not n_members:
             return stars
-        pairs = _pivot_pairs(members, settings)
-        links, n_links = materialize_counting(_confirm(pairs, profiles, settings), folder)
-        if n_links:
-            stars = star_components(links.union(stars), folder)
-        members = materialize(_still_open(members, stars, profiles, settings, folder), folder)
+        members = materialize(_drawn_pivots(members, round_number), folder)
+        members, stars = _compare_with_pivots(members, stars, profiles, settings, folder)
 
 
 def find_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -236,7 +289,7 @@ def find_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFram
         originals = materialize(originals.select("set_digest", "first.*"), folder)
         stars = _link(docs, originals, settings, folder)
 
-        by_set = _with_component(originals, "doc_id", stars).select("set_digest", "component")
+        by_set = _with_component(originals, stars).select("set_digest", "component")
         component = F.when(can_link, F.col("component")).otherwise(F.col("doc_id"))
         return materialize(
             sketches.join(by_set, "set_digest", "left").select(

@@ -4,6 +4,7 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourmill.llm import near_dedup
 from hourmill.llm.equivalent_sql import NEAR_COPIES
@@ -82,14 +83,31 @@ def test_thresholds_chains_and_odd_texts(spark):
     assert [row[2] for row in expected[:16]] == [0, 0, 2, *[3] * 8, 11, 11, 13, 14, 15]
 
 
-def test_links_that_miss_the_first_pivots_are_found_in_later_rounds(spark, compared_pairs):
-    # With one minimum per band, smaller texts that only share a part become all the first pivots.
-    parts = [prose(n, 60) for n in range(4)]
-    whole = " ".join(parts)
-    texts = [*(" ".join(pair) for pair in pairwise(parts)), f"{whole} x", f"{whole} y"]
-    found = find_near_copies(documents(spark, texts), near_dedup.MinHash(n_bands=16, band_size=1))
-    assert rows_of(found) == plain_groups(texts)
-    assert (4, 3) not in compared_pairs[0] and (4, 3) in compared_pairs[1]
+def edited_copies(n_copies):
+    """A text and copies with ever more words replaced, from few words, so that edits coincide."""
+    rng, original = random.Random(3), prose("family", 120).split()
+    copies = [original[: rng.choice([120, 120, 105])] for _ in range(n_copies)]
+    for number, words in enumerate(copies):
+        for _ in range(number % 9):
+            words[rng.randrange(len(words))] = rng.choice("ab")
+    return [" ".join(words) for words in copies]
+
+
+def test_later_rounds_find_every_link_that_the_first_pivots_miss(spark, monkeypatch):
+    typical = near_dedup._typical_pivots
+
+    def no_pivots(members):
+        return typical(members).withColumn("is_pivot", F.lit(False))
+
+    monkeypatch.setattr(near_dedup, "_typical_pivots", no_pivots)
+    texts = edited_copies(200)
+    assert rows_of(find_near_copies(documents(spark, texts))) == plain_groups(texts)
+
+
+def test_a_family_on_both_sides_of_the_threshold_is_not_paired_out(spark, compared_pairs):
+    texts = edited_copies(800)
+    assert rows_of(find_near_copies(documents(spark, texts))) == plain_groups(texts)
+    assert sum(map(len, compared_pairs)) < 20 * len(texts)
 
 
 def test_hot_groups_and_common_passages_cost_linear_work(spark, compared_pairs):
