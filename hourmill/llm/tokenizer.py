@@ -1,12 +1,15 @@
 """A byte-level BPE tokenizer of the ``tokenizers`` library, applied to batches inside tasks.
 
-Such a tokenizer splits a text by a fixed pattern before it merges, and the pattern starts afresh at
-a space that is followed by anything but white space. Those places are called anchors here. A text
-may be cut at anchors without changing its ids, so each distinct word goes to the library only once.
+Such a tokenizer splits a text by a fixed pattern before it merges. The pattern starts afresh at a
+space or line feed that is followed by anything but white space, and at punctuation that follows a
+letter. Those places are called anchors here. A text may be cut at anchors without changing its ids,
+so each distinct word goes to the library only once.
 """
 
 import json
 import os
+import string
+from collections.abc import Iterable
 from itertools import batched, chain
 from pathlib import Path
 
@@ -31,6 +34,10 @@ _MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 2_000
 
 
+def _byte_table(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
 def _is_plain_byte_bpe(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
@@ -41,7 +48,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         and model.get("type", "BPE") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            " " in added["content"] or added["lstrip"] or added["rstrip"]
+            set(" \n") & set(added["content"]) or added["lstrip"] or added["rstrip"]
             for added in definition["added_tokens"]
         )
     )
@@ -86,14 +93,19 @@ class BatchTokenizer:
         tokens = [spelling.get(token_id, b"") for token_id in range(max(spelling) + 1)]
         self._tokens = pa.array(tokens, pa.large_binary())
         self._token_sizes = np.array([len(token) for token in tokens], np.int32)
-        self._opens_word = np.ones(256, bool)
-        self._opens_word[_SPACE_LEADS + [token[0] for token in added.values()]] = False
+        self._opens_word = ~_byte_table([*_SPACE_LEADS, *(token[0] for token in added.values())])
+        self._is_letter = _byte_table(string.ascii_letters.encode())
+        self._is_sign = _byte_table(set(string.punctuation.encode()).difference(*added.values()))
 
     def anchors(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The sorted places, the ends of rows among them, where encoding starts afresh."""
         is_anchor = np.zeros(len(content) + 1, bool)
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
         is_anchor[spaces] = self._opens_word[content[spaces + 1]]
+        # The last byte of a row is followed by nothing, whatever the next row starts with.
+        is_anchor[offsets - 1] = False
+        before_signs = np.flatnonzero(self._is_sign[content[1:]])
+        is_anchor[before_signs + 1] = self._is_letter[content[before_signs]]
         is_anchor[offsets] = True
         return np.flatnonzero(is_anchor)
 

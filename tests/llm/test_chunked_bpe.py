@@ -4,7 +4,7 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from hourmill.llm.arrays import pack, unpack
@@ -27,7 +27,7 @@ from tests.llm.support import (
 )
 from tests.support import data_dir, rows_of
 
-FRAGMENTS = [*"  \n\t'sa1<é日😀\u00a0\u2003\u3000\x85\x1c", "'ll", " the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t'sa1<.é日😀\u00a0\u2003\u3000\x85\x1c", "'ll", " the", "ing", "<|endoftext|>"]
 AWKWARD_TEXT = st.lists(
     st.tuples(st.sampled_from(FRAGMENTS) | st.text(max_size=3), st.sampled_from([1, 1, 2, 40])),
     max_size=60,
@@ -45,6 +45,7 @@ def chunks_of(text):
 
 
 @settings(deadline=None, max_examples=300)
+@example(["ends in line feeds\n\n", "next"], 16)
 @given(st.lists(AWKWARD_TEXT, min_size=1, max_size=4), st.sampled_from([16, 64]))
 def test_repaired_joins_give_the_ids_of_the_whole_text(tokenizer, texts, chunk_bytes):
     ids = encode_texts(tokenizer, {}, pa.array(texts), chunk_bytes)
