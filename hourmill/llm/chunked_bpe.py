@@ -33,6 +33,8 @@ HASH_WINDOW = 32
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _SLICE_BYTES = 2 << 20
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
 def chunk_offsets(content: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.ndarray:
@@ -157,11 +159,16 @@ def encode_texts(
     return as_lists(ids, np.searchsorted(tokenizer.byte_offsets(ids), offsets))
 
 
+def _with_text(tokenizer: BatchTokenizer, encoded: pa.RecordBatch) -> pa.RecordBatch:
+    return encoded.append_column("text", tokenizer.decode(*ids_of(encoded["token_ids"])))
+
+
 def encode_documents(
     docs: DataFrame,
     tokenizer_path: str | None = None,
     chunk_bytes: int = 256,
     table_bytes: int = 16 << 20,
+    with_text: bool = False,
 ) -> DataFrame:
     """``doc_id`` and the array ``token_ids`` of every row's whole text, with no token added.
 
@@ -169,6 +176,8 @@ def encode_documents(
     ``table_bytes`` of text, are encoded once and broadcast; any other is encoded in the batch where
     it occurs. So no document is shuffled, and neither size changes the ids.
 
+    ``with_text`` adds the ``text`` that ``decode_documents`` would, but in the same Python worker.
+
     A null or empty text has no ids. Null and repeated ``doc_id`` values are passed through.
     """
     spark, docs = docs.sparkSession, id_and_text(docs)
@@ -179,9 +188,10 @@ def encode_documents(
         tokenizer = BatchTokenizer(definition.value)
         for batch in slices(batches, size=_SLICE_BYTES):
             ids = encode_texts(tokenizer, table.value, batch["text"], chunk_bytes)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
+            yield _with_text(tokenizer, encoded) if with_text else encoded
 
-    return docs.mapInArrow(encode, "doc_id long, token_ids array<int>")
+    return docs.mapInArrow(encode, _DECODED if with_text else _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -195,7 +205,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     def decode(batches: Batches) -> Batches:
         tokenizer = BatchTokenizer(definition.value)
         for batch in batches:
-            yield batch.append_column("text", tokenizer.decode(*ids_of(batch["token_ids"])))
+            yield _with_text(tokenizer, batch)
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return rows.mapInArrow(decode, "doc_id long, token_ids array<int>, text string")
+    return rows.mapInArrow(decode, _DECODED)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmill.llm.chunked_bpe import decode_documents, encode_documents
+from hourmill.llm.chunked_bpe import encode_documents
 from hourmill.llm.decontamination import find_benchmark_items
 from hourmill.llm.exact_dedup import find_copies_in_files
 from hourmill.llm.language_id import identify_languages, train_languages
@@ -134,7 +134,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
-    decoded = decode_documents(encode_documents(read_table(spark, data_dir, "documents")))
+    decoded = encode_documents(read_table(spark, data_dir, "documents"), with_text=True)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -10,11 +10,11 @@ import json
 import os
 import string
 from collections.abc import Iterable
-from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,6 @@ ID_TYPE = np.dtype("<i4")
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes of all white space in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 2_000
 
@@ -79,8 +78,7 @@ class BatchTokenizer:
         self._library = tokenizers.Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._remembered: dict[str, bytes] = {}
-        self._remembered_bytes = 0
+        self._forget()
 
         hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
         to_byte = {0x100 + rank: byte for rank, byte in enumerate(hidden)}
@@ -113,30 +111,38 @@ class BatchTokenizer:
         """Where each token starts in the bytes that ``ids`` spell, and where the last one ends."""
         return offsets_of(self._token_sizes[ids])
 
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encodings = self._library.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
+    def _forget(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        (encoding,) = self._library.encode_batch_fast(
+            [words.view(pa.large_string()).to_numpy(False).tolist()],
+            is_pretokenized=True,
+            add_special_tokens=False,
         )
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID_TYPE)
-        content, word_offsets = unpack(pa.array(words, pa.large_string()))
-        packed = pack(ids, np.searchsorted(self.byte_offsets(ids), word_offsets))
-        self._remembered.update(zip(words, packed.to_numpy(False), strict=True))
-        self._remembered_bytes += content.nbytes + ids.nbytes
+        ids = np.array(encoding.ids, ID_TYPE)
+        return pack(ids, np.searchsorted(self.byte_offsets(ids), unpack(words)[1]))
+
+    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. Words are remembered in Arrow arrays, at about their own size."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        asked_as = pc.index_in(self._known_words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid())
+        new = distinct.filter(places < 0)
+        if len(new):
+            places[places < 0] = len(self._known_words) + np.arange(len(new))
+            calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+            self._known_ids = pa.concat_arrays([self._known_ids, *map(self._ask_library, calls)])
+            self._known_words = pa.concat_arrays([self._known_words, new])
+        return self._known_ids.take(places)
 
     def encode(self, content: np.ndarray, offsets: np.ndarray) -> Ragged:
         """The ids of each row of UTF-8, without special tokens added."""
-        if (
-            len(self._remembered) > _MAX_REMEMBERED_WORDS
-            or self._remembered_bytes > _MAX_REMEMBERED_BYTES
-        ):
-            self._remembered, self._remembered_bytes = {}, 0
         anchors = self.anchors(content, offsets)
         words = pack(content, anchors).dictionary_encode()
-        distinct = words.dictionary.view(pa.large_string()).to_numpy(False).tolist()
-        for new in batched([w for w in distinct if w not in self._remembered], _WORDS_PER_CALL):
-            self._learn(new)
-        packed = pa.array(list(map(self._remembered.get, distinct)), pa.large_binary())
-        ids, word_offsets = unpack(packed.take(words.indices), ID_TYPE)
+        ids, word_offsets = unpack(self._packed_ids(words.dictionary).take(words.indices), ID_TYPE)
         return ids, word_offsets[np.searchsorted(anchors, offsets)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
