@@ -9,6 +9,7 @@ not hide an item. A shingle weighs as much as it has characters, once per occurr
 short function words says less than one of long words.
 """
 
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hourmill.llm.arrays import Batches, offsets_of, ranges, row_sums, slices
+from hourmill.llm.arrays import Batches, offsets_of, pack, ranges, row_sums, slices, unpack
 from hourmill.llm.frames import id_and_text, key_filter, whole_text
 from hourmill.llm.simhash import HammingSearch, fingerprints
 from hourmill.llm.words import (
@@ -33,6 +34,7 @@ from hourmill.llm.words import (
 )
 from hourmill.sources.scratch import scratch_folder
 
+_SIGNS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -61,11 +63,21 @@ class _Shingles(NamedTuple):
         return bag
 
 
-def _shingles(texts: pa.Array, width: int) -> _Shingles:
-    tokens, token_offsets = split_words(texts)
+def _fold(tokens: pa.Array) -> pa.Array:
+    """Tokens in lower case, with spaces for all but letters, marks and digits."""
     # Going through upper case folds letters with two lower-case forms; ß has no single upper one.
-    folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(tokens.dictionary)), "ß", "ss")
-    words, word_offsets = non_empty(pc.split_pattern_regex(folded, r"[^\pL\pM\pN]+"))
+    folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(tokens)), "ß", "ss")
+    has_signs = pc.invert(pc.utf8_is_alnum(folded))
+    spaced = pc.replace_substring_regex(folded.filter(has_signs), r"[^\pL\pM\pN]+", " ")
+    return pc.replace_with_mask(folded, has_signs, spaced)
+
+
+def _shingles(texts: pa.Array, width: int) -> _Shingles:
+    """ASCII is folded byte by byte, which leaves few distinct tokens for the slower rest."""
+    content, offsets = unpack(texts)
+    spaced = np.frombuffer(content.tobytes().translate(_SIGNS_TO_SPACES), np.uint8)
+    tokens, token_offsets = split_words(pack(spaced, offsets).view(pa.large_string()))
+    words, word_offsets = non_empty(pc.ascii_split_whitespace(_fold(tokens.dictionary)))
     used = tokens.indices.to_numpy()
     n_words = np.diff(word_offsets)[used]
     in_order, offsets = ranges(word_offsets[used], n_words), offsets_of(n_words)[token_offsets]

@@ -7,7 +7,6 @@ import numpy as np
 from hourmill.llm.arrays import ranges, runs
 
 N_BLOCKS = 4
-BLOCK_BITS = 16
 
 _SHINGLES_AT_ONCE = 1 << 14
 _PROBES_AT_ONCE = 1 << 19
@@ -37,40 +36,44 @@ def fingerprints(
     return result
 
 
-def _block_keys(prints: np.ndarray) -> np.ndarray:
-    """The blocks of each fingerprint, each tagged with its position."""
-    return prints.view(np.uint16).reshape(-1, N_BLOCKS) | (np.arange(N_BLOCKS) << BLOCK_BITS)
+def _blocks(prints: np.ndarray) -> np.ndarray:
+    """For each position, that 16-bit block of every fingerprint."""
+    return prints.view(np.uint16).reshape(-1, N_BLOCKS).T
 
 
 class HammingSearch:
     """Finds every pair of fingerprints that differ in at most ``radius`` bits.
 
-    Some block of such a pair differs in at most ``radius // N_BLOCKS`` bits, so probing each block
-    with all those flips misses none.
+    Some block of such a pair differs in at most ``radius // N_BLOCKS`` bits. So there is a table
+    per block, and visiting all its entries that near to the query's block misses no pair.
     """
 
     def __init__(self, radius: int):
         self._radius = radius
-        n_flipped = np.bitwise_count(np.arange(1 << BLOCK_BITS))
-        self._flips = np.flatnonzero(n_flipped <= radius // N_BLOCKS)
+        self._block_radius = radius // N_BLOCKS
+        every_flip = np.arange(1 << 16, dtype=np.uint16)
+        self._flips = every_flip[np.bitwise_count(every_flip) <= self._block_radius]
+
+    def _near_entries(self, blocks: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``blocks`` and the sorted ``table``, by probes or a scan, if shorter."""
+        if len(table) <= len(self._flips):
+            return np.nonzero(np.bitwise_count(blocks[:, None] ^ table) <= self._block_radius)
+        probes = (blocks[:, None] ^ self._flips).ravel()
+        low, high = (np.searchsorted(table, probes, side) for side in ("left", "right"))
+        askers = np.arange(len(probes)) // len(self._flips)
+        return np.repeat(askers, high - low), ranges(low, high - low)
 
     def pairs(self, queries: np.ndarray, indexed: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each close pair once: its positions in ``queries`` and ``indexed``, and its distance."""
-        keys = _block_keys(indexed).ravel()
-        order = np.argsort(keys)
-        keys, owners = keys[order], order // N_BLOCKS
-        occupied = np.zeros(N_BLOCKS << BLOCK_BITS, bool)
-        occupied[keys] = True
-
-        per_query = N_BLOCKS * len(self._flips)
-        step = max(_PROBES_AT_ONCE // max(per_query, len(keys)), 1)
+        tables, owners = np.sort(_blocks(indexed)), np.argsort(_blocks(indexed))
+        step = max(_PROBES_AT_ONCE // len(indexed), 1)
         for first in range(0, len(queries), step):
-            probes = (_block_keys(queries[first : first + step])[..., None] ^ self._flips).ravel()
-            hits = np.flatnonzero(occupied[probes])
-            low, high = np.searchsorted(keys, [probes[hits], probes[hits] + 1])
-            asked = np.repeat(first + hits // per_query, high - low)
-            found = np.unique(asked * len(indexed) + owners[ranges(low, high - low)])
-            asked, answer = np.divmod(found, len(indexed))
+            near = map(self._near_entries, _blocks(queries[first : first + step]), tables)
+            found = [
+                (first + asked) * len(indexed) + owner[entries]
+                for (asked, entries), owner in zip(near, owners, strict=True)
+            ]
+            asked, answer = np.divmod(np.unique(np.concatenate(found)), len(indexed))
             distance = np.bitwise_count(queries[asked] ^ indexed[answer])
             close = np.column_stack([asked, answer, distance])[distance <= self._radius]
             yield from map(tuple, close.tolist())

@@ -48,7 +48,7 @@ def test_window_fingerprints_equal_those_counted_bit_by_bit():
         assert int(found) == sum(1 << b for b in range(64) if 2 * ones[b] > weights[own].sum())
 
 
-@pytest.mark.parametrize("radius", [0, 3, 4, 19, 26])
+@pytest.mark.parametrize("radius", [0, 3, 4, 7, 19, 26])
 def test_hamming_search_misses_nothing_within_its_radius(radius):
     rng = np.random.default_rng(radius)
     indexed = rng.integers(1 << 64, size=40, dtype="u8").repeat(2)
