@@ -4,15 +4,15 @@ No two accounts are ever compared. A *wave* is a repository and a time slot in w
 accounts starred it. Slots overlap by half, so stars that are close in time always share one.
 Accounts and waves form a graph, which is peeled down to its dense core: accounts in the waves of
 several repositories, and waves that several such accounts take part in. Stars given as cover fall
-away, wherever they lie between the others, and each connected part of the core is a group. The work
-is in proportion to the number of stars, even for a ring of a million accounts.
+away, wherever they lie between the others. Waves with much the same accounts then make up a ring.
+The work is in proportion to the number of stars, even for a ring of a million accounts.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import all_present
@@ -26,6 +26,8 @@ from hourmill.sources.scratch import materialize, materialize_counting, scratch_
 # Stars at most so far apart share a wave. The shorter reach finds rings on busy repositories.
 REACHES = (timedelta(minutes=10), HOUR)
 
+_TRIOS_PER_WAVE = 32
+
 
 @dataclass(frozen=True)
 class Density:
@@ -68,16 +70,54 @@ def _core(members: DataFrame, density: Density, folder: WorkFolder) -> DataFrame
     return members
 
 
+def _similar_waves(members: DataFrame) -> DataFrame:
+    """A ``component`` for each ``wave``, shared by waves with mostly the same accounts.
+
+    Waves are tied when MinHash draws the same three accounts from them. So a member or two in
+    common do not merge two rings, nor a ring with a crowd.
+    """
+
+    def trio(number: int) -> Column:
+        lowest = (F.min(F.xxhash64(F.lit(3 * number + place), "user_id")) for place in range(3))
+        return F.sort_array(F.array_distinct(F.array(*lowest)))
+
+    drawn = members.groupBy("wave").agg(F.array(*map(trio, range(_TRIOS_PER_WAVE))).alias("trios"))
+    ties = drawn.select("wave", F.explode("trios").alias("trio")).where("size(trio) = 3")
+    edges = ties.selectExpr("wave AS a", "string(trio) AS b")
+    return connected_components(edges).withColumnRenamed("node", "wave")
+
+
+def _connected_accounts(members: DataFrame) -> DataFrame:
+    members = members.withColumn("node", node(USER, "user_id"))
+    return members.join(connected_components(members.select("node", "wave").toDF("a", "b")), "node")
+
+
+def _groups(members: DataFrame, density: Density, folder: WorkFolder) -> DataFrame:
+    """The accounts that are dense enough within one ``component``, with that group's figures."""
+    account = ["component", "user_id"]
+    stars = materialize(members.select(*account, "repo_id").distinct(), folder)
+    stars = with_group_size(stars, account, ["repo_id"], "n_lockstep_stars")
+    stars = materialize(stars.where(F.col("n_lockstep_stars") >= density.min_repos), folder)
+    groups = stars.groupBy("component").agg(
+        F.min("user_id").alias("group_id"),
+        F.min("repo_id").alias("first_repo_id"),
+        F.count_distinct("user_id").alias("n_accounts"),
+        F.count_distinct("repo_id").alias("n_repos"),
+    )
+    groups = groups.where(F.col("n_accounts") >= density.min_accounts)
+    return salted_join(stars.drop("repo_id").distinct(), groups, ["component"], ["user_id"])
+
+
 def lockstep_groups(
     stars: DataFrame,
     reaches: Sequence[timedelta] = REACHES,
     ring: Density = RING,
     coincidence: Density = COINCIDENCE,
 ) -> DataFrame:
-    """One row per account in a group that stars in lockstep.
+    """One row per account and group in which it stars in lockstep.
 
-    ``group_id`` is the group's smallest user id and ``n_repos`` the number of its repositories.
-    The account starred ``n_stars`` repositories, ``n_lockstep_stars`` of them in step with others.
+    A group is named by ``group_id`` and ``first_repo_id``, its smallest user and repository id. The
+    account starred ``n_stars`` repositories, ``n_lockstep_stars`` of them in step with the group.
 
     Two repositories in the news also draw some of the same people. So only groups as dense as
     ``ring`` are marked ``is_suspicious``. The other accounts are grouped by ``coincidence``.
@@ -86,29 +126,17 @@ def lockstep_groups(
         stars = materialize(stars.where(all_present("starred_at")), folder)
         smallest = min(ring.min_accounts, coincidence.min_accounts)
         members = materialize(_waves(stars, reaches).where(F.col("wave_size") >= smallest), folder)
+
         tight = _core(members, ring, folder)
-        suspects = splittable(tight.select("user_id").distinct())
-        others = members.join(suspects, "user_id", "left_anti")
-        loose = _core(materialize(others, folder), coincidence, folder)
-        ties = tight.withColumn("is_suspicious", F.lit(True)).unionByName(
-            loose.withColumn("is_suspicious", F.lit(False))
-        )
-        return materialize(_describe_groups(ties, stars))
-
-
-def _describe_groups(ties: DataFrame, stars: DataFrame) -> DataFrame:
-    ties = ties.withColumn("node", node(USER, "user_id"))
-    edges = ties.select("node", F.concat_ws(":", "is_suspicious", "wave")).toDF("a", "b")
-    grouped = ties.join(connected_components(edges), "node")
-    groups = grouped.groupBy("component").agg(
-        F.min("user_id").alias("group_id"),
-        F.count_distinct("user_id").alias("n_accounts"),
-        F.count_distinct("repo_id").alias("n_repos"),
-    )
-    accounts = grouped.groupBy("component", "user_id", "is_suspicious").agg(
-        F.count_distinct("repo_id").alias("n_lockstep_stars")
-    )
-    totals = stars.groupBy("user_id").agg(F.count_distinct("repo_id").alias("n_stars"))
-    described = salted_join(accounts, groups, ["component"], ["user_id"]).join(totals, "user_id")
-    counts = ("n_accounts", "n_repos", "n_lockstep_stars", "n_stars")
-    return described.select("group_id", "user_id", *counts, "is_suspicious")
+        rings = _groups(tight.join(_similar_waves(tight), "wave"), ring, folder)
+        rings = materialize(rings.withColumn("is_suspicious", F.lit(True)), folder)
+
+        others = materialize(members.join(rings, "user_id", "left_anti"), folder)
+        others = _connected_accounts(_core(others, coincidence, folder))
+        loose = _groups(others, coincidence, folder)
+        groups = rings.unionByName(loose.withColumn("is_suspicious", F.lit(False)))
+
+        totals = stars.groupBy("user_id").agg(F.count_distinct("repo_id").alias("n_stars"))
+        counts = ("n_accounts", "n_repos", "n_lockstep_stars", "n_stars")
+        columns = ("group_id", "first_repo_id", "user_id", *counts, "is_suspicious")
+        return materialize(groups.join(totals, "user_id").select(*columns))

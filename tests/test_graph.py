@@ -86,7 +86,7 @@ def test_a_planted_ring_stands_out_from_a_coincidence(spark):
 
     found = lockstep.lockstep_groups(frame(spark, rows, STARS_DDL))
 
-    assert rows_of(found.drop("n_stars")) == [
+    assert rows_of(found.drop("first_repo_id", "n_stars")) == [
         *(("ring0", user, 8, 5, 5, True) for user in ring),
         *(("user56", user, 4, 2, 2, False) for user in crowd[56:60]),
     ]
@@ -106,6 +106,8 @@ def test_rings_are_found_behind_cover_and_across_the_edges_of_slots(spark):
         stars += [(fan, cover, later) for fan in (user, f"a{cover}", f"b{cover}")]
     stars += together("edge", 4, "2024-03-01T05:58", 1)
     stars += together("midnight", 5, "2024-03-01T23:57", 2)[1:]
+    stars += [("covered9", *star[1:]) for star in together("edge", 1, "2024-03-01T06:00", 0)]
+    stars += together("small", 4, "2024-03-01T11:58", 1)
     stars += together("friend", 3, "2024-03-01T09:00", 1) + together("slow", 6, "2024-03-01", 200)
     stars += [(user, "popular", at("2024-04-01")) for user in {user for user, _, _ in stars}]
 
@@ -113,6 +115,7 @@ def test_rings_are_found_behind_cover_and_across_the_edges_of_slots(spark):
 
     assert rows_of(found.groupBy("group_id", "n_accounts", "n_repos").count()) == [
         ("covered0", 10, 6, 10),
-        ("edge0", 4, 6, 4),
+        ("covered9", 5, 6, 5),
         ("midnight0", 5, 6, 5),
+        ("small0", 4, 6, 4),
     ]
