@@ -3,6 +3,7 @@
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +12,17 @@ PACKAGES = ("plans", "quality", "analytics", "streaming", "graph", "models")
 NamedQuery = Callable[[SparkSession, str], DataFrame]
 
 
-def named_queries(*packages: str) -> dict[str, NamedQuery]:
-    """The queries in the ``queries`` module of the given packages, by default of all."""
-    modules = (importlib.import_module(f"hourmill.{name}.queries") for name in packages or PACKAGES)
+def queries_of(module: ModuleType) -> dict[str, NamedQuery]:
+    """The functions of a module that take ``spark`` and ``data_dir``, by name."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def named_queries(*packages: str) -> dict[str, NamedQuery]:
+    """The queries in the ``queries`` module of the given packages, by default of all."""
+    modules = (importlib.import_module(f"hourmill.{name}.queries") for name in packages or PACKAGES)
+    return {name: query for module in modules for name, query in queries_of(module).items()}

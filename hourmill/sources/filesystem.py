@@ -16,6 +16,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def partition_folder(spark: SparkSession, column: str, value: str | None) -> str:
+    """The name that Spark gives the folder of a partition value, with its escapes."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return naming.getPartitionPathString(column, value)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     storage, location = _locate(spark, path)

@@ -1,9 +1,10 @@
 """Partitioned Parquet tables in the Spark catalog, with writes that can safely be run again.
 
 Spark replaces a partition by deleting it and moving a new one in, so a stop at the wrong moment
-loses it. That is harmless when the rows can be computed again, but not when the partition also
-held rows that were merely carried over. Such writes save their result in the table's journal
-first, and the next write finishes whatever a stopped one left. A table has one writer at a time.
+loses it. That is harmless when the rows will be computed again, but not when the partition held
+rows that were merely carried over, or may be counted meanwhile. Such writes save their result in
+the table's journal first, and the next job finishes whatever a stopped one left. A table has one
+writer at a time.
 """
 
 import json
@@ -27,8 +28,6 @@ Partition = tuple[str | None, ...]
 
 TARGET_FILE_BYTES = 256 << 20
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -349,7 +348,8 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(clause, emptied))}")
 
     def _write_nothing(self, folder: Partition) -> None:
-        names = (f"{c}={v or _NULL_FOLDER}" for c, v in zip(self.layout.partition_by, folder))
+        levels = zip(self.layout.partition_by, folder, strict=False)
+        names = (filesystem.partition_folder(self.spark, *level) for level in levels)
         # With a partition column, no rows make no file.
         writer = self.spark.range(0).withColumn("part", F.lit(0)).write.partitionBy("part")
         writer = writer.option("partitionOverwriteMode", "static")
@@ -400,7 +400,8 @@ class Table:
         """A metastore prunes by each column's plain filter; the labels make the match exact."""
         if not partitions:
             return F.lit(False)
-        by_column = dict(zip(self.layout.partition_by, map(set, zip(*partitions))))
+        values_by_level = map(set, zip(*partitions, strict=True))
+        by_column = dict(zip(self.layout.partition_by, values_by_level, strict=False))
         tests = [self._is_among(column, values) for column, values in by_column.items()]
         if math.prod(map(len, by_column.values())) > len(partitions):
             labels = sorted("/".join(value or "" for value in each) for each in partitions)
