@@ -43,7 +43,7 @@ def _is_held_out(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == 2
 
 
-def _span_report(findings: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+def _span_report(findings: DataFrame, base_kinds: Sequence[str], *more: Column) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
@@ -52,6 +52,7 @@ def _span_report(findings: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(span_list(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
+        *more,
     )
 
 
@@ -146,4 +147,5 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the base kinds, and all spans."""
     findings = find_personal_data(read_table(spark, data_dir, "documents"))
-    return _span_report(findings, [recognizer.kind for recognizer in BASE_RECOGNIZERS])
+    top_score = F.array_max("spans.score").alias("top_score")
+    return _span_report(findings, [recognizer.kind for recognizer in BASE_RECOGNIZERS], top_score)

@@ -104,6 +104,7 @@ def test_the_sample_documents_are_scanned_in_the_jvm_without_a_shuffle(spark, ca
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS)
         expected.append((row["doc_id"], *counts, sha256(listed.encode()).hexdigest(), listed))
     report = personal_data_findings(spark, data_dir("sf0.01"))
-    assert rows_of(report) == sorted(expected)
+    assert rows_of(report.drop("top_score")) == sorted(expected)
+    assert report.where("(spans = '') <> (top_score IS NULL)").isEmpty()
     report.explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
