@@ -252,7 +252,7 @@ def _link(
     """The components of the distinct sets, as ``star_components`` gives them."""
     members = materialize(_shared_buckets(originals, settings), folder)
     suspects = docs.join(key_filter(members.select("doc_id"), folder), "doc_id", "left_semi")
-    sets = _full_sets(suspects, settings.shingle_words)
+    sets = _full_sets(suspects, settings.shingle_words).dropDuplicates(["doc_id"])
     profiles = materialize(sets.join(originals.select("doc_id", "signature"), "doc_id"), folder)
 
     stars = docs.sparkSession.range(0).selectExpr("id AS node", "id AS parent")

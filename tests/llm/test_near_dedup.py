@@ -119,8 +119,11 @@ def test_hot_groups_and_common_passages_cost_linear_work(spark, compared_pairs):
 
 
 def test_odd_ids_and_an_empty_table(spark):
-    rows = [(None, "a b"), (4, "a b"), (4, "a b"), (-3, "A b")]
-    expected = [(None, 1, None, False), (-3, 1, -3, True), *[(4, 1, -3, False)] * 2]
+    text = prose(1, 30)
+    rows = [(None, text), (-3, text.upper())]
+    rows += [(4, text), (5, f"{text} x"), (6, f"{text} y")] * 300
+    expected = [(None, 26, None, False), (-3, 26, -3, True)]
+    expected += sorted([(4, 26, -3, False), (5, 27, -3, False), (6, 27, -3, False)] * 300)
     assert rows_of(find_near_copies(documents(spark, rows))) == expected
     assert rows_of(find_near_copies(documents(spark, []))) == []
 
