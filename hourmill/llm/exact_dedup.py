@@ -9,6 +9,7 @@ and a text with very many of them costs one update per task.
 """
 
 import re
+import sys
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
@@ -119,7 +120,7 @@ def deduplicate_stream(
     source: str,
     folder: str,
     digest: Digest = sha256,
-    bytes_per_batch: int = 1 << 40,
+    bytes_per_batch: int = sys.maxsize,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Judge the files under ``source`` that are new to the state in ``folder``.
@@ -130,7 +131,8 @@ def deduplicate_stream(
     the row itself. A text that differs from the first with its digest is no copy of it. It has no
     ``first_id`` and is kept in ``colliding_text``, by which ``copy_groups`` tells such texts apart.
 
-    A null text counts as empty.
+    A micro-batch reads every earlier file that holds the first text of one of its hits. So by
+    default it takes all the files at hand. A null text counts as empty.
     """
     configure(spark)
     decisions = f"{folder}/decisions"
