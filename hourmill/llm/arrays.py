@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 Batches = Iterable[pa.RecordBatch]
 Ragged = tuple[np.ndarray, np.ndarray]
