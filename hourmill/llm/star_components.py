@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hourmill.operators.skew import splittable
 from hourmill.sources.filesystem import WorkFolder
-from hourmill.sources.scratch import materialize_counting
+from hourmill.sources.scratch import materialize
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
@@ -19,40 +19,34 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the larger neighbours of every node to the smallest node of its neighbourhood."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select(
-        "node",
-        F.coalesce("smallest", "parent").alias("parent"),
-        F.col("smallest").isNotNull().alias("moved"),
-    )
+    raised = edges.join(above, "parent", "left")
+    return raised.select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
-    moves = F.col("parent") != F.col("smallest")
-    return (
-        edges.join(_smallest_parents(edges), "node")
-        .select(
-            F.when(moves, F.col("parent")).otherwise(F.col("node")).alias("node"),
-            F.col("smallest").alias("parent"),
-            (moves | F.col("moved")).alias("moved"),
-        )
-        .groupBy("node", "parent")
-        .agg(F.max("moved").alias("moved"))
-    )
+    tied = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
+    lowered = edges.join(_smallest_parents(edges), "node")
+    return lowered.select(tied.alias("node"), F.col("smallest").alias("parent")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a parent is on no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
+    is_inner = F.bool_or("has_parent") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
 def star_components(links: DataFrame, folder: WorkFolder) -> DataFrame:
     """Each ``node`` of the links ``a``-``b`` with ``parent``, the smallest node of its component.
 
-    That smallest node itself has no row. Rounds are written to ``folder``, and go on until no edge
-    moves, when every component is a star.
+    That smallest node itself has no row. Rounds are written to ``folder``, and go on until every
+    component is a star.
     """
     edges = links.where("a <> b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
-    n_moved = None
-    while n_moved != 0:
-        rewired = _small_star(_large_star(edges))
-        stored, n_moved = materialize_counting(rewired, folder, F.col("moved"))
-        edges = stored.drop("moved")
-    return edges
+    while True:
+        edges = materialize(_small_star(_large_star(edges)), folder)
+        if _are_stars(edges):
+            return edges
