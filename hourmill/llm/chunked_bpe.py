@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.llm.arrays import (
+    SLICE_BYTES,
     Batches,
     Ragged,
     as_lists,
@@ -25,14 +26,19 @@ from hourmill.llm.arrays import (
     unpack,
 )
 from hourmill.llm.frames import best_within, id_and_text
-from hourmill.llm.tokenizer import ID_TYPE, BatchTokenizer, ids_of, share_tokenizer
+from hourmill.llm.tokenizer import (
+    ID_TYPE,
+    BatchTokenizer,
+    ids_of,
+    share_tokenizer,
+    worker_tokenizer,
+)
 from hourmill.llm.words import hash_each
 from hourmill.sources.scratch import materialize, scratch_folder
 
 HASH_WINDOW = 32
 
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
-_SLICE_BYTES = 2 << 20
 _ENCODED = "doc_id long, token_ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
 
@@ -90,12 +96,12 @@ def _encode_shared(
             yield pa.record_batch({"chunk": chosen.cast(pa.binary())})
 
     def encode(batches: Batches) -> Batches:
-        tokenizer = BatchTokenizer(definition.value)
+        tokenizer = worker_tokenizer(definition)
         for batch in slices(batches, "chunk"):
             ids = pack(*tokenizer.encode(*unpack(batch["chunk"])))
             yield batch.append_column("ids", ids.cast(pa.binary()))
 
-    n_tasks = table_bytes // _SLICE_BYTES + 1
+    n_tasks = table_bytes // SLICE_BYTES + 1
     chunks = docs.mapInArrow(pick, "chunk binary").distinct().coalesce(n_tasks)
     table = chunks.mapInArrow(encode, "chunk binary, ids binary").toArrow()
     return dict(zip(table["chunk"].to_numpy(), table["ids"].to_numpy(), strict=True))
@@ -185,8 +191,8 @@ def encode_documents(
     table = spark.sparkContext.broadcast(_encode_shared(docs, definition, chunk_bytes, table_bytes))
 
     def encode(batches: Batches) -> Batches:
-        tokenizer = BatchTokenizer(definition.value)
-        for batch in slices(batches, size=_SLICE_BYTES):
+        tokenizer = worker_tokenizer(definition)
+        for batch in slices(batches):
             ids = encode_texts(tokenizer, table.value, batch["text"], chunk_bytes)
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
             yield _with_text(tokenizer, encoded) if with_text else encoded
@@ -203,7 +209,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Batches) -> Batches:
-        tokenizer = BatchTokenizer(definition.value)
+        tokenizer = worker_tokenizer(definition)
         for batch in batches:
             yield _with_text(tokenizer, batch)
 

@@ -58,7 +58,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     text = Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_FILE).read_text("utf-8")
     if not _is_plain_byte_bpe(json.loads(text)):
         raise ValueError("only byte-level BPE that leaves the text unchanged is supported")
-    return spark.sparkContext.broadcast(text)
+    return spark.sparkContext.broadcast({"definition": text})
 
 
 def ids_of(column: pa.Array) -> Ragged:
@@ -153,6 +153,16 @@ class BatchTokenizer:
         return pa.array([row.decode(errors="replace") for row in rows], pa.string())
 
 
+def worker_tokenizer(shared: Broadcast) -> BatchTokenizer:
+    """The tokenizer of ``share_tokenizer``.
+
+    It is kept with the broadcast value, so a worker's later tasks profit from the words it knows.
+    """
+    if "loaded" not in shared.value:
+        shared.value["loaded"] = BatchTokenizer(shared.value["definition"])
+    return shared.value["loaded"]
+
+
 def packed_token_ids(docs: DataFrame, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row: its whole text, then ``end_id``.
 
@@ -162,7 +172,7 @@ def packed_token_ids(docs: DataFrame, end_id: int, tokenizer_path: str | None =
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Batches) -> Batches:
-        tokenizer = BatchTokenizer(definition.value)
+        tokenizer = worker_tokenizer(definition)
         for batch in slices(batches):
             ids, offsets = tokenizer.encode(*unpack(batch["text"]))
             ended = pack(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
