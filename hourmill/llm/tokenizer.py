@@ -10,6 +10,7 @@ import json
 import os
 import string
 from collections.abc import Iterable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -115,13 +116,15 @@ class BatchTokenizer:
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
-        (encoding,) = self._library.encode_batch_fast(
-            [words.view(pa.large_string()).to_numpy(False).tolist()],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.array(encoding.ids, ID_TYPE)
-        return pack(ids, np.searchsorted(self.byte_offsets(ids), unpack(words)[1]))
+        """Words that meet at an anchor go to the library as one text, which it encodes faster."""
+        content, offsets = unpack(words)
+        cuts = offsets[[0, -1]]
+        while len(unsafe := np.setdiff1d(offsets, self.anchors(content, cuts), assume_unique=True)):
+            cuts = np.union1d(cuts, unsafe)
+        texts = pack(content, cuts).view(pa.large_string()).to_numpy(False).tolist()
+        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID_TYPE)
+        return pack(ids, np.searchsorted(self.byte_offsets(ids), offsets))
 
     def _packed_ids(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word. Words are remembered in Arrow arrays, at about their own size."""
