@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from hourmill.llm.chunked_bpe import encode_documents
 from hourmill.llm.decontamination import drop_contaminated, find_benchmark_items
 from hourmill.llm.exact_dedup import find_copies
-from hourmill.llm.language_id import language_guess, train_languages
+from hourmill.llm.language_id import drop_unidentified, train_languages
 from hourmill.llm.near_dedup import find_near_copies
 from hourmill.llm.queries import read_table
 from hourmill.session import build_session, configure
 from hourmill.sources.scratch import materialize, scratch_folder
 
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def _kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     kept = verdicts.where("kept").select("doc_id")
@@ -32,11 +30,11 @@ def _kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that are not clearly in one of them.
 
-    Null texts and texts without a letter go. A null ``lang`` only means that the row teaches
-    nothing, but if no row has one, no language is known and none stays.
+    Null texts, texts without a letter and texts in a script that no language has go. A null
+    ``lang`` only means that the row teaches nothing, but if no row has one, none stays.
     """
-    guess = language_guess(configure(spark), train_languages(docs))
-    return docs.where(guess["score"] >= MIN_LANGUAGE_SCORE)
+    configure(spark)
+    return drop_unidentified(docs, train_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ MAX_LANGUAGES = 2_000
 
 # No UTF-8 text holds this byte, so it serves as the context of a text's first bytes.
 _BEFORE_TEXT = 0xFF
-_GUESS_FIELDS = ["lang_pred", "score", "code_bits"]
+_GUESS_FIELDS = ["lang_pred", "score", "code_bits", "known_share"]
 
 
 @dataclass(frozen=True)
@@ -151,6 +151,14 @@ def train_languages(docs: DataFrame, order: int = 4, max_nodes: int = 10_000_000
     )
 
 
+def _known_shares(texts: pa.Array, trees: list[list[_Level]], chosen: np.ndarray) -> np.ndarray:
+    """The share of each text's bytes that its ``chosen`` tree codes without leaving the root."""
+    content, offsets = unpack(texts)
+    sizes = np.diff(offsets)
+    alphabets = np.stack([np.isin(np.arange(256), tree[0].grams) for tree in trees])
+    return row_sums(alphabets[np.repeat(chosen, sizes), content], offsets) / np.maximum(sizes, 1)
+
+
 def _guess(texts: pa.Array, trees: dict[str, list[_Level]], order: int) -> pa.StructArray:
     grams, offsets = _grams(texts, order)
     encoded = pa.array(grams).dictionary_encode()
@@ -158,32 +166,37 @@ def _guess(texts: pa.Array, trees: dict[str, list[_Level]], order: int) -> pa.St
     bits = np.stack(
         [row_sums(_code_lengths(tree, distinct)[places], offsets) for tree in trees.values()]
     )
-    fewest = bits.min(axis=0)
+    fewest, best = bits.min(axis=0), bits.argmin(axis=0)
     has_letter = pc.match_substring_regex(texts, r"\pL")
-    winners = pa.array(list(trees)).take(bits.argmin(axis=0))
+    winners = pa.array(list(trees)).take(best)
     posterior = 1 / np.exp2(fewest - bits).sum(axis=0)
     fields = [
         pc.if_else(has_letter, winners, UNDETERMINED),
         pc.if_else(has_letter, posterior, 0.0),
         pc.if_else(has_letter, fewest, None),
+        pc.if_else(has_letter, _known_shares(texts, list(trees.values()), best), None),
     ]
     return pa.StructArray.from_arrays(fields, _GUESS_FIELDS)
 
 
 def language_guess(spark: SparkSession, model: LanguageModel, column: str = "text") -> Column:
-    """A struct of ``lang_pred``, ``score`` and ``code_bits`` for the whole text in ``column``.
+    """A struct of ``lang_pred``, ``score``, ``code_bits`` and ``known_share`` for a whole text.
 
     ``code_bits`` is the exact code length under the best language, and ``score`` that language's
     probability among those learned, from equal priors. A tie goes to the name that sorts first.
+    Some language wins even for a script that none of them has. ``known_share``, the share of the
+    text's bytes that occur in the winner, tells such texts apart.
+
     A null text, a text without a letter and any text under a model that has learned nothing give
-    ``und``, with score 0 and null bits.
+    ``und``, with score 0 and null for the rest.
     """
     if not model.counts:
-        nothing = F.lit(UNDETERMINED), F.lit(0.0), F.lit(None).cast("double")
+        unknown = F.lit(None).cast("double")
+        nothing = F.lit(UNDETERMINED), F.lit(0.0), unknown, unknown
         return F.struct(*(v.alias(name) for v, name in zip(nothing, _GUESS_FIELDS, strict=True)))
     shared, order = spark.sparkContext.broadcast(model.counts), model.order
 
-    @F.arrow_udf("lang_pred string, score double, code_bits double")
+    @F.arrow_udf("lang_pred string, score double, code_bits double, known_share double")
     def guess(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trees = {lang: _context_tree(counts) for lang, counts in shared.value.items()}
         for batch in slices(pa.record_batch({"text": texts}) for texts in columns):
@@ -196,3 +209,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id`` and the fields of ``language_guess`` for every row, null or repeated ids too."""
     guess = language_guess(docs.sparkSession, model)
     return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
+
+
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_known_share: float = 0.5
+) -> DataFrame:
+    """The rows, with all their columns, whose text is clearly in one of the learned languages.
+
+    Null texts, texts without a letter and texts that are mostly in another script go. Repeated
+    rows stay or go together, and ``doc_id`` plays no part. Nothing is shuffled.
+    """
+    guess = language_guess(docs.sparkSession, model)
+    return docs.where((guess["score"] >= min_score) & (guess["known_share"] >= min_known_share))

@@ -61,7 +61,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = _is_held_out(4)
     guesses = identify_languages(docs, train_languages(docs.where(~held_out)))
-    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
+    return guesses.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits", "known_share"
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from hourmill.llm.language_id import identify_languages, train_languages
+from hourmill.llm.language_id import drop_unidentified, identify_languages, train_languages
 from hourmill.llm.queries import document_languages
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows
 from tests.support import data_dir, rows_of
@@ -65,6 +65,17 @@ def test_code_lengths_are_exact(spark, order):
         assert (guess["lang_pred"], guess["code_bits"]) == (best, pytest.approx(bits[best]))
         odds = sum(2 ** (bits[best] - other) for other in bits.values())
         assert guess["score"] == pytest.approx(1 / odds)
+        known = [byte in "".join(TRAINING[best]).encode() for byte in text.encode()]
+        assert guess["known_share"] == pytest.approx(sum(known) / len(known))
+
+
+def test_a_script_that_no_language_has_is_dropped_despite_its_score(spark):
+    own, foreign = prose(7, 40, "abcé"), prose(8, 40, "жзиклм")
+    docs = documents(spark, [own, f"{own} 日本語", foreign, f"{foreign} abc", None, "", "12"])
+    model = trained(spark)
+    assert by_id(identify_languages(docs, model))[2]["score"] > 0.5
+    assert rows_of(drop_unidentified(docs, model)) == rows_of(docs.where("doc_id < 2"))
+    assert rows_of(drop_unidentified(documents(spark, []), model)) == []
 
 
 def test_a_pruned_model_keeps_its_bound_and_reads_long_texts_to_the_end(spark):
@@ -84,7 +95,9 @@ def test_a_tie_goes_to_the_first_name(spark):
 
 def test_nothing_is_determined_without_training(spark):
     model = train_languages(documents(spark, [], LABELLED))
-    assert rows_of(identify_languages(documents(spark, ["abc"]), model)) == [(0, "und", 0.0, None)]
+    docs = documents(spark, ["abc"])
+    assert rows_of(identify_languages(docs, model)) == [(0, "und", 0.0, None, None)]
+    assert rows_of(drop_unidentified(docs, model)) == []
     assert rows_of(identify_languages(documents(spark, []), trained(spark))) == []
 
 
