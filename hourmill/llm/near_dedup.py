@@ -75,6 +75,10 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [shingles[run_starts(shingles)] for shingles in ordered]
 
 
+def _digests(sets: list[np.ndarray]) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(shingles) for shingles in sets]
+
+
 def _signature(shingles: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """The minima under multiply-add-shift, a strongly universal family on 32-bit keys."""
     minima = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
@@ -96,7 +100,7 @@ def _sketch(docs: DataFrame, settings: MinHash) -> DataFrame:
             columns = {
                 "doc_id": batch["doc_id"],
                 "size": [len(shingles) for shingles in sets],
-                "set_digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
+                "set_digest": _digests(sets),
                 "signature": as_lists(minima, settings.n_hashes * np.arange(len(sets) + 1)),
             }
             yield pa.record_batch(columns)
@@ -110,9 +114,9 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
         for batch in slices(batches):
             sets = _shingle_sets(batch["text"], width)
             lists = as_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": lists})
+            yield pa.record_batch({"set_digest": _digests(sets), "shingles": lists})
 
-    return docs.mapInArrow(shingle, "doc_id long, shingles array<long>")
+    return docs.select("text").mapInArrow(shingle, "set_digest binary, shingles array<long>")
 
 
 def _shared_buckets(originals: DataFrame, settings: MinHash) -> DataFrame:
@@ -252,8 +256,9 @@ def _link(
     """The components of the distinct sets, as ``star_components`` gives them."""
     members = materialize(_shared_buckets(originals, settings), folder)
     suspects = docs.join(key_filter(members.select("doc_id"), folder), "doc_id", "left_semi")
-    sets = _full_sets(suspects, settings.shingle_words).dropDuplicates(["doc_id"])
-    profiles = materialize(sets.join(originals.select("doc_id", "signature"), "doc_id"), folder)
+    sets = _full_sets(suspects, settings.shingle_words).dropDuplicates(["set_digest"])
+    profiles = sets.join(originals, "set_digest").select("doc_id", "shingles", "signature")
+    profiles = materialize(profiles, folder)
 
     stars = docs.sparkSession.range(0).selectExpr("id AS node", "id AS parent")
     members = materialize(_typical_pivots(members), folder)
@@ -278,7 +283,8 @@ def find_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFram
 
     A null, empty or blank text has an empty set and is linked with nothing. A row without
     ``doc_id`` is linked with nothing, has no component and is not kept. A repeated row gives its
-    result each time.
+    result each time. Different texts under one ``doc_id`` are each compared in full; where it is
+    the smallest id of several sets, it joins their groups.
     """
     docs = id_and_text(docs)
     with scratch_folder(docs.sparkSession, "near_copies") as folder:

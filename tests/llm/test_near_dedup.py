@@ -128,5 +128,17 @@ def test_odd_ids_and_an_empty_table(spark):
     assert rows_of(find_near_copies(documents(spark, []))) == []
 
 
+def test_every_text_under_a_shared_id_is_compared(spark):
+    one, other = prose(1, 30), prose(2, 40)
+    rows = [(1, one), (1, other), (2, f"{one} x"), (3, f"{other} x"), (4, prose(4, 30))]
+    assert rows_of(find_near_copies(documents(spark, rows))) == [
+        (1, 26, 1, True),
+        (1, 36, 1, True),
+        (2, 27, 1, False),
+        (3, 37, 1, False),
+        (4, 26, 4, True),
+    ]
+
+
 def test_the_sample_documents_match_the_sql(spark):
     assert_matches_sql(near_copies(spark, data_dir("sf0.01")), NEAR_COPIES, data_dir("sf0.01"))
