@@ -6,11 +6,11 @@ count each row exactly once.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourmill.operators.hours import list_hours
@@ -79,6 +79,21 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(F.col("batch_id") == batch_id, stamped)
 
 
+def add_to_totals(
+    totals: Table, counts: DataFrame, key: Sequence[str], is_touched: Column, batch_id: int
+) -> None:
+    """Add a micro-batch's ``counts`` by ``key`` to the partitions that ``is_touched`` selects.
+
+    The totals are stamped in ``last_batch_id``, so that a batch which comes again adds nothing.
+    """
+    stored = totals.read_settled().where(is_touched)
+    if stored.where(F.col("last_batch_id") == batch_id).isEmpty():
+        sums = (F.sum(name).alias(name) for name in counts.columns if name not in key)
+        added_up = stored.select(counts.columns).union(counts).groupBy(*key).agg(*sums)
+        with persisted(added_up.withColumn("last_batch_id", F.lit(batch_id))) as advanced:
+            totals.replace_rows(is_touched, advanced)
+
+
 def replay_in_order(
     history: DataFrame, consume: Callable[[DataFrame], None], hours_per_delivery: int = 336
 ) -> None:

@@ -11,8 +11,15 @@ from hourmill.functions.times import HOUR, is_among_days, time_slot
 from hourmill.operators.hours import list_days
 from hourmill.sources.tables import Layout, Table
 from hourmill.sources.warehouse import Warehouse
-from hourmill.streaming.runner import append_batch, run_stream
+from hourmill.streaming.runner import add_to_totals, append_batch, run_stream
 
+QUARTER_HOUR = timedelta(minutes=15)
+
+STAR_COUNTS_LAYOUT = Layout(
+    "repo_id string, quarter_start timestamp, n_stars bigint, last_batch_id bigint, star_date date",
+    partition_by=("star_date",),
+    derived={"star_date": "to_date(quarter_start)"},
+)
 BURST_ALERTS_LAYOUT = Layout(
     "repo_id string, window_start timestamp, window_end timestamp, n_stars bigint,"
     " window_date date",
@@ -37,11 +44,45 @@ def burst_alerts(warehouse: Warehouse) -> Table:
     return warehouse.table("burst_alerts", BURST_ALERTS_LAYOUT)
 
 
+def star_counts(warehouse: Warehouse) -> Table:
+    """The stars that each repository has collected in each quarter of an hour."""
+    return warehouse.table("star_counts", STAR_COUNTS_LAYOUT)
+
+
+def _bursts(counts: DataFrame, moment: str, min_stars: int) -> DataFrame:
+    return (
+        counts.groupBy("repo_id", F.window(moment, "1 hour", "15 minutes"))
+        .agg(F.sum("n_stars").alias("n_stars"))
+        .where(F.col("n_stars") >= min_stars)
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .drop("window")
+    )
+
+
 def _upsert_alerts(warehouse: Warehouse, alerts: DataFrame, batch_id: int) -> None:
     days = list_days(alerts, F.to_date("window_start"))
     burst_alerts(warehouse).upsert(alerts, is_among_days("window_date", days))
 
 
+def _recount_alerts(warehouse: Warehouse, batch: DataFrame, batch_id: int, min_stars: int) -> None:
+    """Add a batch to ``star_counts``, and derive anew the alerts of the days that it can change."""
+    quarter = time_slot("event_created_at", QUARTER_HOUR)
+    start = F.timestamp_seconds(quarter * QUARTER_HOUR.seconds)
+    counts = batch.select("repo_id", start.alias("quarter_start"), "n_stars")
+    # A star's first window may start the day before, and a day's last windows end the day after.
+    first_day, own_day = F.to_date(start - F.lit(HOUR - QUARTER_HOUR)), F.to_date(start)
+    changed = list_days(batch, F.explode(F.array(first_day, own_day)))
+    needed = list_days(batch, F.explode(F.array(first_day, own_day, F.date_add(own_day, 1))))
+
+    totals, key = star_counts(warehouse), ("repo_id", "quarter_start")
+    add_to_totals(totals, counts, key, is_among_days("star_date", changed), batch_id)
+    nearby = totals.read().where(is_among_days("star_date", needed))
+    alerts = _bursts(nearby, "quarter_start", min_stars)
+    is_changed = is_among_days("window_date", changed)
+    alerts = alerts.withColumn("window_date", F.to_date("window_start")).where(is_changed)
+    burst_alerts(warehouse).replace_partitions(is_changed, alerts)
+
+
 def flag_bursts(
     warehouse: Warehouse,
     events: DataFrame,
@@ -51,20 +92,21 @@ def flag_bursts(
 ) -> None:
     """Keep ``burst_alerts`` current, for windows of an hour that start every 15 minutes.
 
-    By default every star counts however late, so no window ever leaves the state. With
-    ``max_lateness``, a watermark retires old windows and later stars are ignored.
+    By default every star counts however late, so no window could ever leave a streaming state.
+    The counts lie in ``star_counts`` instead, and a batch reads only the days around its own rows.
+    With ``max_lateness``, the open windows are streaming state, a watermark retires old ones, and
+    later stars are ignored. A warehouse keeps to one of the two.
     """
-    stars = events.where(is_type(STAR) & all_present("repo_id", "event_created_at"))
-    if max_lateness is not None:
-        stars = stars.withWatermark("event_created_at", f"{max_lateness.total_seconds()} seconds")
-    alerts = (
-        stars.groupBy("repo_id", F.window("event_created_at", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("n_stars"))
-        .where(F.col("n_stars") >= min_stars)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
-    )
-    run_stream(warehouse, "flag_bursts", alerts, _upsert_alerts, "update", every)
+    columns = ("repo_id", "event_created_at")
+    stars = events.where(is_type(STAR) & all_present(*columns))
+    stars = stars.select(*columns, F.lit(1).alias("n_stars"))
+    if max_lateness is None:
+        recount = partial(_recount_alerts, min_stars=min_stars)
+        run_stream(warehouse, "count_stars", stars, recount, every=every)
+    else:
+        timely = stars.withWatermark("event_created_at", f"{max_lateness.total_seconds()} seconds")
+        alerts = _bursts(timely, "event_created_at", min_stars)
+        run_stream(warehouse, "flag_timely_bursts", alerts, _upsert_alerts, "update", every)
 
 
 def star_fork_matches(warehouse: Warehouse) -> Table:

@@ -19,10 +19,10 @@ from hourmill.operators.summaries import (
     unstack_summary,
 )
 from hourmill.schemas import EVENT_SUMMARY, FACT_DDL, Summary
-from hourmill.session import persisted, run_together
+from hourmill.session import run_together
 from hourmill.sources.tables import Layout, Table
 from hourmill.sources.warehouse import Warehouse, summary_layout
-from hourmill.streaming.runner import append_batch, run_stream
+from hourmill.streaming.runner import add_to_totals, append_batch, run_stream
 
 _WIDE_COUNTS = ", ".join(f"{count} bigint" for count in EVENT_SUMMARY.counts)
 
@@ -45,16 +45,6 @@ def uncounted_events(warehouse: Warehouse) -> Table:
     return warehouse.table("uncounted_events", UNCOUNTED_EVENTS_LAYOUT)
 
 
-def _advance_totals(totals: Table, counts: DataFrame, is_touched: Column, batch_id: int) -> None:
-    """Add a batch's stacked ``counts`` to the totals of its days, unless they bear its stamp."""
-    stored = totals.read_settled().where(is_touched)
-    if stored.where(F.col("last_batch_id") == batch_id).isEmpty():
-        by_key = stored.select(counts.columns).union(counts).groupBy(*STACKED_KEY)
-        added_up = by_key.agg(*(F.sum(name).alias(name) for name in EVENT_SUMMARY.counts))
-        with persisted(added_up.withColumn("last_batch_id", F.lit(batch_id))) as advanced:
-            totals.replace_rows(is_touched, advanced)
-
-
 def _add_batch_counts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     totals = warehouse.table("running_totals", RUNNING_TOTALS_LAYOUT)
     counts = stack_summaries({s: count_keyed_events(batch, s) for s in warehouse.summaries})
@@ -62,7 +52,7 @@ def _add_batch_counts(warehouse: Warehouse, batch: DataFrame, batch_id: int) ->
     is_touched = is_among_days("aggregation_date", list_days(batch, event_day()))
     run_together(
         warehouse.spark,
-        partial(_advance_totals, totals, counts, is_touched, batch_id),
+        partial(add_to_totals, totals, counts, STACKED_KEY, is_touched, batch_id),
         partial(append_batch, uncounted_events(warehouse), uncounted, batch_id),
     )
 

@@ -158,18 +158,34 @@ def test_a_late_row_never_overwrites_a_newer_login(warehouse, deliver, deliver_t
     ]
 
 
-def test_a_late_star_completes_a_burst(warehouse, deliver, deliver_twice):
+@pytest.mark.parametrize("step", ["add_to_totals", "_recount_alerts"])
+def test_a_late_star_completes_a_burst(warehouse, deliver, deliver_twice, step):
     times = ("2024-03-01T10:15", "2024-03-01T10:20", "2025-01-01T00:00")
     deliver(stars.flag_bursts, [star(time) for time in times])
-    deliver_twice(stars.flag_bursts, stars, "_upsert_alerts", [star("2024-03-01T11:00")])
+    deliver_twice(stars.flag_bursts, stars, step, [star("2024-03-01T11:00")])
     alerts = rows_of(stars.burst_alerts(warehouse).read(), "window_start", "n_stars")
     assert alerts == [(at("2024-03-01T10:15"), 3)]
 
 
-def test_a_lateness_bound_retires_old_windows(warehouse, deliver):
+def test_a_burst_spans_midnight_and_other_days_are_left_alone(warehouse, deliver):
+    before = ("2024-02-01T10:00", "2024-03-01T23:15", "2024-03-01T23:20", "2024-03-05T00:14")
+    deliver(stars.flag_bursts, [star(time) for time in before])
+    old_day = stars.star_counts(warehouse).read().where("star_date = DATE '2024-02-01'")
+    old_files = values_of(old_day.select(F.input_file_name().alias("file")), "file")
+    later = ("2024-03-02T00:10", "2024-03-04T23:15", "2024-03-04T23:15")
+    deliver(stars.flag_bursts, [star(time) for time in later])
+    deliver(stars.flag_bursts, [fork("2024-03-02T00:10")])
+    alerts = rows_of(stars.burst_alerts(warehouse).read(), "window_start", "n_stars")
+    assert alerts == [(at("2024-03-01T23:15"), 3), (at("2024-03-04T23:15"), 3)]
+    assert set() < set(old_files) < set(stars.star_counts(warehouse).read().inputFiles())
+
+
+def test_a_lateness_bound_retires_old_windows(warehouse, deliver, deliver_twice):
     job = partial(stars.flag_bursts, min_stars=2, max_lateness=timedelta(days=1))
-    deliver(job, [star("2024-03-01T10:15"), star("2025-01-01T00:00")])
-    deliver(job, [star("2024-03-01T10:15"), star("2025-01-01T00:00")])
+    rows = [star("2024-03-01T10:15"), star("2025-01-01T00:00")]
+    deliver(job, rows)
+    deliver_twice(job, stars, "_upsert_alerts", rows)
+    assert values_of(stars.burst_alerts(warehouse).read(), "n_stars") == [2] * 4
     ends = values_of(stars.burst_alerts(warehouse).read(), "window_end")
     assert {end.year for end in ends} == {2025}
 
