@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hourmill.llm.chunked_bpe import encode_documents
 from hourmill.llm.decontamination import drop_contaminated, find_benchmark_items
 from hourmill.llm.exact_dedup import find_copies
+from hourmill.llm.frames import keep_once
 from hourmill.llm.language_id import drop_unidentified, train_languages
 from hourmill.llm.near_dedup import find_near_copies
 from hourmill.llm.queries import read_table
@@ -22,11 +23,6 @@ from hourmill.session import build_session, configure
 from hourmill.sources.scratch import materialize, scratch_folder
 
 
-def _kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    kept = verdicts.where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that are not clearly in one of them.
 
@@ -42,7 +38,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A repeated row stays once, and a row without ``doc_id`` goes.
     """
-    return _kept_once(docs, find_copies(docs))
+    return keep_once(docs, find_copies(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words all stay. A repeated row stays once, and a row without ``doc_id`` goes.
     """
-    return _kept_once(docs, find_near_copies(docs))
+    return keep_once(docs, find_near_copies(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,6 +30,31 @@ def key_filter(keys: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
     return F.broadcast(stored) if n_keys <= MAX_BROADCAST_KEYS else stored
 
 
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents that ``verdicts``, a ``doc_id`` and ``kept`` for each row, let stay.
+
+    Only the ids that go or repeat are looked up, so few of those spare the texts a shuffle. If any
+    row of an id is kept, each of its different texts stays once, in the row whose JSON sorts first.
+    A row without ``doc_id`` goes.
+    """
+    by_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    special = by_id.where("NOT kept OR n > 1")
+    special, n_repeated = materialize_counting(special, where=F.col("kept"))
+
+    def looked_up(ids: DataFrame, how: str) -> DataFrame:
+        keys = key_filter(ids.select("doc_id"))
+        return docs.join(keys, docs["doc_id"] == keys["doc_id"], how)
+
+    single = looked_up(special, "left_anti").where(F.col("doc_id").isNotNull())
+    if not n_repeated:
+        return single
+    repeats = looked_up(special.where("kept"), "left_semi").select(
+        "doc_id", F.sha2(whole_text(), 256).alias("digest"), F.struct("*").alias("row")
+    )
+    first = repeats.groupBy("doc_id", "digest").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.union(first.select("row.*"))
+
+
 def best_within(rows: DataFrame, merit: Column, size: Column, budget: int) -> DataFrame:
     """The rows of the highest positive ``merit`` whose ``size`` adds up to at most ``budget``.
 

@@ -3,6 +3,7 @@
 import pytest
 
 from corpus_pipeline import STAGES, run
+from hourmill.llm import frames
 from tests.llm.support import documents, library_ids, prose
 from tests.support import frame, rows_of, values_of
 
@@ -52,6 +53,25 @@ def test_a_stage_passes_an_empty_table_on(spark, snapshot, name):
     assert rows_of(dict(STAGES)[name](spark, documents(spark, [], LABELLED), snapshot)) == []
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_a_repeated_id_keeps_each_of_its_texts_once(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", broadcast_keys)
+    staying = [(1, "a", "aa"), (1, "b", "bb"), (2, None, "aa"), (3, "c", None)]
+    going = [(1, "a", "bb"), (2, None, "aa"), (4, "d", "aa"), (4, "e", "aa"), (None, "f", "aa")]
+    docs = documents(spark, going + staying, LABELLED)
+    kept = frames.keep_once(docs, docs.selectExpr("doc_id", "(doc_id < 4) IS TRUE AS kept"))
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept, "doc_id", "text", "lang") == staying
+
+
+def test_dropping_a_few_documents_shuffles_no_text(spark, capsys):
+    docs = spark.range(100).selectExpr("id AS doc_id", "string(id) AS text")
+    kept = frames.keep_once(docs, docs.selectExpr("doc_id", "doc_id >= 10 AS kept"))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert values_of(kept, "doc_id") == list(range(10, 100))
+
+
 def test_a_run_encodes_what_all_stages_kept(spark, snapshot):
     ids = {doc_id: library_ids(text) for doc_id, text, _ in ROWS if doc_id in (2, 3, 9, 10)}
     assert rows_of(run(spark, snapshot)) == [(doc_id, own, len(own)) for doc_id, own in ids.items()]
