@@ -255,23 +255,33 @@ def _link(
 ) -> DataFrame:
     """The components of the distinct sets, as ``star_components`` gives them."""
     members = materialize(_shared_buckets(originals, settings), folder)
-    suspects = docs.join(key_filter(members.select("doc_id"), folder), "doc_id", "left_semi")
-    sets = _full_sets(suspects, settings.shingle_words).dropDuplicates(["set_digest"])
-    profiles = sets.join(originals, "set_digest").select("doc_id", "shingles", "signature")
-    profiles = materialize(profiles, folder)
+    suspects = key_filter(members.select("doc_id"), folder)
+    sets = _full_sets(docs.join(suspects, "doc_id", "left_semi"), settings.shingle_words)
+    signatures = originals.join(suspects, "doc_id", "left_semi")
+    profiles = sets.dropDuplicates(["set_digest"]).join(signatures, "set_digest")
+    profiles = materialize(profiles.select("doc_id", "shingles", "signature"), folder)
+
+    def profiles_of(rows: DataFrame) -> DataFrame:
+        return profiles.join(key_filter(rows.select("doc_id"), folder), "doc_id", "left_semi")
 
     stars = docs.sparkSession.range(0).selectExpr("id AS node", "id AS parent")
     members = materialize(_typical_pivots(members), folder)
     members, stars = _compare_with_pivots(members, stars, profiles, settings, folder)
 
     unsettled = _in_several_components(members).select("doc_id", "component").distinct()
+    unsettled, n_unsettled = materialize_counting(unsettled, folder)
+    if not n_unsettled:
+        return stars
+    # Full sets are the bulk of a round's shuffle, so those of settled documents are left behind.
+    profiles = materialize(profiles_of(unsettled), folder)
     members = materialize(_by_rare_shingles(unsettled, profiles, settings), folder)
     for round_number in count(1):
         members, n_members = materialize_counting(_with_partner_left(members, settings), folder)
         if not n_members:
             return stars
         members = materialize(_drawn_pivots(members, round_number), folder)
-        members, stars = _compare_with_pivots(members, stars, profiles, settings, folder)
+        remaining = profiles_of(members)
+        members, stars = _compare_with_pivots(members, stars, remaining, settings, folder)
 
 
 def find_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
