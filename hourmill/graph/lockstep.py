@@ -12,21 +12,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourmill.functions.events import all_present
 from hourmill.functions.times import HOUR, time_slot
 from hourmill.graph.components import connected_components
 from hourmill.graph.nodes import USER, node
-from hourmill.operators.skew import salted_join, splittable, with_group_size
+from hourmill.operators.skew import SALT, salted_join, with_distinct_count, with_group_size
 from hourmill.sources.filesystem import WorkFolder
 from hourmill.sources.scratch import materialize, materialize_counting, scratch_folder
 
 # Stars at most so far apart share a wave. The shorter reach finds rings on busy repositories.
 REACHES = (timedelta(minutes=10), HOUR)
 
+# The most peeled waves or accounts that are broadcast. Beyond that, all members are counted anew.
+MAX_BROADCAST_KEYS = 250_000
+
 _TRIOS_PER_WAVE = 32
+_MEMBER = ("user_id", "repo_id", "wave", "wave_size")
 
 
 @dataclass(frozen=True)
@@ -53,28 +57,88 @@ def _waves(stars: DataFrame, reaches: Sequence[timedelta]) -> DataFrame:
         for ahead in (0, 1)
     )
     members = stars.select("user_id", "repo_id", F.explode(F.array(*names)).alias("wave"))
-    return with_group_size(members.distinct(), ["wave"], ["user_id"], "wave_size")
+    return with_distinct_count(members, "wave", "user_id", "wave_size").distinct().select(*_MEMBER)
+
+
+def _regulars(members: DataFrame, density: Density) -> DataFrame:
+    """The members whose account has enough repositories, and ``spare_repos`` more than that.
+
+    The account is in ``n_waves`` waves of the member's repository.
+    """
+    return (
+        with_distinct_count(members.select(*_MEMBER), "user_id", "repo_id", "n_repos")
+        .withColumn("n_waves", F.count("*").over(Window.partitionBy("user_id", SALT, "repo_id")))
+        .select(*_MEMBER, "n_waves", (F.col("n_repos") - density.min_repos).alias("spare_repos"))
+        .where("spare_repos >= 0")
+    )
+
+
+def _with_spare_accounts(members: DataFrame, density: Density) -> DataFrame:
+    """Add how many accounts each wave has beyond its quorum. A *thin* wave has fewer than none."""
+    quorum = F.greatest(F.lit(density.min_accounts), F.ceil(density.min_share * F.col("wave_size")))
+    counted = with_distinct_count(members, "wave", "user_id", "n_accounts")
+    return counted.select(*members.columns, (F.col("n_accounts") - quorum).alias("spare_accounts"))
+
+
+def _beyond_spare(lost: DataFrame, key: str, spare: str) -> DataFrame:
+    return lost.groupBy(key, spare).count().where(F.col("count") > F.col(spare)).select(key)
+
+
+def _follow_losses(members: DataFrame, folder: WorkFolder) -> tuple[DataFrame, bool]:
+    """What is left once thin waves have taken accounts along, those further waves, and so on.
+
+    Only lost members are shuffled, to be set against what their account or wave can spare. The
+    flag is false if the losses outgrew a broadcast before they came to an end.
+    """
+    left = dense = members.where("spare_accounts >= 0")
+    thin = first_thin = members.where("spare_accounts < 0").select("wave").distinct()
+    n_before, n_gone = None, 0
+    while n_gone != n_before:
+        thin, n_thin = materialize_counting(thin, folder)
+        if n_thin > MAX_BROADCAST_KEYS:
+            return left, False
+        lost_repos = (
+            members.join(F.broadcast(thin), "wave", "left_semi")
+            .groupBy("user_id", "spare_repos", "repo_id", "n_waves")
+            .agg(F.count("*").alias("n_lost"))
+            .where("n_lost = n_waves")
+        )
+        n_before, gone = n_gone, _beyond_spare(lost_repos, "user_id", "spare_repos")
+        gone, n_gone = materialize_counting(gone, folder)
+        if n_gone > MAX_BROADCAST_KEYS:
+            return left, False
+        left = members.join(F.broadcast(thin), "wave", "left_anti")
+        left = left.join(F.broadcast(gone), "user_id", "left_anti")
+        lost_accounts = dense.join(F.broadcast(gone), "user_id", "left_semi")
+        thin = first_thin.union(_beyond_spare(lost_accounts, "wave", "spare_accounts"))
+    return left, True
 
 
 def _core(members: DataFrame, density: Density, folder: WorkFolder) -> DataFrame:
-    quorum = F.greatest(F.lit(density.min_accounts), density.min_share * F.col("wave_size"))
-    n_before, n_members = None, members.count()
-    while n_members not in (0, n_before):
-        repos = members.select("user_id", "repo_id").distinct().groupBy("user_id").count()
-        regulars = repos.where(F.col("count") >= density.min_repos).select("user_id")
-        members = members.join(splittable(regulars), "user_id", "left_semi")
-        dense = members.groupBy("wave", "wave_size").count().where(F.col("count") >= quorum)
-        members = members.join(splittable(dense.select("wave")), "wave", "left_semi")
-        n_before = n_members
-        members, n_members = materialize_counting(members, folder)
-    return members
+    """The members that meet ``density`` among themselves, stored wave by wave.
+
+    They are counted and stored anew while that removes over a tenth of them, so these passes add
+    up to a multiple of the first. A long tail of small losses is followed without moving the rest.
+    """
+    is_thin = F.col("spare_accounts") < 0
+    settled = False
+    while not settled:
+        members, n_members = materialize_counting(_regulars(members, density), folder)
+        members = _with_spare_accounts(members, density)
+        members, n_in_thin = materialize_counting(members, folder, is_thin)
+        if 0 < n_in_thin <= n_members / 10:
+            members, settled = _follow_losses(members, folder)
+        else:
+            members, settled = members.where(~is_thin), n_in_thin in (0, n_members)
+    return members.select(*_MEMBER)
 
 
 def _similar_waves(members: DataFrame) -> DataFrame:
     """A ``component`` for each ``wave``, shared by waves with mostly the same accounts.
 
     Waves are tied when MinHash draws the same three accounts from them. So a member or two in
-    common do not merge two rings, nor a ring with a crowd.
+    common do not merge two rings, nor a ring with a crowd. Most trios occur in one wave only, so
+    they are no nodes themselves: a wave is linked with the first wave of each of its trios.
     """
 
     def trio(number: int) -> Column:
@@ -83,7 +147,8 @@ def _similar_waves(members: DataFrame) -> DataFrame:
 
     drawn = members.groupBy("wave").agg(F.array(*map(trio, range(_TRIOS_PER_WAVE))).alias("trios"))
     ties = drawn.select("wave", F.explode("trios").alias("trio")).where("size(trio) = 3")
-    edges = ties.selectExpr("wave AS a", "string(trio) AS b")
+    ties = ties.selectExpr("wave", "trio[0] AS x", "trio[1] AS y", "trio[2] AS z")
+    edges = ties.selectExpr("wave AS a", "min(wave) OVER (PARTITION BY x, y, z) AS b").distinct()
     return connected_components(edges).withColumnRenamed("node", "wave")
 
 

@@ -4,11 +4,28 @@ import random
 from collections import Counter
 from datetime import timedelta
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from hourmill.graph import centrality, communities, components, forks, lockstep, queries
 from tests.support import at, data_dir, frame, rows_of, sql_rows
 
 LINKS_DDL = "user_id string, repo_id string"
 STARS_DDL = f"{LINKS_DDL}, starred_at timestamp"
+MEMBERS_DDL = f"{LINKS_DDL}, wave string, wave_size bigint"
+
+
+@pytest.fixture
+def rows_written(spark, monkeypatch):
+    """The number of rows in each Parquet table that is written during a test."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        counts.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
 
 
 def test_a_long_chain_is_one_network(spark):
@@ -119,3 +136,47 @@ def test_rings_are_found_behind_cover_and_across_the_edges_of_slots(spark):
         ("midnight0", 5, 6, 5),
         ("small0", 4, 6, 4),
     ]
+
+
+def wave_members(waves):
+    """The members of ``waves``, which maps a repository and a slot to accounts."""
+    return sorted(
+        (user, repo, f"{slot}:{repo}", len(users))
+        for (repo, slot), users in waves.items()
+        for user in users
+    )
+
+
+def ring_with_a_tail(n_accounts):
+    """The members of a ring, and of a chain off it that a core of pairs loses link by link."""
+    accounts = [f"ring{n}" for n in range(n_accounts)]
+    ring = wave_members({("a", 0): accounts, ("b", 0): accounts})
+    chain = {(f"r{n}", slot): [f"u{n}", f"u{n + 1}"] for n in range(3) for slot in (0, 1)}
+    return ring, wave_members(chain | {("a", 1): ["u3", "ring0"]})
+
+
+def test_peeling_a_tail_does_not_store_the_ring_once_per_step(spark, rows_written):
+    ring, tail = ring_with_a_tail(500)
+    core = lockstep._core(frame(spark, ring + tail, MEMBERS_DDL), lockstep.Density(2, 2), None)
+    assert rows_of(core, "user_id", "repo_id", "wave", "wave_size") == ring
+    assert sum(rows_written) < 3 * len(ring)
+
+
+@pytest.mark.parametrize("max_keys", [0, 4])
+def test_peeling_goes_on_when_the_losses_outgrow_a_broadcast(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(lockstep, "MAX_BROADCAST_KEYS", max_keys)
+    ring, tail = ring_with_a_tail(50)
+    core = lockstep._core(frame(spark, ring + tail, MEMBERS_DDL), lockstep.Density(2, 2), None)
+    assert rows_of(core, "user_id", "repo_id", "wave", "wave_size") == ring
+
+
+def test_tying_waves_stores_no_row_per_trio(spark, rows_written):
+    waves = {
+        (f"{ring}/{repo}", 0): [f"{ring}{n}" for n in range(4)]
+        for ring in "abc"
+        for repo in range(5)
+    }
+    found = lockstep._similar_waves(frame(spark, wave_members(waves), MEMBERS_DDL))
+    by_ring = found.selectExpr("substr(wave, 3, 1) AS ring", "substr(component, 3, 1) AS leader")
+    assert max(rows_written) == len(waves)
+    assert Counter(rows_of(by_ring)) == {(ring, ring): 5 for ring in "abc"}

@@ -28,6 +28,14 @@ def test_a_salted_join_is_exact_and_spreads_the_hot_key(spark, setting):
     assert salted.groupBy("key", skew.SALT).count().agg(F.max("count")).first()[0] < 400
 
 
+def test_distinct_counts_are_exact_and_spread_the_hot_key(spark, setting):
+    setting(skew.ROWS_PER_SLICE_SETTING, 200)
+    once = skewed(spark, 10_000).union(frame(spark, [(0, None), (1, None)], "key long, id long"))
+    counted = skew.with_distinct_count(once.union(once), "key", "id", "n")
+    assert rows_of(counted.groupBy("n").count()) == [(10, 9_980), (11, 22), (5_001, 10_002)]
+    assert counted.groupBy("key", skew.SALT).count().agg(F.max("count")).first()[0] < 400
+
+
 def test_adaptive_execution_splits_a_join_with_a_splittable_aggregate(spark, setting, capsys):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.shuffle.partitions", 32)
