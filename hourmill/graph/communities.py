@@ -19,6 +19,15 @@ from hourmill.sources.scratch import materialize, materialize_counting, scratch_
 _OTHER_SIDE = {"user_id": "repo_id", "repo_id": "user_id"}
 
 
+def _shuffled(per_key: DataFrame) -> DataFrame:
+    """Have a join with ``per_key`` shuffle its sides, and broadcast neither.
+
+    Compressed, a table of a million nodes looks small enough to broadcast. It would then pass
+    through the application's own process in every step of the search.
+    """
+    return per_key.hint("merge")
+
+
 class _Search:
     """Steps over one set of links. An assignment has a side's id, ``degree`` and ``community``."""
 
@@ -34,7 +43,7 @@ class _Search:
         """Start each user in a community named after their most widely used repository."""
         favourite = F.max_by(F.xxhash64("repo_id"), F.struct("degree", "repo_id"))
         return self.store(
-            self.links.join(self.degrees["repo_id"], "repo_id")
+            self.links.join(_shuffled(self.degrees["repo_id"]), "repo_id")
             .groupBy("user_id")
             .agg(favourite.alias("community"), F.count("*").alias("degree"))
         )
@@ -44,11 +53,11 @@ class _Search:
         chance = others.groupBy("community").agg((F.sum("degree") / self.n_links).alias("chance"))
         gain = F.col("n_ties") - F.col("degree") * F.col("chance")
         return self.store(
-            self.links.join(others.drop("degree"), _OTHER_SIDE[side])
+            self.links.join(_shuffled(others.drop("degree")), _OTHER_SIDE[side])
             .groupBy(side, "community")
             .agg(F.count("*").alias("n_ties"))
-            .join(splittable(chance), "community")
-            .join(self.degrees[side], side)
+            .join(_shuffled(splittable(chance)), "community")
+            .join(_shuffled(self.degrees[side]), side)
             .groupBy(side, "degree")
             .agg(F.max(F.struct(gain.alias("gain"), "community")).alias("best"))
             .select(side, "degree", "best.*")
@@ -70,21 +79,21 @@ class _Search:
         profiles = weights.select("community", F.struct(size, "community", "of_users", "of_repos"))
         by_chance = F.expr("double(a.of_users) * b.of_repos + double(b.of_users) * a.of_repos")
         mergers = (
-            self.links.join(users.select("user_id", F.col("community").alias("x")), "user_id")
-            .join(repos.select("repo_id", F.col("community").alias("y")), "repo_id")
+            self.links.join(_shuffled(users.selectExpr("user_id", "community AS x")), "user_id")
+            .join(_shuffled(repos.selectExpr("repo_id", "community AS y")), "repo_id")
             .where("x <> y")
             .selectExpr("stack(2, x, y, y, x) AS (community, partner)")
             .groupBy("community", "partner")
             .agg(F.count("*").alias("n_ties"))
-            .join(profiles.toDF("community", "a"), "community")
-            .join(profiles.toDF("partner", "b"), "partner")
+            .join(_shuffled(profiles.toDF("community", "a")), "community")
+            .join(_shuffled(profiles.toDF("partner", "b")), "partner")
             .withColumn("gain", F.col("n_ties") - by_chance / self.n_links)
             .groupBy("community")
             .agg(F.max(F.struct("gain", F.expr("b > a AS is_larger"), "partner")).alias("best"))
             .where("best.gain > 0 AND best.is_larger")
         )
         merged = F.coalesce("best.partner", "community").alias("community")
-        joined = users.join(splittable(mergers), "community", "left")
+        joined = users.join(_shuffled(splittable(mergers)), "community", "left")
         return self.store(joined.select("user_id", "degree", merged))
 
 

@@ -75,6 +75,25 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert all(community == f"{node[0]}0" for _, node, community, *_ in found if node != "hub")
 
 
+def test_the_search_for_communities_broadcasts_no_table(spark, monkeypatch, capsys):
+    store = communities.materialize
+
+    def explaining(rows, folder=None):
+        rows.collect()
+        rows.explain()
+        return store(rows, folder)
+
+    monkeypatch.setattr(communities, "materialize", explaining)
+    links = [(team + user, team + repo) for team in "ab" for user in "012" for repo in "01"]
+
+    found = communities.find_communities(frame(spark, [*links, ("a0", "b0")], LINKS_DDL))
+
+    plans = capsys.readouterr().out
+    assert "isFinalPlan=true" in plans
+    assert "Broadcast" not in plans
+    assert found.count() == 10
+
+
 def test_communities_of_the_sample_tables_have_high_modularity(spark):
     folder = data_dir("sf0.01")
     community = {row[:2]: row[2] for row in rows_of(queries.repo_communities(spark, folder))}
