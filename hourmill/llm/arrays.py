@@ -4,7 +4,8 @@ Rows of varying length are held as one flat array and ``offsets``: row ``i`` is
 ``values[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -96,3 +97,28 @@ def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> B
         starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for rows in runs(starts // size):
             yield batch[rows]
+
+
+def releases_memory(task: Callable[[Iterable], Iterable]) -> Callable[[Iterable], Iterator]:
+    """Make a task hand the memory that it has freed back to the system.
+
+    Python workers outlive their tasks, and each allocator keeps freed memory for itself, so a
+    worker would hold Arrow's highest use so far on top of NumPy's. During the task, Arrow
+    therefore draws on the same allocator as NumPy.
+    """
+
+    @wraps(task)
+    def releasing(batches: Iterable) -> Iterator:
+        usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+        # PyArrow releases only the pool that is the default at that moment.
+        usual.release_unused()
+        pa.set_memory_pool(shared)
+        try:
+            # The worker has only just dropped the broadcasts of its previous task.
+            shared.release_unused()
+            yield from task(batches)
+        finally:
+            shared.release_unused()
+            pa.set_memory_pool(usual)
+
+    return releasing

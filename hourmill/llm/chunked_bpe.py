@@ -22,6 +22,7 @@ from hourmill.llm.arrays import (
     offsets_of,
     pack,
     ranges,
+    releases_memory,
     slices,
     unpack,
 )
@@ -67,6 +68,7 @@ def _chunks(texts: pa.Array, chunk_bytes: int) -> pa.Array:
 def _shared_hashes(docs: DataFrame, chunk_bytes: int, table_bytes: int) -> np.ndarray:
     """Count all chunks of the corpus, and choose the repeated ones that save the most work."""
 
+    @releases_memory
     def describe(batches: Batches) -> Batches:
         for batch in slices(batches):
             chunks = _chunks(batch["text"], chunk_bytes)
@@ -89,12 +91,14 @@ def _encode_shared(
         _shared_hashes(docs, chunk_bytes, table_bytes)
     )
 
+    @releases_memory
     def pick(batches: Batches) -> Batches:
         for batch in slices(batches):
             chunks = pc.unique(_chunks(batch["text"], chunk_bytes))
             chosen = chunks.filter(pc.is_in(hash_each(chunks), pa.array(wanted.value)))
             yield pa.record_batch({"chunk": chosen.cast(pa.binary())})
 
+    @releases_memory
     def encode(batches: Batches) -> Batches:
         tokenizer = worker_tokenizer(definition)
         for batch in slices(batches, "chunk"):
@@ -190,6 +194,7 @@ def encode_documents(
     definition = share_tokenizer(spark, tokenizer_path)
     table = spark.sparkContext.broadcast(_encode_shared(docs, definition, chunk_bytes, table_bytes))
 
+    @releases_memory
     def encode(batches: Batches) -> Batches:
         tokenizer = worker_tokenizer(definition)
         for batch in slices(batches):

@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hourmill.llm.arrays import Batches, offsets_of, pack, ranges, row_sums, slices, unpack
+from hourmill.llm.arrays import (
+    Batches,
+    offsets_of,
+    pack,
+    ranges,
+    releases_memory,
+    row_sums,
+    slices,
+    unpack,
+)
 from hourmill.llm.frames import id_and_text, key_filter, whole_text
 from hourmill.llm.simhash import HammingSearch, fingerprints
 from hourmill.llm.words import (
@@ -155,6 +164,7 @@ def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[
 def _search_block(
     docs: DataFrame, block: Broadcast, threshold: float, radius: int, width: int
 ) -> DataFrame:
+    @releases_memory
     def search(batches: Batches) -> Batches:
         item_ids, items, prints = block.value
         index = _ItemIndex(_Shingles(*items), prints, threshold, radius)

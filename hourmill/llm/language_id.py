@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourmill.llm.arrays import Batches, Ragged, row_sums, run_starts, slices, unpack
+from hourmill.llm.arrays import (
+    Batches,
+    Ragged,
+    releases_memory,
+    row_sums,
+    run_starts,
+    slices,
+    unpack,
+)
 from hourmill.llm.frames import whole_text
 from hourmill.sources.scratch import materialize, scratch_folder
 
@@ -100,6 +108,7 @@ def _code_lengths(tree: list[_Level], grams: np.ndarray) -> np.ndarray:
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
+    @releases_memory
     def count_longest(batches: Batches) -> Batches:
         for batch in slices(batches):
             for lang in pc.unique(batch["lang"]):
@@ -159,13 +168,16 @@ def _known_shares(texts: pa.Array, trees: list[list[_Level]], chosen: np.ndarray
     return row_sums(alphabets[np.repeat(chosen, sizes), content], offsets) / np.maximum(sizes, 1)
 
 
-def _guess(texts: pa.Array, trees: dict[str, list[_Level]], order: int) -> pa.StructArray:
+def _code_bits(texts: pa.Array, trees: list[list[_Level]], order: int) -> np.ndarray:
+    """For each tree, the bits of each text. Every distinct gram is coded once."""
     grams, offsets = _grams(texts, order)
-    encoded = pa.array(grams).dictionary_encode()
-    distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-    bits = np.stack(
-        [row_sums(_code_lengths(tree, distinct)[places], offsets) for tree in trees.values()]
-    )
+    grams = pa.array(grams).dictionary_encode()
+    distinct, places = grams.dictionary.to_numpy(), grams.indices.to_numpy()
+    return np.stack([row_sums(_code_lengths(tree, distinct)[places], offsets) for tree in trees])
+
+
+def _guess(texts: pa.Array, trees: dict[str, list[_Level]], order: int) -> pa.StructArray:
+    bits = _code_bits(texts, list(trees.values()), order)
     fewest, best = bits.min(axis=0), bits.argmin(axis=0)
     has_letter = pc.match_substring_regex(texts, r"\pL")
     winners = pa.array(list(trees)).take(best)
@@ -197,6 +209,7 @@ def language_guess(spark: SparkSession, model: LanguageModel, column: str = "tex
     shared, order = spark.sparkContext.broadcast(model.counts), model.order
 
     @F.arrow_udf("lang_pred string, score double, code_bits double, known_share double")
+    @releases_memory
     def guess(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trees = {lang: _context_tree(counts) for lang, counts in shared.value.items()}
         for batch in slices(pa.record_batch({"text": texts}) for texts in columns):

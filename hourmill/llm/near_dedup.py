@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourmill.llm.arrays import Batches, as_lists, offsets_of, run_starts, slices
+from hourmill.llm.arrays import Batches, as_lists, offsets_of, releases_memory, run_starts, slices
 from hourmill.llm.frames import id_and_text, key_filter
 from hourmill.llm.star_components import star_components
 from hourmill.llm.words import SHINGLE_WORDS, hash_each, shingle_hashes, split_words
@@ -93,6 +93,7 @@ def _sketch(docs: DataFrame, settings: MinHash) -> DataFrame:
     shape = (2, settings.n_hashes, 1)
     factors, terms = np.random.default_rng(settings.seed).integers(1 << 64, size=shape, dtype="u8")
 
+    @releases_memory
     def sketch(batches: Batches) -> Batches:
         for batch in slices(batches):
             sets = _shingle_sets(batch["text"], settings.shingle_words)
@@ -110,6 +111,7 @@ def _sketch(docs: DataFrame, settings: MinHash) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
+    @releases_memory
     def shingle(batches: Batches) -> Batches:
         for batch in slices(batches):
             sets = _shingle_sets(batch["text"], width)

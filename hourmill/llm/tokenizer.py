@@ -31,6 +31,7 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The first bytes of all white space in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _MAX_REMEMBERED_BYTES = 32 << 20
+_BLOCK_BYTES = 256 << 10
 _WORDS_PER_CALL = 2_000
 
 
@@ -113,7 +114,16 @@ class BatchTokenizer:
         return offsets_of(self._token_sizes[ids])
 
     def _forget(self) -> None:
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._known_words = self._known_ids = pa.chunked_array([[]], pa.large_binary())
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Add a block, or top up the last one, so that what is known is never copied whole."""
+        word_blocks, id_blocks = self._known_words.chunks, self._known_ids.chunks
+        if word_blocks[-1].nbytes < _BLOCK_BYTES:
+            words = pa.concat_arrays([word_blocks.pop(), words])
+            ids = pa.concat_arrays([id_blocks.pop(), ids])
+        self._known_words = pa.chunked_array([*word_blocks, words])
+        self._known_ids = pa.chunked_array([*id_blocks, ids])
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
         """Words that meet at an anchor go to the library as one text, which it encodes faster."""
@@ -131,15 +141,16 @@ class BatchTokenizer:
         if self._known_words.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         asked_as = pc.index_in(self._known_words, distinct)
+        found = self._known_ids.filter(asked_as.is_valid())
         places = np.full(len(distinct), -1)
-        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid())
-        new = distinct.filter(places < 0)
+        places[asked_as.drop_null().to_numpy()] = np.arange(len(found))
+        new, new_ids = distinct.filter(places < 0), pa.array([], pa.large_binary())
         if len(new):
-            places[places < 0] = len(self._known_words) + np.arange(len(new))
+            places[places < 0] = len(found) + np.arange(len(new))
             calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-            self._known_ids = pa.concat_arrays([self._known_ids, *map(self._ask_library, calls)])
-            self._known_words = pa.concat_arrays([self._known_words, new])
-        return self._known_ids.take(places)
+            new_ids = pa.concat_arrays(list(map(self._ask_library, calls)))
+            self._remember(new, new_ids)
+        return pa.concat_arrays([*found.chunks, new_ids]).take(places)
 
     def encode(self, content: np.ndarray, offsets: np.ndarray) -> Ragged:
         """The ids of each row of UTF-8, without special tokens added."""
