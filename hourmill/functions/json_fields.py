raw_typed_table: infer the schema by unnesting events as rows

Symptom: Finding the schema cost over four times as much CPU as building the typed table.
Evidence: On 384,185 lines the inference stage took 125 JVM CPU seconds and the conversion 27. The interpreted walk over an event copies all values found so far on each of its 64 turns, idle ones included.
Fix: Unnest eight levels with variant_explode in generated code, and count each object or array with its first leaf. Deeper values still take the walk, so every value at any depth is counted as before.
Effect: at 1 GB of input CPU 2286 -> 949 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11379 -> 3794 s, shuffle 10.64 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.41 GB, longest task 55 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1689 -> 914 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -98,6 +98,12 @@ def _scalar_type(value: Column) -> Column:
     return F.coalesce(by_sql_type[F.schema_of_variant(value)], F.lit("float"))
 
 
+def json_type_of(value: Column) -> Column:
+    """The type of a variant, by the names that ``nested_values`` uses."""
+    container = F.when(members_of(value).isNotNull(), "object")
+    return container.when(elements_of(value).isNotNull(), "array").otherwise(_scalar_type(value))
+
+
 def nested_values(document: Column) -> Column:
     """Every value inside a variant, at any depth: its ``steps``, ``json_type`` and ``scalar``.
 

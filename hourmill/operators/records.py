@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourmill.functions.json_fields import elements_of, members_of, nested_values
+from hourmill.functions.json_fields import elements_of, json_type_of, members_of, nested_values
 from hourmill.functions.lambdas import let
 from hourmill.functions.times import iso_timestamp
 from hourmill.operators.parsing import with_document
@@ -17,6 +17,9 @@ from hourmill.schemas import RAW_EVENT_DDL
 MAX_INFERRED_PATHS = 100_000
 
 _JSON_NAME = "json_name"
+# A plan can unnest only a fixed number of levels. What lies deeper is left to ``nested_values``,
+# which reaches any depth but costs several times as much per value.
+_UNNESTED_LEVELS = 8
 
 
 @dataclass
@@ -27,15 +30,67 @@ class _Place:
     inner: dict = field(default_factory=lambda: defaultdict(_Place))
 
 
-def _count_kinds(lines: DataFrame) -> _Place:
-    kind, text = F.col("json_type"), F.try_variant_get("scalar", "$", "string")
-    kind = F.when((kind == "string") & iso_timestamp(text).isNotNull(), "time").otherwise(kind)
-    values = with_document(lines).select(F.inline(nested_values(F.col("document"))))
-    counts = values.groupBy("steps", kind).count().take(MAX_INFERRED_PATHS + 1)
+def _step_in(steps: Column) -> list[Column]:
+    """``steps`` and ``n_shared`` of the value at ``pos`` inside a row's value, if there is one."""
+    path = F.when(F.col("pos").isNull(), F.col("steps")).otherwise(F.concat("steps", steps))
+    n_shared = F.when(F.col("pos") > 0, F.size("steps") + F.size(steps) - 1)
+    return [path.alias("steps"), n_shared.otherwise(F.col("n_shared")).alias("n_shared")]
+
+
+def _text_of(json_type: str, value: str) -> Column:
+    return F.when(F.col(json_type) == "string", F.try_variant_get(value, "$", "string"))
+
+
+def _leaves(lines: DataFrame) -> DataFrame:
+    """``steps``, ``json_type`` and ``text`` of each value at which unnesting the events ends.
+
+    Of the objects and arrays around a leaf within its event, the outer ``n_shared`` hold an earlier
+    leaf too; in the others it comes first. Below the unnested levels, every value is a leaf.
+    """
+    node = F.col("node")
+    leaves = with_document(lines).select(
+        F.array().cast("array<string>").alias("steps"),
+        F.lit(0).alias("n_shared"),
+        F.col("document").alias("node"),
+    )
+    step = F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]"))
+    for _ in range(_UNNESTED_LEVELS):
+        opened = leaves.lateralJoin(lines.sparkSession.tvf.variant_explode_outer(node.outer()))
+        leaves = opened.select(*_step_in(F.array(step)), F.coalesce("value", node).alias("node"))
+
+    is_unopened = (F.size("steps") == _UNNESTED_LEVELS) & F.col("json_type").isin("object", "array")
+    deeper = F.when(node.isNotNull(), nested_values(node))
+    return (
+        leaves.withColumn("json_type", json_type_of(node))
+        .withColumns({"text": _text_of("json_type", "node"), "node": F.when(is_unopened, node)})
+        .select("*", F.posexplode_outer(deeper).alias("pos", "deep"))
+        .select(
+            *_step_in(F.col("deep.steps")),
+            F.coalesce("deep.json_type", "json_type").alias("json_type"),
+            F.coalesce(_text_of("deep.json_type", "deep.scalar"), "text").alias("text"),
+        )
+        .where(F.size("steps") > 0)
+    )
+
+
+def _count_values(lines: DataFrame) -> Counter:
+    """The number of values by steps and kind. An object or array is counted with its first leaf."""
+    kind = F.when(iso_timestamp(F.col("text")).isNotNull(), "time").otherwise(F.col("json_type"))
+    firsts = (F.count_if(F.col("n_shared") <= level) for level in range(_UNNESTED_LEVELS))
+    totals = _leaves(lines).groupBy("steps", kind).agg(F.count("*"), F.array(*firsts))
+    counts = Counter()
+    for steps, name, n_leaves, n_firsts in totals.take(MAX_INFERRED_PATHS + 1):
+        counts[tuple(steps), name] += n_leaves
+        for depth, (onward, n_first) in enumerate(zip(steps[1:], n_firsts, strict=False), 1):
+            counts[tuple(steps[:depth]), "array" if onward == "[]" else "object"] += n_first
     if len(counts) > MAX_INFERRED_PATHS:
         raise ValueError(f"the events have over {MAX_INFERRED_PATHS} paths; declare a schema")
+    return counts
+
+
+def _count_kinds(lines: DataFrame) -> _Place:
     root = _Place()
-    for steps, name, n_values in counts:
+    for (steps, name), n_values in _count_values(lines).items():
         place = root
         for step in steps:
             place = place.inner[step]

@@ -1,15 +1,17 @@
 """Reading raw lines. The damaged lines here are made up for the tests."""
 
 import json
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hourmill.functions.json_fields import nested_values
 from hourmill.functions.times import iso_timestamp
 from hourmill.operators import parsing
-from hourmill.operators.records import field_or_null, infer_schema, typed_records
+from hourmill.operators.records import _count_values, field_or_null, infer_schema, typed_records
 from hourmill.plans import ingest
 from hourmill.quality import raw_layer
 from hourmill.schemas import EVENT_COLUMNS, EventField
@@ -225,3 +227,47 @@ def test_inference_takes_the_commonest_type_and_nulls_the_rest(spark):
     asked = [("w", "bigint"), ("n", "double"), ("n", "boolean"), ("N", "string"), ("x[0].y", "int")]
     fields = records.select("line_id", *(field_or_null(records, *each) for each in asked))
     assert rows_of(fields)[1:3] == [(1, 2, 1.0, *[None] * 3), (2, *[None] * 3, "false", None)]
+
+
+def test_inference_counts_each_value_once_at_any_depth(spark):
+    time = "2024-03-01T10:00:00Z"
+    names = {dict: "object", list: "array", str: "string", int: "integer", float: "float"}
+    names |= {bool: "boolean", type(None): "null"}
+
+    def expect(value, steps=()):
+        if steps:
+            yield steps, "time" if value == time else names[type(value)]
+        if isinstance(value, dict):
+            for name, inner in value.items():
+                yield from expect(inner, (*steps, f".{name}"))
+        elif isinstance(value, list):
+            for inner in value:
+                yield from expect(inner, (*steps, "[]"))
+
+    events = [{}, {"": {}, "[]": [[], [[1, 2], None], {"a": 0.5, "b": time}], "t": [True, "x"]}]
+    for _ in range(12):
+        events.append({"a": events[-1], "z": [events[1], None, events[1]]})
+    events += [events[1], json.loads('{"a":[' * 150 + "0" + "]}" * 150)]
+    archive = lines(spark, {HOUR: [*map(json.dumps, events), *NOT_OBJECTS, "", None]})
+    expected = Counter(found for each in events for found in expect(each))
+    assert _count_values(archive) == expected
+
+
+def test_inference_keeps_the_costly_walk_for_deep_values(spark, monkeypatch):
+    def refuse(value):
+        return nested_values(F.coalesce(F.raise_error("walked"), value))
+
+    monkeypatch.setattr("hourmill.operators.records.nested_values", refuse)
+    payload = {"commits": [{"author": {"name": "Ann"}}], "labels": []}
+    schema = infer_schema(lines(spark, {HOUR: [event_line(payload=payload)]}))
+    assert schema["payload"].dataType.simpleString() == (
+        "struct<commits:array<struct<author:struct<name:string>>>,labels:array<string>>"
+    )
+
+
+def test_inference_takes_from_no_paths_up_to_its_limit(spark, monkeypatch):
+    monkeypatch.setattr("hourmill.operators.records.MAX_INFERRED_PATHS", 3)
+    assert infer_schema(lines(spark, {})).names == []
+    assert infer_schema(lines(spark, {HOUR: ['{"a":0,"a":[[1,2],[3]]}', "{}"]})).names == ["a"]
+    with pytest.raises(ValueError, match="over 3 paths"):
+        infer_schema(lines(spark, {HOUR: ['{"a":[[[1]]]}']}))
