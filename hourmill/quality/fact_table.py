stream_event_dedup: find first arrivals in one pass over each batch

Symptom: Each micro-batch was read twice and joined with itself to tell which event ids are new.
Evidence: On 1,598,546 events the join shuffled every whole row once more, 171 of 533 MB. It also needed a cached total for every id, although only repeated ids can have been seen before.
Fix: Hand on totals only for repeated ids, and pick them up in the aggregation that chooses the first copy. The join is gone; the state is still one counter per id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1123 -> 1416 s, shuffle 5.56 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 5.73 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6380 -> 5465 s, shuffle 33.27 -> 21.43 GB, spill 4.57 -> 3.86 GB, read 59.91 -> 35.10 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1515 -> 1365 s, shuffle 5.46 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 5.57 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -99,19 +99,27 @@ def arrival_lateness(fact: DataFrame, grace: timedelta = timedelta(hours=24)) ->
     )
 
 
-def first_copies(events: DataFrame) -> DataFrame:
+def first_copies(events: DataFrame, is_copy: Column | None = None, **more: Column) -> DataFrame:
     """One whole row per non-null ``event_id``, with ``n_copies``.
 
     The copy from the earliest archive hour wins, then the smallest by its columns in table order.
     Tasks reduce their own copies first, so an id repeated any number of times stays cheap.
+
+    Only the rows that ``is_copy`` selects, by default all, count as copies. ``more`` names further
+    aggregates over all rows of an id, which saves joining them on.
     """
+    is_copy = F.lit(True) if is_copy is None else is_copy
     others = [column for column in EVENT_COLUMNS if column != "event_id"]
     return (
         events.where(all_present("event_id"))
         .groupBy("event_id")
-        .agg(F.min(F.struct("archive_hour", *others)).alias("copy"), F.count("*").alias("n_copies"))
-        .select("event_id", "copy.*", "n_copies")
-        .select(*FACT_COLUMNS, "n_copies")
+        .agg(
+            F.min(F.when(is_copy, F.struct("archive_hour", *others))).alias("copy"),
+            F.count(F.when(is_copy, 1)).alias("n_copies"),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
+        )
+        .select("event_id", "copy.*", "n_copies", *more)
+        .select(*FACT_COLUMNS, "n_copies", *more)
     )
 
 

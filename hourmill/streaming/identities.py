@@ -36,10 +36,10 @@ def unidentified_events(warehouse: Warehouse) -> Table:
 
 
 def _append_first_arrivals(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    totals = batch.where(all_present("n_copies")).select("event_id", "n_copies")
-    arrivals = first_copies(batch.where(~all_present("n_copies")))
+    """Besides its events, ``batch`` has a row with ``n_so_far`` for each of their repeated ids."""
+    arrivals = first_copies(batch, is_copy=~all_present("n_so_far"), n_so_far=F.max("n_so_far"))
     # An id is new exactly if all its copies so far are in this batch.
-    new = arrivals.join(totals, ["event_id", "n_copies"], "left_semi")
+    new = arrivals.where(F.col("n_copies") == F.coalesce("n_so_far", F.lit(1)))
     unidentified = batch.where(~all_present("event_id"))
     run_together(
         warehouse.spark,
@@ -54,12 +54,13 @@ def deduplicate(warehouse: Warehouse, events: DataFrame, every: timedelta | None
     The state is one counter per id. ``dropDuplicates`` would need no less, but it keeps any
     copy within a batch instead of the earliest, and sends all copies of an id to one task.
     """
-    totals = (
+    repeats = (
         events.where(all_present("event_id"))
         .groupBy("event_id")
-        .agg(F.count("*").alias("n_copies"))
+        .agg(F.count("*").alias("n_so_far"))
+        .where("n_so_far > 1")
     )
-    both = events.unionByName(totals, allowMissingColumns=True)
+    both = events.unionByName(repeats, allowMissingColumns=True)
     run_stream(warehouse, "deduplicate", both, _append_first_arrivals, "update", every)
 
 

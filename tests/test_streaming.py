@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hourmill import Warehouse
-from hourmill.schemas import REPO_SUMMARY, USER_SUMMARY
+from hourmill.schemas import FACT_COLUMNS, REPO_SUMMARY, USER_SUMMARY
 from hourmill.sources import archives
 from hourmill.streaming import identities, ingest, stars, summaries
 from tests.support import (
@@ -148,6 +148,30 @@ def test_the_first_arrival_of_an_id_is_passed_on(warehouse, deliver, deliver_twi
     assert identities.unidentified_events(warehouse).read().count() == 2
 
 
+def test_first_arrivals_stay_whole_among_repeats_and_nulls(spark, warehouse, deliver):
+    blank = dict.fromkeys(FACT_COLUMNS)
+    firsts = [event(), event(event_id="2", user_id=None), blank | {"event_id": ""}]
+    newcomer = event("2024-03-02T10:00", event_id="3", repo_name="z")
+    deliver(identities.deduplicate, [*firsts, event(), event(event_id="2"), blank, blank])
+    deliver(identities.deduplicate, [event("2024-02-01T10:00"), firsts[2]])
+    deliver(identities.deduplicate, [event("2024-03-02T11:00", event_id="3"), *[newcomer] * 50])
+    deliver(identities.deduplicate, [blank])
+    stored = rows_of(identities.unique_events(warehouse).read(), *FACT_COLUMNS)
+    assert stored == rows_of(facts(spark, [*firsts, newcomer]))
+    assert identities.unidentified_events(warehouse).read().count() == 3
+
+
+def test_first_arrivals_are_found_in_one_pass_over_the_batch(warehouse, deliver, monkeypatch):
+    plans = {}
+
+    def note_plan(table, rows, batch_id):
+        plans[table] = rows._jdf.queryExecution().optimizedPlan()
+
+    monkeypatch.setattr(identities, "append_batch", note_plan)
+    deliver(identities.deduplicate, [event(), event(), event(event_id="2")])
+    assert plans[identities.unique_events(warehouse)].collectLeaves().size() == 1
+
+
 def test_a_late_row_never_overwrites_a_newer_login(warehouse, deliver, deliver_twice):
     deliver(identities.track_logins, [event(), event(user_login="Ann"), event(user_id="11")])
     late = [event("2024-01-01T00:00", user_login="zed"), event("2024-04-01T00:00", user_login=None)]
