@@ -29,16 +29,24 @@ def _is_listed() -> Column:
 
 
 def _all_rows(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:
-    """``layer``, ``user_id`` and ``archive_hour`` of each stored row; a summary gives its day."""
+    """``layer``, ``user_id`` and ``archive_hour`` of each stored row; a summary gives its day.
+
+    A row also has the partition columns of its table, and null in those of the others.
+    """
     raw = _with_user(archives.read_raw_lines(warehouse.spark, warehouse.raw_root))
     layers = {"raw": raw} | {name: table.read_settled() for name, table in tables.items()}
 
     def reshape(name: str, rows: DataFrame) -> DataFrame:
         period = "archive_hour" if "archive_hour" in rows.columns else "aggregation_date"
-        hour = F.col(period).cast("timestamp").alias("archive_hour")
-        return rows.select(F.lit(name).alias("layer"), F.col("user_id").cast("string"), hour)
+        return rows.select(
+            F.lit(name).alias("layer"),
+            F.col("user_id").cast("string"),
+            F.col(period).cast("timestamp").alias("archive_hour"),
+            *(tables[name].layout.partition_by if name in tables else ()),
+        )
 
-    return reduce(DataFrame.union, (reshape(*layer) for layer in layers.items()))
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(stack, (reshape(*layer) for layer in layers.items()))
 
 
 def _erase_raw(warehouse: Warehouse, listed: DataFrame, affected: DataFrame) -> None:
@@ -66,12 +74,16 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
         "null_key_events": warehouse.null_key_events,
     }
     marked = _all_rows(warehouse, tables).join(listed, _is_listed(), "left")
-    by_hour = marked.groupBy("layer", "archive_hour")
-    found = materialize(by_hour.agg(F.count("listed_id").alias("n")))
+    by_place = marked.groupBy(marked.drop("user_id", "listed_id").columns)
+    found = materialize(by_place.agg(F.count("listed_id").alias("n")))
+
+    def affected(layer: str) -> DataFrame:
+        return found.where((F.col("layer") == layer) & (F.col("n") > 0))
+
     run_together(
         warehouse.spark,
-        partial(_erase_raw, warehouse, listed, found.where("layer = 'raw' AND n > 0")),
-        *(partial(table.remove_rows, "user_id", listed) for table in tables.values()),
+        partial(_erase_raw, warehouse, listed, affected("raw")),
+        *(partial(tables[name].remove_rows, "user_id", listed, affected(name)) for name in tables),
     )
     for folder in (folder for table in tables.values() for folder in table.leftovers()):
         logger.warning("%s is left from a stopped run and may hold erased rows: remove it", folder)

@@ -182,14 +182,16 @@ class Table:
             self._insert(self._spread(rows))
             entry.close()
 
-    def remove_rows(self, column: str, values: DataFrame) -> None:
+    def remove_rows(self, column: str, values: DataFrame, found: DataFrame | None = None) -> None:
         """Remove the rows whose ``column``, as text, is in the one column of ``values``.
 
-        Only the partitions that hold such rows are rewritten.
+        Only the partitions that hold such rows are rewritten. A caller that has already ``found``
+        them, as rows with the partition columns, saves the scan that looks for them.
         """
         stored, unwanted = self.read_settled(), values.toDF("_unwanted")
         is_unwanted = F.col(column).cast("string") == F.col("_unwanted")
-        if held := self._partitions_of(stored.join(unwanted, is_unwanted, "left_semi")):
+        found = stored.join(unwanted, is_unwanted, "left_semi") if found is None else found
+        if held := self._partitions_of(found):
             kept = stored.where(self._is_in(held)).join(unwanted, is_unwanted, "left_anti")
             self._rewrite(held, kept)
 

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from hourmill import Warehouse
 from hourmill.functions.times import DayRange
@@ -264,3 +265,36 @@ def test_erasure_removes_only_the_accounts_own_rows(spark, user_warehouse, stop_
         in_files = spark.read.parquet(*map(str, files_of(table)))
         assert set(values_of(in_files, "event_id")) == {"3", "4", "8"}
     assert files_of(user_warehouse.refused_events) == set()
+
+
+def test_erasure_counts_repeats_and_nulls_and_spares_other_partitions(spark, warehouse):
+    untimed = [event(None), event(None, user_id=None)]
+    bystanders = [event("2024-03-02T10:00", user_id="11")] * 2
+    warehouse.fact.append(facts(spark, [event(), event(), *untimed, *bystanders]))
+    compacted = [event("2024-03-01T12:00"), event("2024-03-01T13:00", user_id="")]
+    warehouse.fact.append(facts(spark, compacted), merged=F.lit(True))
+    spared = files_of(warehouse.fact, "archive_date=2024-03-02")
+    accounts = frame(spark, [("10",), ("10",), (None,)], "user_id string")
+
+    def erase(listed):
+        return rows_of(erasure.erase_accounts(warehouse, listed))
+
+    assert erase(accounts.limit(0)) == [("fact", MAR_1, 0, 6), ("fact", MAR_2, 0, 2)]
+    assert erase(accounts) == [("fact", MAR_1, 4, 2), ("fact", MAR_2, 0, 2)]
+    in_files = spark.read.parquet(*map(str, files_of(warehouse.fact)))
+    assert values_of(in_files, "user_id") == [None, "", "11", "11"]
+    assert files_of(warehouse.fact, "archive_date=2024-03-02") == spared != set()
+
+
+def test_erasure_searches_a_table_only_once(spark, warehouse, monkeypatch):
+    warehouse.fact.append(facts(spark, [event(), event(user_id="11")]))
+    partitions_of, searched = Table._partitions_of, []
+
+    def note_plan(table, rows):
+        searched.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return partitions_of(table, rows)
+
+    monkeypatch.setattr(Table, "_partitions_of", note_plan)
+    report = erasure.erase_accounts(warehouse, frame(spark, [("10",)], "user_id string"))
+    assert rows_of(report) == [("fact", MAR_1, 1, 1)]
+    assert not any(warehouse.fact_name in plan for plan in searched)
